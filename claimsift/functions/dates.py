@@ -9,8 +9,7 @@ _SECONDS_PER_DAY = 86_400
 
 def strict_date(name: str) -> Column:
     """The date in a text column, or null unless it is real and written exactly yyyy-MM-dd."""
-    text = F.col(name)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"CASE WHEN `{name}` RLIKE r'{_ISO_DATE}' THEN try_cast(`{name}` AS date) END")
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -10,14 +10,14 @@ from claimsift.schemas import CONDITION_PREFIX, INPATIENT
 _DAYS_PER_YEAR = 365.25
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of a row's ``conditions`` hold; null counts as false."""
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+def count_true(conditions: Iterable[str]) -> Column:
+    """How many of the SQL ``conditions`` hold for a row; null counts as false."""
+    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0")
 
 
 def chronic_condition_count(columns: Iterable[str]) -> Column:
     """The number of chronic-condition columns that are coded 1."""
-    return count_true(F.col(name) == 1 for name in columns if name.startswith(CONDITION_PREFIX))
+    return count_true(f"`{name}` = 1" for name in columns if name.startswith(CONDITION_PREFIX))
 
 
 def age_in_years(born: Column | str, day: Column | str) -> Column:
@@ -38,4 +38,4 @@ def fraud_label(verdict: Column | str) -> Column:
 
 def model_input(name: str) -> Column:
     """A feature as models see it: a double, with 0 for unknown."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return F.expr(f"coalesce(double(`{name}`), 0)")

@@ -52,9 +52,8 @@ class TrainingCells:
 def training_cells(labelled: DataFrame, folds: int = 1) -> Iterator[TrainingCells]:
     """Bin and count ``labelled``, which is read twice. A provider's claims share one fold."""
     fold = F.pmod(F.xxhash64("provider"), F.lit(folds)).alias("fold")
-    rows = labelled.select(
-        fold, F.col("is_fraud").alias("label"), *[model_input(name).alias(name) for name in FEATURES]
-    )
+    inputs = [model_input(name).alias(name) for name in FEATURES]
+    rows = labelled.select(fold, F.col("is_fraud").alias("label"), *inputs)
     quantiles = rows.approxQuantile(FEATURES, _cut_shares(), _QUANTILE_ERROR)
     cuts = [sorted(set(values)) or [0.0] for values in quantiles]
     bins = [f"{name}_bin" for name in FEATURES]
@@ -76,14 +75,14 @@ def train(data: TrainingCells, name: str, settings: Boosting = Boosting()) -> Tr
     weights = dict(data.cells.groupBy("label").sum("weight").collect())
     if len(weights) < 2:
         log_odds = math.log((weights.get(1, 0) + 1) / (weights.get(0, 0) + 1))
-        return TreeModel(name, [_leaf(log_odds)])
+        return TreeModel(name, [Tree.leaf(log_odds)])
     boosted = _boost(data.cells, settings)
     scale, shift = _margin_to_log_odds(boosted, data.cells)
     trees = [
         _stored_tree(tree, weight * scale, data.cuts)
         for tree, weight in zip(boosted.trees, boosted.treeWeights)
     ]
-    return TreeModel(name, [_leaf(shift), *trees])
+    return TreeModel(name, [Tree.leaf(shift), *trees])
 
 
 def cross_validate(
@@ -100,7 +99,7 @@ def cross_validate(
     sizes = dict(data.cells.groupBy("fold").sum("weight").collect())
     if len(sizes) < 2:
         return {Boosting(*choice): None for choice in product(depths, tree_counts, learning_rates)}
-    longest = [Boosting(depth, max(tree_counts), rate) for depth, rate in product(depths, learning_rates)]
+    longest = [Boosting(*choice) for choice in product(depths, [max(tree_counts)], learning_rates)]
 
     def losses(settings: Boosting, fold: int) -> list[float]:
         held_out = F.col("fold") == fold
@@ -147,10 +146,6 @@ def _margin_to_log_odds(boosted: GBTClassificationModel, cells: DataFrame) -> tu
     return float(line.coefficients[0]), line.intercept
 
 
-def _leaf(log_odds: float) -> Tree:
-    return Tree([-1], [0.0], [-1], [-1], [log_odds])
-
-
 def _stored_tree(
     fitted: DecisionTreeRegressionModel, scale: float, cuts: Sequence[Sequence[float]]
 ) -> Tree:

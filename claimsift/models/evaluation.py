@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import model_input
+from claimsift.functions.literals import literal_table
 from claimsift.functions.numbers import or_zero, total
 from claimsift.models.trees import TreeModel
 from claimsift.operators.alerts import is_alert
@@ -23,7 +24,7 @@ _LEAST_PROBABILITY = 1e-15
 def data_split() -> Column:
     """``train``, ``test`` or ``unlabelled``. Whole providers are held out, as labels are theirs."""
     held_out = F.right("provider", F.lit(1)).isin("0", "1")
-    return F.when(F.col("is_fraud").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    return F.when(F.isnull("is_fraud"), "unlabelled").when(held_out, "test").otherwise("train")
 
 
 def separation(scores: DataFrame, group: str, score: str = "fraud_score") -> DataFrame:
@@ -83,22 +84,25 @@ def calibration_map(scores: DataFrame) -> DataFrame:
             "label": F.col("fraud_rows") / F.col("claim_rows"),
         }
     )
-    fitted = IsotonicRegression(weightCol="claim_rows", predictionCol="calibrated_score").fit(points)
-    return fitted.transform(points).drop("features", "label")
+    regression = IsotonicRegression(weightCol="claim_rows", predictionCol="calibrated_score")
+    return regression.fit(points).transform(points).drop("features", "label")
 
 
 def with_calibrated_score(scored: DataFrame, calibration: DataFrame) -> DataFrame:
     """Add ``calibrated_score``: the map's value at the nearest known bin not above the score's.
 
-    The map has at most one row per bin. Scores below its first bin take that bin's value.
+    The map has at most one row per bin. Scores below its first bin take that bin's value, and an
+    empty map gives null.
     """
     known = dict(calibration.select("score_bin", "calibrated_score").collect())
-    if not known:
-        raise ValueError("The calibration map is empty.")
-    values = [known[min(known)]]
+    values = [known.get(min(known, default=0))]
     for number in range(1, SCORE_BINS + 1):
         values.append(known.get(number, values[-1]))
-    return scored.withColumn("calibrated_score", F.lit(values)[score_bin()])
+    every_bin = literal_table(
+        scored.sparkSession, enumerate(values), "score_bin int, calibrated_score double"
+    )
+    binned = scored.withColumn("score_bin", score_bin())
+    return binned.join(F.broadcast(every_bin), "score_bin", "left").drop("score_bin")
 
 
 def monthly_drift(curated: DataFrame) -> DataFrame:

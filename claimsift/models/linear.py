@@ -72,7 +72,9 @@ class LogisticModel:
         return cls(scales, [row.coefficient for row in rows], intercept)
 
 
-def fit_logistic(labelled: DataFrame, features: Sequence[str], penalty: float) -> LogisticModel | None:
+def fit_logistic(
+    labelled: DataFrame, features: Sequence[str], penalty: float
+) -> LogisticModel | None:
     """Minimise the mean log loss of ``is_fraud`` plus ``penalty`` times the squared coefficients.
 
     The intercept is not penalised. Returns None unless both classes occur. ``labelled`` is read
@@ -81,8 +83,8 @@ def fit_logistic(labelled: DataFrame, features: Sequence[str], penalty: float) -
     if not labelled.agg(F.min("is_fraud") < F.max("is_fraud")).first()[0]:
         return None
     scales = measure_scales(labelled, features)
-    points = labelled.select(array_to_vector(standardised_array(scales)).alias("features"), "is_fraud")
+    vector = array_to_vector(standardised_array(scales))
+    points = labelled.select(vector.alias("features"), F.col("is_fraud").alias("label"))
     # Spark's penalty is half its regParam.
-    regression = LogisticRegression(labelCol="is_fraud", regParam=2 * penalty, standardization=False)
-    fitted = regression.fit(points)
+    fitted = LogisticRegression(regParam=2 * penalty, standardization=False).fit(points)
     return LogisticModel(scales, fitted.coefficients.toArray().tolist(), fitted.intercept)

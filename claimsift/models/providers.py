@@ -29,7 +29,7 @@ _PENALTY = 0.005
 
 
 def provider_features(curated: DataFrame) -> DataFrame:
-    """One row per provider that sums up its claims and patients. No feature uses its label or id."""
+    """One row per provider that sums up its claims and patients, using neither label nor id."""
     claim_rows = F.count("*")
     patients = F.greatest(F.count_distinct("beneid"), F.lit(1))
     visit_amount = F.when(F.col("claim_type") != INPATIENT, _log_size(AMOUNT))
@@ -51,7 +51,7 @@ def fit_provider_classifier(train: DataFrame) -> LogisticModel:
     """A logistic model of ``is_fraud`` on provider features.
 
     A model of claim volume alone is the yardstick, and is returned instead if the full model ranks
-    the training providers no better. Without both classes the model is the smoothed fraud rate.
+    the training providers worse. Without both classes the model is the smoothed fraud rate.
     """
     full = fit_logistic(train, PROVIDER_FEATURES, _PENALTY)
     if full is None:
@@ -60,11 +60,13 @@ def fit_provider_classifier(train: DataFrame) -> LogisticModel:
     rankings = F.create_map(F.lit("full"), full.probability(), F.lit("volume"), F.col("log_claims"))
     scores = train.select("is_fraud", F.explode(rankings).alias("ranking", "fraud_score"))
     areas = dict(separation(scores, "ranking").select("ranking", "roc_auc").collect())
-    return full if areas["full"] >= areas["volume"] else fit_logistic(train, ["log_claims"], _PENALTY)
+    if areas["full"] < areas["volume"]:
+        return fit_logistic(train, ["log_claims"], _PENALTY)
+    return full
 
 
 def peer_groups(claims: DataFrame, groups: int = 8, seed: int = 0) -> DataFrame:
-    """Cluster providers by standardised billing with k-means; add the distance to the group's mean."""
+    """Cluster providers' standardised billing by k-means; add the distance to the group's mean."""
     named = claims.where(F.col("provider").isNotNull())
     providers = materialize(named.groupBy("provider").agg(*_billing_features()))
     scales = measure_scales(providers, BILLING_FEATURES)

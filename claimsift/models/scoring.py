@@ -1,13 +1,13 @@
 """Give claims a fraud probability, and show where it comes from."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import count_true, model_input
-from claimsift.functions.numbers import or_zero, sigmoid
+from claimsift.functions.numbers import sigmoid
 from claimsift.models.trees import TreeModel
 from claimsift.operators.alerts import is_actionable, is_alert, is_high_risk
 from claimsift.operators.flagging import FLAG_KEY
@@ -34,11 +34,12 @@ _CREDIT_NAMES = {
 }
 
 
-def score(flagged: DataFrame, model: TreeModel, scored_at: datetime) -> DataFrame:
-    """Add ``fraud_score`` and ``scored_at``; features are left as the model saw them, 0 for null."""
-    filled = flagged.withColumns({name: or_zero(name) for name in model.features})
+def score(flagged: DataFrame, model: TreeModel, scored_at: datetime | None = None) -> DataFrame:
+    """Add ``fraud_score`` and ``scored_at``, by default now. Null features become 0."""
+    filled = flagged.fillna(0, list(model.features))
+    stamp = F.lit(scored_at or datetime.now(UTC))
     return filled.withColumns(
-        {"fraud_score": model.probability(flagged.sparkSession), "scored_at": F.lit(scored_at)}
+        {"fraud_score": model.probability(flagged.sparkSession), "scored_at": stamp}
     )
 
 
@@ -53,7 +54,7 @@ def linear_scores(
         "claimid",
         "provider",
         "claim_type",
-        count_true(F.col(name).isNull() for name in weights).alias("imputed_features"),
+        count_true(f"{name} IS NULL" for name in weights).alias("imputed_features"),
         sigmoid(sum(terms, F.lit(intercept))).alias("fraud_score"),
     )
 

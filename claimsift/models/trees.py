@@ -39,8 +39,13 @@ class Tree(NamedTuple):
     right_child: Sequence[int]
     node_value: Sequence[float]
 
+    @classmethod
+    def leaf(cls, log_odds: float) -> "Tree":
+        """A tree that adds the same to every row."""
+        return cls([-1], [0.0], [-1], [-1], [log_odds])
+
     def credits(self, feature_count: int) -> np.ndarray:
-        """Per feature and node, how much the steps from the root to that node changed the value."""
+        """Per feature and node, how much the steps from the root to there changed the value."""
         credits = np.zeros((feature_count, len(self.node_value)))
         reached = [0]
         for node in reached:

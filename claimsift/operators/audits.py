@@ -101,7 +101,8 @@ def stage_load_audit(stage: DataFrame) -> DataFrame:
         F.count_if(is_loadable()).alias("valid_rows"),
         F.max(whole_seconds_between("flagged_at", "loaded_at")).alias("max_delay_seconds"),
     )
-    firsts = loads.where(is_loadable()).groupBy(*FLAG_KEY).agg(F.min("load_date").alias("load_date"))
+    valid = loads.where(is_loadable())
+    firsts = valid.groupBy(*FLAG_KEY).agg(F.min("load_date").alias("load_date"))
     new = or_zero("count")
     return days.join(firsts.groupBy("load_date").count(), "load_date", "left").select(
         "load_date",
@@ -120,10 +121,8 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 def _cell(field: StructField) -> Column:
     """A column's value in the slot for its kind, so that no number is compared as text."""
     kind = field.dataType.typeName()
-    value = F.unix_micros(field.name) if kind == "timestamp" else F.col(field.name)
-    slots = {"text": "string", "whole": "long", "fraction": "double"}
+    value = f"unix_micros(`{field.name}`)" if kind == "timestamp" else f"`{field.name}`"
+    slots = {"text": "string", "whole": "bigint", "fraction": "double"}
     used = {"string": "text", "double": "fraction"}.get(kind, "whole")
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        *[(value if slot == used else F.lit(None)).cast(to).alias(slot) for slot, to in slots.items()],
-    )
+    cells = [f"{to}({value if slot == used else 'NULL'}) AS {slot}" for slot, to in slots.items()]
+    return F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, cells))

@@ -63,7 +63,8 @@ def curate(claims: DataFrame, beneficiaries: DataFrame, labels: DataFrame) -> Da
     """Add patient attributes, the provider's label and the model features to ``claims``.
 
     Unmatched claims stay, with nulls. A patient or provider listed twice doubles its claims;
-    ``audits.join_key_problems`` shows where that happens. ``claims`` may be a stream.
+    ``audits.join_key_problems`` shows where that happens. ``claims`` may be a stream. The result
+    has the columns of the curated layer, and ``received_at``.
     """
     patients = patient_records(beneficiaries).select(
         "beneid", "dob", "chronic_condition_count", F.col("dod").isNotNull().alias("is_deceased")
@@ -77,4 +78,4 @@ def curate(claims: DataFrame, beneficiaries: DataFrame, labels: DataFrame) -> Da
         "los_days": features.length_of_stay(),
         "patient_age": features.age_in_years("dob", "claimstartdt"),
     }
-    return with_claim_month(enriched).withColumns(derived).select(*CURATED.names)
+    return with_claim_month(enriched).withColumns(derived).select(*CURATED.names, "received_at")

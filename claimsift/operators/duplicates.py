@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.joins import lookup_join, pair_join
-from claimsift.schemas import AMOUNT
+from claimsift.schemas import AMOUNT, SERVICE
 from claimsift.workspace import materialize
 
 
@@ -23,6 +23,20 @@ def duplicate_groups(claims: DataFrame) -> DataFrame:
     return groups.where(F.col("occurrence_count") > 1).withColumn("excess_amount", excess)
 
 
+def later_claims(bills: DataFrame) -> DataFrame:
+    """Of stored ``bills``, one per service and claim id, those that are not their service's first.
+
+    The first is the one received earliest, then the least claim id. It is named as the original.
+    """
+    arrival = F.struct(
+        F.col("received_at").alias("original_received_at"),
+        F.col("claimid").alias("original_claimid"),
+    )
+    originals = bills.groupBy(*SERVICE).agg(F.min(arrival).alias("first"))
+    compared = lookup_join(bills, originals.select(*SERVICE, "first.*"), SERVICE)
+    return compared.where("claimid != original_claimid")
+
+
 def resubmissions(claims: DataFrame, max_days_apart: int = 3) -> DataFrame:
     """Pairs of different claims for the same provider, patient and amount a few days apart.
 
@@ -31,7 +45,7 @@ def resubmissions(claims: DataFrame, max_days_apart: int = 3) -> DataFrame:
     """
     charge = ["provider", "beneid", "amount"]
     billed = claims.withColumnRenamed(AMOUNT, "amount").select(*charge, "claimid", "claimstartdt")
-    spans = billed.groupBy(*charge).agg((F.min("claimstartdt") < F.max("claimstartdt")).alias("recurs"))
+    spans = billed.groupBy(*charge).agg(F.expr("min(claimstartdt) < max(claimstartdt) AS recurs"))
     recurring = lookup_join(billed, spans.where("recurs").drop("recurs"), charge, "semi")
     candidates = materialize(recurring.dropna().distinct())
 
@@ -49,11 +63,16 @@ def resubmissions(claims: DataFrame, max_days_apart: int = 3) -> DataFrame:
 
 
 def shared_services(claims: DataFrame) -> DataFrame:
-    """The same patient, day and amount billed by several providers, with those providers."""
+    """The same patient, day and amount billed by several providers, with those providers.
+
+    A plain count first narrows the claims to the few services billed more than once. These are
+    counted per provider, so that a list holds just what the result has to show.
+    """
     service = ["beneid", "claimstartdt", "amount"]
-    known = claims.withColumnRenamed(AMOUNT, "amount").dropna(subset=["provider", *service])
-    # Counted per provider first, so that a list holds just what the result has to show.
-    billers = known.groupBy(*service, "provider").count()
+    billed = claims.withColumnRenamed(AMOUNT, "amount").select(*service, "provider")
+    repeated = billed.groupBy(*service).count().where("count > 1").drop("count")
+    suspects = lookup_join(billed, repeated, service, "semi").where("provider IS NOT NULL")
+    billers = suspects.groupBy(*service, "provider").count()
     groups = billers.groupBy(*service).agg(
         F.sort_array(F.collect_list("provider")).alias("providers"),
         F.count("*").alias("provider_count"),

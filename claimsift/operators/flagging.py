@@ -1,6 +1,6 @@
 """Apply all rules to curated claims, giving one flag per claim and rule."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,21 @@ from claimsift.schemas import AMOUNT, CURATED, FLAGGED
 FLAG_KEY = ["claimid", "flag_type"]
 
 # The curated columns that flagging reads or copies.
-FLAGGING_INPUT = [name for name in CURATED.names if name in FLAGGED.names]
+FLAGGING_INPUT = tuple(name for name in CURATED.names if name in FLAGGED.names)
 
-_COMPARED = [
-    name for name in FLAGGED.names if name not in (*FLAG_KEY, "flag_description", "flagged_at")
-]
+# The first of those, and the month that follows from them. As rows are compared from the left,
+# flagging these alone gives the same flags in these columns, at less than half the width.
+BILLING_COLUMNS = (*FLAGGING_INPUT[: FLAGGING_INPUT.index(AMOUNT) + 1], "claim_year", "claim_month")
 
 
-def flag(curated: DataFrame, flagged_at: datetime, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The flags of ``curated``, which is scanned once per rule and so is best a stored table.
+def flag(
+    curated: DataFrame, limits: Limits = DEFAULT_LIMITS, flagged_at: datetime | None = None
+) -> DataFrame:
+    """The flags of ``curated``, all with the same ``flagged_at``, by default now.
 
-    Where several rows with one claim id break the same rule, the least of them in column order
-    is kept, so that a rerun gives the same flags.
+    ``curated`` needs at least ``BILLING_COLUMNS``. It is scanned once per rule and so is best a
+    stored table. Where several rows with one claim id break the same rule, the least of them in
+    column order is kept, so that a rerun gives the same flags.
     """
     verdicts = [
         F.struct(
@@ -34,15 +37,15 @@ def flag(curated: DataFrame, flagged_at: datetime, limits: Limits = DEFAULT_LIMI
     ]
     suspects = with_rule_evidence(curated, limits).where(breaks_any_rule(limits))
     candidates = suspects.select("*", F.inline(F.array(*verdicts))).where("broken")
-    least = candidates.groupBy(*FLAG_KEY).agg(F.min(F.struct(*_COMPARED)).alias("kept"))
+    compared = F.struct(*[name for name in _flag_columns(candidates) if name not in FLAG_KEY])
+    least = candidates.groupBy(*FLAG_KEY).agg(F.min(compared).alias("kept"))
     description = F.coalesce(
         *[F.when(F.col("flag_type") == rule.flag_type, rule.description) for rule in RULES]
     )
-    return (
-        least.select(*FLAG_KEY, "kept.*")
-        .withColumns({"flag_description": description, "flagged_at": F.lit(flagged_at)})
-        .select(*FLAGGED.names)
+    flags = least.select(*FLAG_KEY, "kept.*").withColumns(
+        {"flag_description": description, "flagged_at": F.lit(flagged_at or datetime.now(UTC))}
     )
+    return flags.select(*_flag_columns(flags))
 
 
 def breaks_any_rule(limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -72,3 +75,8 @@ def flag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     was, now = F.col("old_risk_score"), F.col("new_risk_score")
     change = F.when(was.isNull(), "ADDED").when(now.isNull(), "WITHDRAWN").otherwise("RERATED")
     return both.where(~was.eqNullSafe(now)).select(*FLAG_KEY, change.alias("change_type"), was, now)
+
+
+def _flag_columns(rows: DataFrame) -> list[str]:
+    """The columns of the flagged layer that ``rows`` has, in the layer's order."""
+    return [name for name in FLAGGED.names if name in rows.columns]

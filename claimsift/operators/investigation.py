@@ -29,6 +29,22 @@ def provider_profiles(curated: DataFrame, scored: DataFrame) -> DataFrame:
     return volumes.join(flags, "provider", "left").fillna(0, [*counts, "alerted_claims"])
 
 
+def expected_losses(alerts: DataFrame) -> DataFrame:
+    """Each provider's alerted claims, their money, and that money weighted by ``calibrated_score``.
+
+    A claim alerted under several rules counts once. Refunds count as 0.
+    """
+    claims = alerts.groupBy("provider", "claimid").agg(
+        F.greatest(F.max(AMOUNT), F.lit(0)).alias("amount"),
+        F.max("calibrated_score").alias("probability"),
+    )
+    return claims.groupBy("provider").agg(
+        F.count("*").alias("alerted_claims"),
+        F.sum("amount").alias("alerted_amount"),
+        F.sum(F.col("amount") * F.col("probability")).alias("expected_loss"),
+    )
+
+
 def worklist(alerts: DataFrame, cases_per_provider: int = 5) -> DataFrame:
     """Each provider's alerted claims with the highest scores, then the highest amounts."""
     cases = alerts.dropna(subset=["provider", "claimid"]).groupBy("provider", "claimid").agg(

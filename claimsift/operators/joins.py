@@ -6,8 +6,9 @@ the rules do, meets neither condition, so hot keys are salted here.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,40 +22,49 @@ _PIECES_PER_PARTITION = 4
 
 
 class HotKeys:
-    """The keys that would overload a shuffle partition, measured when first needed."""
+    """The keys that would overload a shuffle partition, measured when first needed.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    A hot key is cut into pieces of a fixed fraction of a partition's even share. The number of
+    hot keys is thus bounded by the number of partitions, whatever the size of the data.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salt: str = "_salt"):
         self._rows = rows
         self._keys = list(keys)
+        self._salt = salt
+
+    @property
+    def salts(self) -> list[str]:
+        """The column to join on besides the keys; none if no key is hot."""
+        return [self._salt] if self._pieces else []
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Send each row of a hot key to one of its pieces."""
+        # The partition number parts even identical rows, and a retried task gets the same one.
+        return self._salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
+
+    def replicate(self, partners: DataFrame) -> DataFrame:
+        """Send each row of a hot key to all of its pieces."""
+        return self._salted(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
 
     @cached_property
-    def pieces(self) -> DataFrame | None:
-        """Into how many pieces to cut each hot key, by the key's hash; None if no key is hot.
-
-        A piece is a fixed fraction of a partition's even share. The number of hot keys is thus
-        bounded by the number of partitions, whatever the size of the data.
-        """
-        spark = self._rows.sparkSession
-        most = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    def _pieces(self) -> dict[int, int]:
+        """Into how many pieces to cut each hot key, by the key's hash."""
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = partitions * _PIECES_PER_PARTITION
         sample = self._rows.select(*self._keys).sample(_SAMPLE_SHARE, seed=0)
         counts = sample.select(F.xxhash64(*self._keys).alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
         piece = largest.pop(None, 0) / most
-        hot = [(key, math.ceil(size / piece)) for key, size in largest.items() if size > piece]
-        return literal_table(spark, hot, "_key long, _pieces int") if hot else None
-
-    def spread(self, rows: DataFrame, partners: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        """Add column ``salt``: each hot row goes to one piece, its partners to all of them."""
+        return {key: math.ceil(size / piece) for key, size in largest.items() if size > piece}
 
-        def with_pieces(side: DataFrame) -> DataFrame:
-            hashed = side.withColumn("_key", F.xxhash64(*self._keys))
-            return hashed.join(F.broadcast(self.pieces), "_key", "left")
-
-        pieces = F.coalesce("_pieces", F.lit(1))
-        # The partition number parts even identical rows, and a retried task gets the same one.
-        one = with_pieces(rows).withColumn(salt, F.spark_partition_id() % pieces)
-        every = with_pieces(partners).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return one.drop("_key", "_pieces"), every.drop("_key", "_pieces")
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if not self._pieces:
+            return rows
+        pieces = literal_table(rows.sparkSession, self._pieces.items(), "_key long, _pieces int")
+        hashed = rows.withColumn("_key", F.xxhash64(*self._keys))
+        counted = hashed.join(F.broadcast(pieces), "_key", "left")
+        return counted.withColumn(self._salt, F.expr(salt)).drop("_key", "_pieces")
 
 
 def lookup_join(
@@ -66,32 +76,55 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a table with few rows per key.
 
-    A lookup that is within the session's broadcast limit is left to Spark to broadcast. Any other
-    is stored to learn its true size, and if it is still too large both sides are shuffled with
-    the hot keys of ``rows`` salted. Pass ``hot`` to measure those on a cheaper table with the
-    same keys, or once for many joins. A stream cannot be sampled and relies on adaptive execution.
+    A lookup is broadcast only if it is within the session's broadcast limit; one that looks larger
+    is stored to learn its true size. Beyond the limit both sides are shuffled, with the hot keys
+    of ``rows`` salted. Pass ``hot`` to measure those on a cheaper table with the same keys. A
+    stream cannot be sampled and relies on adaptive execution.
     """
     keys = list(keys)
-    if rows.isStreaming or is_small(rows) or is_small(lookup):
+    if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
-    lookup = materialize(lookup.dropna(subset=keys))
+    if not is_small(lookup):
+        lookup = materialize(lookup.dropna(subset=keys))
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     hot = hot or HotKeys(rows, keys)
-    if is_small(lookup) or hot.pieces is None:
-        return rows.join(lookup, keys, how)
-    rows, lookup = hot.spread(rows, lookup, "_salt")
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    return hot.scatter(rows).join(hot.replicate(lookup), keys + hot.salts, how).drop(*hot.salts)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
     if is_small(left) or is_small(right):
         return left.join(right, list(keys))
-    hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
-    salts = []
-    if hot_left.pieces is not None:
-        left, right = hot_left.spread(left, right, "_left_salt")
-        salts.append("_left_salt")
-    if hot_right.pieces is not None:
-        right, left = hot_right.spread(right, left, "_right_salt")
-        salts.append("_right_salt")
+    hot_left, hot_right = HotKeys(left, keys, "_left_salt"), HotKeys(right, keys, "_right_salt")
+    salts = hot_left.salts + hot_right.salts
+    left = hot_right.replicate(hot_left.scatter(left))
+    right = hot_left.replicate(hot_right.scatter(right))
     return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins stored ``rows`` to one lookup after another.
+
+    The first lookup too large to broadcast has the rows salted, shuffled, sorted and cached; from
+    then on only the lookups move. The cache ends with the block, so store the results inside it.
+    """
+    hot = HotKeys(rows, [key])
+    with ExitStack() as cleanup:
+
+        @cache
+        def placed() -> DataFrame:
+            keys = [key, *hot.salts]
+            arranged = hot.scatter(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+            cleanup.callback(arranged.unpersist)
+            # The planner knows a cache's partitioning only once it is filled.
+            arranged.count()
+            return arranged
+
+        def join(lookup: DataFrame) -> DataFrame:
+            if is_small(rows) or is_small(lookup):
+                return lookup_join(rows, lookup, [key])
+            return placed().join(hot.replicate(lookup), [key, *hot.salts]).drop(*hot.salts)
+
+        yield join

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import or_zero, total
 from claimsift.operators.components import connected_components
-from claimsift.operators.joins import HotKeys, lookup_join
+from claimsift.operators.joins import lookup_join, repeated_join
 from claimsift.workspace import materialize
 
 
@@ -46,19 +46,19 @@ def distances_to_fraud(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     providers, links = _physician_network(claims)
     links = links.select("provider", "physician")
-    hot = {end: HotKeys(links, [end]) for end in links.columns}
-
-    def cross(reached: DataFrame, start: str, end: str) -> DataFrame:
-        passed_on = lookup_join(links, reached, [start], hot=hot[start])
-        return passed_on.groupBy(end).agg(F.min("nearest_fraudulent").alias("nearest_fraudulent"))
-
+    nearest = F.min("nearest_fraudulent").alias("nearest_fraudulent")
     fraudulent = verdicts.where("is_fraud = 1")
-    levels = [materialize(fraudulent.select("provider", F.col("provider").alias("nearest_fraudulent")))]
-    while not levels[-1].isEmpty():
-        neighbours = cross(cross(levels[-1], "provider", "physician"), "physician", "provider")
-        # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
-        recent = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(neighbours.join(recent, "provider", "anti")))
+    levels = [materialize(fraudulent.selectExpr("provider", "provider AS nearest_fraudulent"))]
+    with (
+        repeated_join(links, "provider") as from_providers,
+        repeated_join(links, "physician") as from_physicians,
+    ):
+        while not levels[-1].isEmpty():
+            physicians = from_providers(levels[-1]).groupBy("physician").agg(nearest)
+            neighbours = from_physicians(physicians).groupBy("provider").agg(nearest)
+            # Links run both ways, so a neighbour that is not new lies in the last two levels.
+            recent = reduce(DataFrame.union, levels[-2:])
+            levels.append(materialize(neighbours.join(recent, "provider", "anti")))
 
     numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
     reached = providers.join(reduce(DataFrame.union, numbered), "provider", "left")
@@ -74,22 +74,23 @@ def propagated_risk(
     mean of its patients, except for the ``restart`` share that stays with its own verdict.
     """
     links = materialize(patient_links(claims))
-    hot = {end: HotKeys(links, [end]) for end in links.columns}
-
-    def mean_across(risks: DataFrame, start: str, end: str) -> DataFrame:
-        passed_on = lookup_join(links, risks.select(start, "risk"), [start], hot=hot[start])
-        return passed_on.groupBy(end).agg(F.avg("risk").alias("risk"))
-
     sizes = links.groupBy("provider").agg(F.count("*").alias("patient_count"))
     labelled = sizes.join(verdicts, "provider", "left")
     providers = materialize(
         labelled.select("provider", or_zero("is_fraud").alias("start_risk"), "patient_count")
     )
     risks = providers.withColumn("risk", F.col("start_risk").cast("double"))
+    mean_risk = F.avg("risk").alias("risk")
     blended = restart * F.col("start_risk") + (1 - restart) * F.col("risk")
-    for _ in range(iterations):
-        returned = mean_across(mean_across(risks, "provider", "beneid"), "beneid", "provider")
-        risks = materialize(providers.join(returned, "provider").withColumn("risk", blended))
+    with (
+        repeated_join(links, "provider") as from_providers,
+        repeated_join(links, "beneid") as from_patients,
+    ):
+        for _ in range(iterations):
+            passed_on = from_providers(risks.select("provider", "risk"))
+            returned = from_patients(passed_on.groupBy("beneid").agg(mean_risk))
+            means = providers.join(returned.groupBy("provider").agg(mean_risk), "provider")
+            risks = materialize(means.withColumn("risk", blended))
     return risks.withColumnRenamed("risk", "network_risk")
 
 

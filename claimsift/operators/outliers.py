@@ -58,7 +58,7 @@ class _Remaining:
     def amounts_within(self, deviations: float) -> Column:
         return self.amounts() & (F.abs(F.col(AMOUNT) - self.mean) <= deviations * self.deviation)
 
-    def reaches_beyond(self, deviations: float) -> bool:
+    def has_outlier(self, deviations: float) -> bool:
         farthest = max(self.greatest - self.mean, self.mean - self.least)
         return bool(self.deviation) and farthest > deviations * self.deviation
 
@@ -75,7 +75,7 @@ def clipping_steps(claims: DataFrame, max_z_score: float = 3.0) -> DataFrame:
     remaining = _measure(counts, F.lit(True), {})
     log, step = [], 1
     while remaining:
-        unsettled = {kind: now for kind, now in remaining.items() if now.reaches_beyond(max_z_score)}
+        unsettled = {kind: now for kind, now in remaining.items() if now.has_outlier(max_z_score)}
         kept = {kind: now.amounts_within(max_z_score) for kind, now in unsettled.items()}
         centres = {kind: now.mean for kind, now in unsettled.items()}
         following = _measure(counts, _by_type(kept, False), centres) if unsettled else {}
@@ -102,7 +102,11 @@ def _measure(
     """Each claim type's figures over the ``kept`` amounts, summed around a guess of the mean."""
     offset, weight = F.col(AMOUNT) - _by_type(centres, 0.0), F.col("count")
     sums = counts.where(kept).groupBy("claim_type").agg(
-        F.sum(weight), F.sum(offset * weight), F.sum(offset * offset * weight), F.min(AMOUNT), F.max(AMOUNT)
+        F.sum(weight),
+        F.sum(offset * weight),
+        F.sum(offset * offset * weight),
+        F.min(AMOUNT),
+        F.max(AMOUNT),
     )
     figures, imprecise = {}, {}
     for kind, rows, offsets, squares, least, greatest in sums.collect():

@@ -8,6 +8,7 @@ from claimsift.operators.curation import patient_records
 from claimsift.operators.joins import lookup_join
 from claimsift.operators.ordering import cumulate
 from claimsift.schemas import AMOUNT
+from claimsift.workspace import materialize
 
 # In the order that decides between records received at the same time: the greatest wins.
 _STATE = ("chronic_condition_count", "dod", "dob")
@@ -33,18 +34,30 @@ def claims_of_the_dead(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame
 def as_of_arrival(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Each claim once, with the features of the latest patient record not received after it.
 
-    Claims and records are put on one timeline along which the latest record is carried forward,
-    so a patient with many of both costs their sum rather than their product.
+    Nearly all claims come before their patient's first record or after the last, and a lookup with
+    one row per patient settles them. Only the rest go on a timeline with their patients' records.
     """
     records = patient_records(beneficiaries).select(
         "beneid", "received_at", F.struct("received_at", *_STATE).alias("record")
     )
-    arrivals = claims.select("beneid", "received_at", "claimid", "claim_type", "claimstartdt")
-    timeline = arrivals.unionByName(records, allowMissingColumns=True)
-    # A record has no claim_type, which sorts it before the claims of the same moment.
-    known = cumulate(timeline, ["beneid"], ["received_at", "claim_type"], "record", F.max)
-    record = F.col("record_before")
-    return known.where(F.col("claim_type").isNotNull()).select(
+    spans = records.groupBy("beneid").agg(
+        F.min("received_at").alias("known_since"), F.max("record").alias("last")
+    )
+    spans = materialize(spans)
+    updated = spans.where("known_since < last.received_at")
+    in_between = F.expr("(received_at >= known_since AND received_at < last.received_at) IS TRUE")
+
+    arrivals = claims.select("claimid", "claim_type", "beneid", "received_at", "claimstartdt")
+    settled = lookup_join(arrivals, spans, ["beneid"], "left").where(~in_between)
+    settled = settled.select(
+        *arrivals.columns, F.expr("if(last.received_at <= received_at, last, NULL) AS record")
+    )
+    traced = _with_latest_record(
+        lookup_join(arrivals, updated, ["beneid"]).where(in_between).select(*arrivals.columns),
+        lookup_join(records, updated, ["beneid"], "semi"),
+    )
+    record = F.col("record")
+    return settled.unionByName(traced).select(
         "claimid",
         "claim_type",
         "beneid",
@@ -77,3 +90,15 @@ def history_changes(open_versions: DataFrame, records: DataFrame) -> DataFrame:
     versions = changed.select("beneid", "valid_from", "state.*")
     closed = cumulate(versions, ["beneid"], [F.desc("valid_from")], "valid_from", F.min)
     return closed.select(*versions.columns, F.col("valid_from_before").alias("valid_to"))
+
+
+def _with_latest_record(arrivals: DataFrame, records: DataFrame) -> DataFrame:
+    """Carry each patient's latest ``record`` forward along one timeline of claims and records.
+
+    A patient with many of both thus costs their sum rather than their product.
+    """
+    timeline = materialize(arrivals.unionByName(records, allowMissingColumns=True))
+    # A record has no claim_type, which sorts it before the claims of the same moment.
+    known = cumulate(timeline, ["beneid"], ["received_at", "claim_type"], "record", F.max)
+    claims = known.where(F.col("claim_type").isNotNull())
+    return claims.select(*arrivals.columns, F.col("record_before").alias("record"))

@@ -79,9 +79,8 @@ def rule_threshold_sweep(
     """What each rule would flag at each of its ``thresholds``; the evidence is gathered once."""
     loosest = Limits(**{rule.evidence: min(values) for rule, values in thresholds.items()})
     settings = [(rule, value) for rule, values in thresholds.items() for value in values]
-    providers = with_rule_evidence(claims, loosest).groupBy("provider").agg(
-        F.array(*[F.count_if(F.col(rule.evidence) > value) for rule, value in settings]).alias("hits")
-    )
+    counts = F.array(*[F.count_if(F.col(rule.evidence) > value) for rule, value in settings])
+    providers = with_rule_evidence(claims, loosest).groupBy("provider").agg(counts.alias("hits"))
 
     def outcome(number: int, rule: Rule, value: int) -> Column:
         hits = F.col("hits")[number]
@@ -145,7 +144,7 @@ def flag_rates_by_month(curated: DataFrame, flagged: DataFrame) -> DataFrame:
         or_zero("count").alias("flagged_claims"),
         (or_zero("count") / F.col("claims")).alias("flag_rate"),
     )
-    months = Window.partitionBy("flag_type").orderBy(F.col("claim_year") * 12 + F.col("claim_month"))
+    months = Window.partitionBy("flag_type").orderBy(F.expr("claim_year * 12 + claim_month"))
     return rates.withColumn("previous_rate", F.max("flag_rate").over(months.rangeBetween(-1, -1)))
 
 

@@ -28,7 +28,7 @@ class Rule:
     risk: str
 
     def risk_score(self) -> Column:
-        return F.expr(self.risk).cast("double").alias("risk_score")
+        return F.expr(f"double({self.risk}) AS risk_score")
 
 
 # The flag types, descriptions and risk scores that alerts carry.
@@ -69,7 +69,7 @@ class Limits:
 
     def exceeded(self, rule: Rule) -> Column:
         """Whether a row's evidence is beyond the limit for ``rule``; null without evidence."""
-        return F.col(rule.evidence) > getattr(self, rule.evidence)
+        return F.expr(f"{rule.evidence} > {getattr(self, rule.evidence)}")
 
 
 DEFAULT_LIMITS = Limits()
@@ -195,6 +195,21 @@ def busy_sliding_windows(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     )
 
 
+def straddling_provider_claims(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """All claims of providers that are too busy only in spans across two fixed windows.
+
+    These are the claims that ``Limits.any_window`` adds to the flags.
+    """
+    fixed_window = Window.partitionBy("provider", window_start("day", limits.window_days))
+    days = _daily_claims(claims).withColumn("in_fixed", F.sum("claims").over(fixed_window))
+    days = days.withColumn("fixed_peak", F.max("in_fixed").over(Window.partitionBy("provider")))
+    spans = _busy_spans(days.where(F.col("fixed_peak") <= limits.peak_claims), limits)
+    peaks = spans.groupBy("provider", "fixed_peak").agg(F.max("claims_in_window").alias("any_peak"))
+    return lookup_join(claims, peaks, ["provider"]).select(
+        "claimid", "provider", "claimstartdt", "fixed_peak", "any_peak"
+    )
+
+
 def _repeated_services(claims: DataFrame, limits: Limits) -> DataFrame:
     counts = claims.groupBy(*SERVICE).agg(F.count("claimid").alias("occurrence_count"))
     return counts.where(limits.exceeded(DUPLICATE))

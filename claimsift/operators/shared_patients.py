@@ -36,9 +36,10 @@ def providers_sharing_patients(
     set_aside = top_per_group(
         widespread, ["provider"], [F.desc("reach"), "beneid"], min_shared - 1, "place"
     )
-    providers = links.groupBy("provider").agg(F.count("*").alias("patients")).join(
-        set_aside.groupBy("provider").agg(F.collect_list("beneid").alias("aside")), "provider", "left"
-    )
+    # Fewer than ``min_shared`` ids in each list.
+    lists = set_aside.groupBy("provider").agg(F.collect_list("beneid").alias("aside"))
+    sizes = links.groupBy("provider").agg(F.count("*").alias("patients"))
+    providers = sizes.join(lists, "provider", "left")
     providers = materialize(providers.withColumn("aside", F.coalesce("aside", F.array())))
 
     aside_links = providers.select("provider", F.explode("aside").alias("beneid"))
@@ -57,8 +58,8 @@ def _pair_up(links: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("reach") / _BLOCK_PROVIDERS)
     own_block = F.pmod(F.xxhash64("provider"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    first = links.select("beneid", own_block.alias("block"), F.col("provider").alias("provider_a"))
-    second = links.select("beneid", every_block.alias("block"), F.col("provider").alias("provider_b"))
+    first = links.select("beneid", own_block, "provider").toDF("beneid", "block", "provider_a")
+    second = links.select("beneid", every_block, "provider").toDF("beneid", "block", "provider_b")
     met = first.join(second, ["beneid", "block"]).where("provider_a < provider_b")
     return met.groupBy(*_PAIR).agg(F.count("*").alias("paired_by"))
 

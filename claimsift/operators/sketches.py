@@ -36,9 +36,12 @@ def patients_by_period(sketches: DataFrame) -> DataFrame:
     month = F.col("service_month").cast("string")
     periods = F.array(month.substr(1, 7), month.substr(1, 4), F.lit("all"))
     spread = sketches.withColumn("claim_period", F.explode(periods))
+    # A sketch that was never merged estimates from the order of its updates. Its union with itself
+    # estimates from the registers alone, and so gives the same figure for any order of the claims.
+    merged = F.hll_union_agg("patients")
     return spread.groupBy("provider", "claim_period").agg(
         F.sum("claim_rows").alias("claim_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("approx_patients"),
     )
 
 

@@ -30,7 +30,7 @@ def bring_in_late_claims(inputs: Inputs, lake_dir: str, since: datetime) -> Data
 
 
 def provider_months(curated: DataFrame, claim_type: str, year: int, months: range) -> DataFrame:
-    """Claims, patients, money and mean stay per provider and month, read from those folders only."""
+    """Claims, patients, money and mean stay per provider and month, from those folders only."""
     chosen = curated.where(
         (F.col("claim_type") == claim_type)
         & (F.col("claim_year") == year)

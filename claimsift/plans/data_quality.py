@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.models.scoring import score
 from claimsift.operators import audits, quality
 from claimsift.operators.alerts import production_alerts, stage_rows
+from claimsift.operators.flagging import flag
 from claimsift.plans.inputs import Inputs
 from claimsift.sources.tables import RAW_TABLES
 from claimsift.workspace import materialize, new_folder
@@ -50,13 +52,14 @@ def audit_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace rows, claims and money through one run, to show where they multiply or drop out."""
     inputs = Inputs(spark, data_dir)
-    flagged = materialize(inputs.flagged)
-    scored = materialize(inputs.score(flagged))
+    curated = inputs.stored_curated()
+    flagged = materialize(flag(curated))
+    scored = materialize(score(flagged, inputs.model))
     stage = stage_rows(scored)
     return audits.layer_totals(
         {
             "raw": inputs.claims,
-            "curated": inputs.stored_curated,
+            "curated": curated,
             "flagged": flagged,
             "scored": scored,
             "stage": stage,

@@ -31,7 +31,7 @@ def screen_duplicate_candidates(
     output_dir: str | None = None,
     earlier_run: datetime = EARLIER_RUN,
 ) -> DataFrame:
-    """Screen new claims against a stored filter of older services, to leave few for a full check."""
+    """Screen new claims against a stored filter of older services, leaving few to check."""
     folder = output_dir or new_folder(spark, "screen")
     claims = Inputs(spark, data_dir).claims
     is_history = F.col("received_at") < earlier_run

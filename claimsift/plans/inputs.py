@@ -1,10 +1,10 @@
 """The input tables of a job, and the layers derived from them with every gate set aside."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsift.models.scoring import score
 from claimsift.models.trees import ModelStore, TreeModel
@@ -19,15 +19,11 @@ EARLIER_RUN = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 class Inputs:
-    """Opens each table, and derives each layer, once and only when asked for.
+    """Opens each table, and derives each layer, once and only when asked for."""
 
-    With ``received_before``, the claims are those that a run at that time would have seen.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, received_before: datetime | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.received_before = received_before
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -39,10 +35,7 @@ class Inputs:
     @cached_property
     def claim_lines(self) -> DataFrame:
         """Both claim feeds with their values as delivered."""
-        lines = curation.combine_feeds(self.table("raw_inpatient"), self.table("raw_outpatient"))
-        if self.received_before is None:
-            return lines
-        return lines.where(F.col("received_at") < self.received_before)
+        return curation.combine_feeds(self.table("raw_inpatient"), self.table("raw_outpatient"))
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -89,19 +82,14 @@ class Inputs:
         """The curated claims, for a job that reads them once."""
         return self.curate(self.claims)
 
-    @cached_property
-    def stored_curated(self) -> DataFrame:
-        """The curated columns that flagging uses, stored so that the joins run only once."""
-        return materialize(self.curated.select(*FLAGGING_INPUT))
+    def stored_curated(self, columns: Sequence[str] = FLAGGING_INPUT) -> DataFrame:
+        """Some curated columns, stored for a job that reads them often, so the joins run once."""
+        return materialize(self.curated.select(*columns))
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return flag(self.stored_curated, datetime.now(UTC))
-
-    def score(self, flagged: DataFrame) -> DataFrame:
-        """Score any flags with the model in use."""
-        return score(flagged, self.model, datetime.now(UTC))
+        return flag(self.stored_curated())
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self.score(self.flagged)
+        return score(self.flagged, self.model)

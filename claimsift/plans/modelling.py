@@ -10,7 +10,9 @@ from claimsift.functions.literals import literal_table
 from claimsift.models import boosting, evaluation, linear, providers, scoring
 from claimsift.models.anomalies import with_anomaly_score
 from claimsift.models.trees import ModelStore, TreeModel
+from claimsift.operators.alerts import stage_rows
 from claimsift.operators.flagging import breaks_any_rule
+from claimsift.operators.investigation import expected_losses
 from claimsift.operators.rules import with_rule_evidence
 from claimsift.plans.inputs import Inputs
 from claimsift.reporting import report
@@ -39,7 +41,7 @@ def compare_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each stored model separates the claims of fraudulent and honest providers."""
+    """Measure how well each stored model separates fraudulent and honest providers' claims."""
     inputs = Inputs(spark, data_dir)
     models = [inputs.models.load(name) for name in inputs.models.names]
     scores = evaluation.scores_by_model(inputs.curated, models)
@@ -60,6 +62,13 @@ def calibrate_fraud_scores(
     return store(fitted, output_dir or new_folder(spark, "calibration"), "score_calibration")
 
 
+def expected_loss_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the money lost on each provider's alerts, to weigh a case against its cost."""
+    inputs = Inputs(spark, data_dir)
+    fitted = evaluation.calibration_map(evaluation.scores_by_model(inputs.curated, [inputs.model]))
+    return expected_losses(evaluation.with_calibrated_score(stage_rows(inputs.scored), fitted))
+
+
 def train_fraud_model(
     spark: SparkSession,
     data_dir: str,
@@ -104,8 +113,9 @@ def tune_fraud_model(
         ranking = sorted(losses, key=lambda settings: (losses[settings] or 0, astuple(settings)))
         model = _store_model(spark, boosting.train(cells, model_name, ranking[0]), folder)
 
-    held_out = claims.where("data_split = 'test'").withColumn("fraud_score", model.probability(spark))
-    tested = _report_metrics(held_out, folder).get("test", {})
+    held_out = claims.where("data_split = 'test'")
+    scored = held_out.withColumn("fraud_score", model.probability(spark))
+    tested = _report_metrics(scored, folder).get("test", {})
     rows = []
     for rank, settings in enumerate(ranking, start=1):
         result = tested if rank == 1 else {}
@@ -126,7 +136,8 @@ def train_logistic_scorer(
 ) -> DataFrame:
     """Fit and store a readable linear scorer on the six claim features, as a baseline for trees."""
     labelled = Inputs(spark, data_dir).curated.where(F.col("is_fraud").isNotNull())
-    model = linear.fit_logistic(materialize(labelled.select("is_fraud", *FEATURES)), FEATURES, penalty)
+    examples = materialize(labelled.select("is_fraud", *FEATURES))
+    model = linear.fit_logistic(examples, FEATURES, penalty)
     terms = model.to_table(spark) if model else literal_table(spark, [], linear.TERMS)
     return store(terms, output_dir or new_folder(spark, "logistic"), "logistic_scorer")
 
@@ -157,7 +168,7 @@ def score_claim_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     High scores with ``rule_flagged`` false are the claims that the three rules miss.
     """
-    curated = Inputs(spark, data_dir).stored_curated
+    curated = Inputs(spark, data_dir).stored_curated()
     return with_anomaly_score(with_rule_evidence(curated), learn_from=curated).select(
         *_CLAIM, "anomaly_score", "leading_feature", breaks_any_rule().alias("rule_flagged")
     )
@@ -165,7 +176,8 @@ def score_claim_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     split = evaluation.data_split().alias("data_split")
-    return materialize(Inputs(spark, data_dir).curated.select(*_CLAIM, "is_fraud", split, *FEATURES))
+    curated = Inputs(spark, data_dir).curated
+    return materialize(curated.select(*_CLAIM, "is_fraud", split, *FEATURES))
 
 
 def _store_model(spark: SparkSession, model: TreeModel, folder: str) -> TreeModel:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.models.scoring import score
 from claimsift.operators import alerts, investigation
+from claimsift.operators.flagging import flag
 from claimsift.plans.inputs import Inputs
 from claimsift.sources.alert_tables import AlertTables
 from claimsift.workspace import new_folder
@@ -30,7 +32,8 @@ def high_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one line per provider with its volume, flags by rule, alerts and known verdict."""
     inputs = Inputs(spark, data_dir)
-    return investigation.provider_profiles(inputs.stored_curated, inputs.scored)
+    curated = inputs.stored_curated()
+    return investigation.provider_profiles(curated, score(flag(curated), inputs.model))
 
 
 def investigator_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

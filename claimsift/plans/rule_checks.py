@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimsift.operators import flagging, rule_tuning, rules
+from claimsift.operators import rule_tuning, rules
+from claimsift.operators.flagging import BILLING_COLUMNS, flag, flag_changes, flag_summary
 from claimsift.plans.inputs import EARLIER_RUN, Inputs
 
 
@@ -38,20 +40,28 @@ def flag_providers_any_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.busy_sliding_windows(Inputs(spark, data_dir).claims)
 
 
+def claims_missed_by_fixed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims that counting any 30 days would flag and that fixed windows let pass."""
+    return rules.straddling_provider_claims(Inputs(spark, data_dir).claims)
+
+
 def flag_summary_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each rule's flags: how many, their mean risk and amount, and their providers."""
-    return flagging.flag_summary(Inputs(spark, data_dir).flagged).drop("flagged_rows")
+    curated = Inputs(spark, data_dir).stored_curated(BILLING_COLUMNS)
+    return flag_summary(flag(curated)).drop("flagged_rows")
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the claims that each combination of rules catches, to see what each rule adds."""
-    return rule_tuning.overlap(Inputs(spark, data_dir).stored_curated)
+    curated = Inputs(spark, data_dir).stored_curated([*BILLING_COLUMNS, "is_fraud"])
+    return rule_tuning.overlap(curated)
 
 
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each rule, and all of them together, against the known provider verdicts."""
     inputs = Inputs(spark, data_dir)
-    return rule_tuning.precision_and_recall(inputs.flagged, inputs.verdicts)
+    flagged = flag(inputs.stored_curated(BILLING_COLUMNS))
+    return rule_tuning.precision_and_recall(flagged, inputs.verdicts)
 
 
 def sweep_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +77,13 @@ def sweep_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each rule's share of the claims by month, to notice one running away or going quiet."""
-    inputs = Inputs(spark, data_dir)
-    return rule_tuning.flag_rates_by_month(inputs.stored_curated, inputs.flagged)
+    curated = Inputs(spark, data_dir).stored_curated(BILLING_COLUMNS)
+    return rule_tuning.flag_rates_by_month(curated, flag(curated))
 
 
 def flag_changes_between_runs(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Show which flags the claims received since ``earlier_run`` add, withdraw or re-rate."""
-    then, now = Inputs(spark, data_dir, earlier_run), Inputs(spark, data_dir)
-    return flagging.flag_changes(then.flagged, now.flagged)
+    curated = Inputs(spark, data_dir).stored_curated([*BILLING_COLUMNS, "received_at"])
+    return flag_changes(flag(curated.where(F.col("received_at") < earlier_run)), flag(curated))

@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.models.scoring import score
 from claimsift.operators import baselines, merges, patients
 from claimsift.operators.alerts import stage_rows
 from claimsift.operators.curation import patient_records
-from claimsift.operators.flagging import FLAG_KEY
+from claimsift.operators.flagging import FLAG_KEY, FLAGGING_INPUT, flag
 from claimsift.plans.inputs import EARLIER_RUN, Inputs
 from claimsift.reporting import Figures, report
 from claimsift.schemas import AMOUNT, NUMBERED_STAGE
@@ -135,7 +136,7 @@ def upsert_current_alerts(
 def merge_claim_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one current version of each claim, so that corrections do not look like double billing."""
+    """Keep one current version of each claim, so corrections do not look like double billing."""
     current = CurrentClaims(spark, output_dir or new_folder(spark, "current-claims"))
     return _backfill(current, deliveries(Inputs(spark, data_dir).claims, "received_at"))
 
@@ -165,8 +166,10 @@ def load_alert_stage_once(
 ) -> DataFrame:
     """Load an earlier and a present full run without staging any claim and rule twice."""
     stage = OnceOnlyStage(spark, output_dir or new_folder(spark, "load-once"))
-    stage.apply(1, Inputs(spark, data_dir, earlier_run).scored)
-    stage.apply(2, Inputs(spark, data_dir).scored)
+    inputs = Inputs(spark, data_dir)
+    curated = inputs.stored_curated([*FLAGGING_INPUT, "received_at"])
+    stage.apply(1, score(flag(curated.where(F.col("received_at") < earlier_run)), inputs.model))
+    stage.apply(2, score(flag(curated), inputs.model))
     shown = [*FLAG_KEY, "provider", AMOUNT, "risk_score", "fraud_score", "load_no"]
     return stage.table.read().select(*shown)
 

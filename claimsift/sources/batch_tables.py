@@ -34,24 +34,24 @@ class AppendTable:
         markers = files.matching(self.spark, f"{self.path}/{_BATCH}=*/_SUCCESS")
         return sorted(int(_COMMITTED.search(marker)[1]) for marker in markers)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store ``rows`` as this batch, unless the batch is complete already."""
+    def append(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store ``rows`` as this batch; return False instead if the batch is complete already."""
         folder = f"{self.path}/{_BATCH}={batch_id}"
         if files.exists(self.spark, f"{folder}/_SUCCESS"):
-            return
+            return False
         rows = rows.select(*self.schema.names)
         if self.folders:
             rows = rows.hint("rebalance", *self.folders)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.folders).parquet(folder, mode="overwrite")
+        return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or only those of batches numbered below ``before``."""
-        wanted = [number for number in self.batches() if before is None or number < before]
-        return self.read_batches(wanted).drop(_BATCH)
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_batches(self.batches()).drop(_BATCH)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with the batch number as a last column."""
+        """The rows of the given batches, with their number as a last column ``batch``."""
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not batch_ids:
             return literal_table(self.spark, [], schema)
@@ -85,16 +85,17 @@ class KeyedTable:
         """The number after that of the last stored batch."""
         return max(self._changes.batches(), default=-1) + 1
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, unless this batch is stored already."""
+    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store ``rows``, one per key; return False instead if this batch is stored already."""
         stored = self._changes.batches()
         if batch_id in stored:
-            return
+            return False
         if stored and batch_id < stored[-1]:
             raise ValueError(f"Batch numbers must rise, but {batch_id} follows {stored[-1]}.")
         self._changes.append(batch_id, rows)
         if len(self._live_batches()[1]) >= self.snapshot_every:
             self._snapshots.append(batch_id, self.read())
+        return True
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` goes to the scan, so updates must never turn it false."""

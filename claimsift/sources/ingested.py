@@ -1,29 +1,46 @@
 """Where the lines of landed claim files end up."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.operators import claim_files
-from claimsift.schemas import INGESTED_LINE, TABLES
+from claimsift.schemas import INGESTED_LINE
 from claimsift.sources.batch_tables import AppendTable
+from claimsift.sources.tables import table_path
+
+# Each table of accepted lines, and the feeds that go there.
+_ROUTES = {
+    "raw_inpatient": "feed = 'inpatient'",
+    "raw_outpatient": "feed = 'outpatient'",
+    "raw_other_feeds": "feed NOT IN ('inpatient', 'outpatient')",
+}
 
 
 class IngestedClaims:
-    """The accepted lines in one folder per feed, and the rejected ones with their reasons."""
+    """The accepted lines as raw tables that curation can read, and the rejected ones."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.claims = AppendTable(spark, f"{output_dir}/raw_claims", INGESTED_LINE, folders=["feed"])
-        self.rejected = AppendTable(
+        self._raw_tables = {
+            name: AppendTable(spark, table_path(output_dir, name), INGESTED_LINE)
+            for name in _ROUTES
+        }
+        self._rejected = AppendTable(
             spark,
             f"{output_dir}/rejected_lines",
             "file_id long, file_path string, line_no int, line string, reason string",
         )
 
-    def load(self, batch_id: int, landed: DataFrame) -> None:
-        """Parse and store a batch of files."""
-        self.claims.append(batch_id, claim_files.accepted_claims(landed))
-        self.rejected.append(batch_id, claim_files.rejected_lines(landed))
+    def store(self, batch_id: int, accepted: DataFrame, rejected: DataFrame) -> None:
+        """Store the lines of a batch of files, unless they are stored already."""
+        for name, table in self._raw_tables.items():
+            table.append(batch_id, accepted.where(F.expr(_ROUTES[name])))
+        self._rejected.append(batch_id, rejected)
+
+    def accepted(self) -> DataFrame:
+        """The accepted lines of all feeds."""
+        return reduce(DataFrame.union, [table.read() for table in self._raw_tables.values()])
 
-    def raw_table(self, feed: str) -> DataFrame:
-        """One feed's accepted lines in the shape that curation reads."""
-        return self.claims.read().where(F.col("feed") == feed).select(*TABLES[f"raw_{feed}"].names)
+    def rejected(self) -> DataFrame:
+        """The rejected lines with their reasons."""
+        return self._rejected.read()

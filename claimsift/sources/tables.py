@@ -70,7 +70,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     csv_path = f"{data_dir}/{name}.csv"
     if not files.exists(spark, path) and files.exists(spark, csv_path):
-        return conform(spark.read.csv(csv_path, header=True, escape='"', enforceSchema=False), schema)
+        # Fails on a file whose header differs from the first; such files need ingest_claim_files.
+        text = spark.read.csv(csv_path, header=True, escape='"', enforceSchema=False)
+        return conform(text, schema)
     return conform(_parquet_in_utc(spark, path), schema)
 
 

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimsift.operators import cases
 from claimsift.operators.alerts import is_alert, is_high_risk, production_alerts
 from claimsift.operators.flagging import FLAG_KEY
-from claimsift.operators.ordering import top_per_group
 from claimsift.reporting import report
 from claimsift.schemas import AMOUNT
 from claimsift.sources.alert_tables import AlertTables
 from claimsift.sources.batch_tables import AppendTable, KeyedTable
-from claimsift.streaming.job import StageStreamJob
+from claimsift.streaming.job import StageStreamJob, advance_state, each_batch
 
 
 class StageToAlerts(StageStreamJob):
@@ -40,7 +39,8 @@ class StageToAlerts(StageStreamJob):
 class FirstAlerts(StageStreamJob):
     """Raises each claim and rule once, however often and however late it is staged again.
 
-    The raised alerts themselves are the memory, so nothing is kept in executors.
+    The state holds one row per raised alert, of which a batch looks up only its own keys. There is
+    no watermark, since a repeat is never too late to be recognised.
     """
 
     name = "first_alerts"
@@ -56,13 +56,20 @@ class FirstAlerts(StageStreamJob):
 
     def writer(self) -> DataStreamWriter:
         counted = self.stage().where(is_alert() & F.col("claimid").isNotNull())
-        return counted.select(*self.raised.schema.names).writeStream.foreachBatch(self.apply)
+        # The earliest load wins, then the greatest in the other columns.
+        earliness = -F.unix_micros("loaded_at")
+        standing = F.struct(earliness, "fraud_score", "risk_score", "provider", "loaded_at")
+        # In a stream, the current time is that of the batch, also when the batch runs again.
+        stamped = counted.withColumn("batch_time", F.current_timestamp())
+        firsts = stamped.groupBy(*FLAG_KEY).agg(
+            F.max(standing).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new")
+        )
+        new = firsts.where("is_new").select(*FLAG_KEY, "first.*")
+        return each_batch(new, self.apply).outputMode("update")
 
-    def apply(self, alerts: DataFrame, batch_id: int) -> None:
-        order = ["loaded_at", F.desc("fraud_score"), F.desc("risk_score"), F.desc("provider")]
-        firsts = top_per_group(alerts, FLAG_KEY, order, 1, "place").alias("new")
-        same = F.expr("new.claimid = old.claimid AND new.flag_type <=> old.flag_type")
-        self.raised.append(batch_id, firsts.join(self.raised.read().alias("old"), same, "anti"))
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        if not self.raised.append(batch_id, new):
+            advance_state(new)
 
     def result(self) -> DataFrame:
         return self.raised.read()
@@ -94,7 +101,7 @@ class SummaryReport(StageStreamJob):
             F.sum(AMOUNT).alias("amount"),
             F.count_if(F.col("is_fraud") == 1).alias("confirmed"),
         )
-        return sums.writeStream.outputMode("complete").foreachBatch(self.apply)
+        return each_batch(sums, self.apply).outputMode("complete")
 
     def apply(self, sums: DataFrame, batch_id: int) -> None:
         rules = sums.groupBy("flag_type").agg(
@@ -104,7 +111,8 @@ class SummaryReport(StageStreamJob):
             F.count("provider").alias("unique_providers"),
             F.sum("confirmed").alias("confirmed_fraud_count"),
         )
-        self.reports.upsert(batch_id, rules)
+        if not self.reports.upsert(batch_id, rules):
+            advance_state(sums)
 
     def result(self) -> DataFrame:
         return self.reports.read()
@@ -134,10 +142,11 @@ class TaskIntervals(StageStreamJob):
             F.count_if(is_high_risk()).alias("high_risk_rows"),
         )
         changed = counts.withColumn("interval_start", F.col("window.start"))
-        return changed.writeStream.outputMode("update").foreachBatch(self.apply)
+        return each_batch(changed, self.apply).outputMode("update")
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.intervals.upsert(batch_id, changed)
+        if not self.intervals.upsert(batch_id, changed):
+            advance_state(changed)
 
     def result(self) -> DataFrame:
         return self.intervals.read()
@@ -160,7 +169,7 @@ class ProviderCases(StageStreamJob):
     def writer(self) -> DataStreamWriter:
         alerts = self.stage().where(is_alert() & F.col("provider").isNotNull())
         needed = alerts.select("provider", "loaded_at", "fraud_score")
-        return needed.writeStream.foreachBatch(self.apply)
+        return each_batch(needed, self.apply)
 
     def apply(self, alerts: DataFrame, batch_id: int) -> None:
         horizon = alerts.agg(F.min(F.unix_micros("loaded_at")) - cases.QUIET_MICROS).first()[0]

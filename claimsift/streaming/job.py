@@ -1,16 +1,29 @@
 """What all streaming jobs share: checkpoint, triggers and backfill."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.operators.curation import unify_claims
+from claimsift.session import default_settings
 from claimsift.sources import files
 from claimsift.sources.deliveries import BACKFILL_STEPS, delivery_spans
 from claimsift.sources.tables import CLAIM_FEEDS, read_table, stream_table, table_path
-from claimsift.workspace import new_folder
+from claimsift.workspace import intermediates, new_folder
+
+# What a query starts with unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # Keeps state off the heap, and uploads only each batch's changes to it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so old state can go with the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -46,6 +59,10 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
+    @property
+    def checkpoint(self) -> str:
+        return self.path(f"checkpoints/{self.name}")
+
     def start(self, every: str = "10 minutes") -> StreamingQuery:
         """Keep running in the background; an interval without new files writes nothing."""
         return self._start(processingTime=every)
@@ -66,12 +83,13 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """Take a new job through stored tables in arrival order, and return its result.
 
-        Each step lands a span of days, unchanged, in an inbox and resumes from the checkpoint.
+        Each step lands a span of days, unchanged, in ``<output_dir>/inbox/<name>`` and resumes from
+        the checkpoint. A job with that folder as its source goes on from there.
         """
         output_dir = output_dir or new_folder(spark, cls.name)
         job = cls(spark, f"{output_dir}/inbox/{cls.name}", output_dir, lookup_dir=data_dir)
         if files.exists(spark, job.source_dir):
-            raise FileExistsError(f"{output_dir} has had a backfill; another would repeat its rows.")
+            raise FileExistsError(f"{output_dir} has had a backfill; another would repeat rows.")
         stored = {name: read_table(spark, data_dir, name) for name in cls.tables}
         for span in delivery_spans(list(stored.values()), cls.arrival, steps):
             for name, rows in stored.items():
@@ -80,8 +98,9 @@ class StreamJob(ABC):
         return job.result()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer().option("checkpointLocation", self.path(f"checkpoints/{self.name}"))
-        return writer.trigger(**trigger).start()
+        writer = self.writer().option("checkpointLocation", self.checkpoint)
+        with default_settings(self.spark, _STREAM_DEFAULTS):
+            return writer.trigger(**trigger).start()
 
 
 class ClaimStreamJob(StreamJob):
@@ -102,3 +121,21 @@ class StageStreamJob(StreamJob):
 
     def stage(self) -> DataFrame:
         return self.stream("fraud_alerts_stage")
+
+
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that calls ``apply`` with each batch and its number, and leaves no intermediates."""
+
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with intermediates():
+            apply(rows, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_and_tidy)
+
+
+def advance_state(rows: DataFrame) -> None:
+    """Run a stateful batch whose output is stored already, as after a crash just before its commit.
+
+    Spark updates its state only while the rows are read.
+    """
+    rows.write.format("noop").mode("append").save()

@@ -14,65 +14,69 @@ from claimsift.functions.dates import utc_day, window_start
 from claimsift.functions.numbers import or_zero, z_score
 from claimsift.operators import baselines, stays
 from claimsift.operators.curation import typed_claims
+from claimsift.operators.duplicates import later_claims
 from claimsift.operators.joins import lookup_join
 from claimsift.operators.ordering import top_per_group
 from claimsift.operators.rules import ABNORMAL, DEFAULT_LIMITS
 from claimsift.schemas import AMOUNT, SERVICE
 from claimsift.sources.batch_tables import AppendTable, KeyedTable
-from claimsift.streaming.job import ClaimStreamJob
+from claimsift.streaming.job import ClaimStreamJob, each_batch
 from claimsift.workspace import materialize
 
 
 class DuplicateClaims(ClaimStreamJob):
     """Reports each claim that bills an already billed service, however long after.
 
-    The first claim for every service is stored by service month, so a batch reads only the months
-    that it bills. Claims received at the same time must land together.
+    Every bill is logged by service month, so a batch reads only the months that it bills. Of those
+    it counts just an eight-byte hash to find the few services with rival claims. Claims received
+    at the same time must land together.
     """
 
     name = "duplicate_claims"
-    _SERVICE = f"provider string, beneid string, {AMOUNT} double, claimstartdt date"
-    _ORIGINAL = "original_claimid string, original_received_at timestamp"
+    _BILL = (
+        f"provider string, beneid string, {AMOUNT} double, claimstartdt date, "
+        "claimid string, received_at timestamp"
+    )
 
     @cached_property
-    def originals(self) -> AppendTable:
-        schema = f"{self._SERVICE}, {self._ORIGINAL}, service_month date"
+    def bills(self) -> AppendTable:
+        schema = f"{self._BILL}, service_hash long, service_month date"
         return AppendTable(self.spark, self.path("billed_services"), schema, ["service_month"])
 
     @cached_property
     def duplicates(self) -> AppendTable:
-        schema = f"{self._SERVICE}, claimid string, received_at timestamp, {self._ORIGINAL}"
+        schema = f"{self._BILL}, original_claimid string, original_received_at timestamp"
         return AppendTable(self.spark, self.path("duplicate_claims"), schema)
 
     def writer(self) -> DataStreamWriter:
         billed = self.claims().select(*SERVICE, "claimid", "received_at").dropna()
-        return billed.writeStream.foreachBatch(self.apply)
-
-    def apply(self, billed: DataFrame, batch_id: int) -> None:
-        month = F.trunc("claimstartdt", "month")
-        months = billed.agg(F.collect_set(month)).first()[0]
-        in_reach = F.col("service_month").isin(months)
+        return each_batch(billed, self.apply)
 
-        arrival = F.struct(
-            F.col("received_at").alias("original_received_at"),
-            F.col("claimid").alias("original_claimid"),
-        )
-        firsts = billed.groupBy(*SERVICE).agg(F.min(arrival).alias("first"))
-        unseen = firsts.join(self.originals.read().where(in_reach), SERVICE, "anti")
-        self.originals.append(batch_id, unseen.select("*", "first.*", month.alias("service_month")))
-
-        compared = lookup_join(billed, self.originals.read().where(in_reach), SERVICE)
-        repeats = (
-            compared.where(F.col("claimid") != F.col("original_claimid"))
-            .groupBy(*SERVICE, "claimid", "original_claimid", "original_received_at")
-            .agg(F.min("received_at").alias("received_at"))
-        )
-        unreported = repeats.join(self.duplicates.read(), [*SERVICE, "claimid"], "anti")
-        self.duplicates.append(batch_id, unreported)
+    def apply(self, claims: DataFrame, batch_id: int) -> None:
+        placement = {
+            "service_hash": F.xxhash64(*SERVICE),
+            "service_month": F.trunc("claimstartdt", "month"),
+        }
+        bills = claims.groupBy(*SERVICE, "claimid").agg(F.min("received_at").alias("received_at"))
+        self.bills.append(batch_id, bills.withColumns(placement))
+        repeats = later_claims(self._rival_bills(batch_id))
+        self.duplicates.append(batch_id, repeats.where(F.col("batch") == batch_id))
 
     def result(self) -> DataFrame:
         return self.duplicates.read().withColumnRenamed(AMOUNT, "amount")
 
+    def _rival_bills(self, batch_id: int) -> DataFrame:
+        """Each claim's first bill for the services of this batch that have several bills."""
+        months = self.bills.read_batches([batch_id]).select("service_month").distinct().collect()
+        in_reach = F.col("service_month").isin([row.service_month for row in months])
+        logged = self.bills.read_batches(self.bills.batches()).where(in_reach)
+        tally = logged.groupBy("service_hash").agg(
+            ((F.count("*") > 1) & (F.max("batch") == batch_id)).alias("contested")
+        )
+        rivals = lookup_join(logged, tally.where("contested"), ["service_hash"], "semi")
+        firsts = [F.min(name).alias(name) for name in ("received_at", "batch")]
+        return materialize(rivals.groupBy(*SERVICE, "claimid").agg(*firsts))
+
 
 class AbnormalAmounts(ClaimStreamJob):
     """Judges each claim against the amounts received on earlier days, so verdicts never change."""
@@ -95,7 +99,7 @@ class AbnormalAmounts(ClaimStreamJob):
 
     def writer(self) -> DataStreamWriter:
         needed = self.claims().select("claimid", "claim_type", "provider", "received_at", AMOUNT)
-        return needed.writeStream.foreachBatch(self.apply)
+        return each_batch(needed, self.apply)
 
     def apply(self, claims: DataFrame, batch_id: int) -> None:
         self.summaries.append(batch_id, baselines.daily_summaries(claims))
@@ -141,12 +145,12 @@ class ProviderWindows(ClaimStreamJob):
 
     def writer(self) -> DataStreamWriter:
         counted = self.claims().select(*self.too_late.schema.names).dropna()
-        return counted.writeStream.foreachBatch(self.apply)
+        return each_batch(counted, self.apply)
 
     def apply(self, claims: DataFrame, batch_id: int) -> None:
-        open_days = self.limits.window_days + self.late_days
-        placed = claims.withColumn("window_start", window_start("claimstartdt", self.limits.window_days))
-        in_time = F.datediff(utc_day("received_at"), "window_start") < open_days
+        days = self.limits.window_days
+        placed = claims.withColumn("window_start", window_start("claimstartdt", days))
+        in_time = F.datediff(utc_day("received_at"), "window_start") < days + self.late_days
         self.too_late.append(batch_id, placed.where(~in_time))
 
         counted = placed.where(in_time)
@@ -159,16 +163,17 @@ class ProviderWindows(ClaimStreamJob):
         return self.windows.read(F.col("crossed_at").isNotNull())
 
     def _advance(self, before: DataFrame, added: DataFrame, counted: DataFrame) -> DataFrame:
-        """The touched windows after a batch. Only its earliest claims can be the crossing one."""
-        crossing = self.limits.peak_claims + 1
-        earliest = top_per_group(counted, self._KEY, ["received_at"], crossing, "place")
-        times = earliest.groupBy(*self._KEY).agg(F.sort_array(F.collect_list("received_at")).alias("times"))
-        known = or_zero("claims_in_window")
-        crossed_now = F.when(known < crossing, F.get("times", (crossing - known - 1).cast("int")))
-        return added.join(times, self._KEY).join(before, self._KEY, "left").select(
+        """The touched windows after a batch. Claims are ranked only where the limit is passed."""
+        limit, known = self.limits.peak_claims, or_zero("claims_in_window")
+        touched = added.join(before, self._KEY, "left").withColumn("missing", limit + 1 - known)
+        crossing = touched.where("missing BETWEEN 1 AND count").select(*self._KEY, "missing")
+        contenders = lookup_join(counted, crossing, self._KEY)
+        earliest = top_per_group(contenders, self._KEY, ["received_at"], limit + 1, "place")
+        crossed = earliest.where("place = missing").select(*self._KEY, "received_at")
+        return touched.join(crossed, self._KEY, "left").select(
             *self._KEY,
             (known + F.col("count")).alias("claims_in_window"),
-            F.coalesce("crossed_at", crossed_now).alias("crossed_at"),
+            F.coalesce("crossed_at", "received_at").alias("crossed_at"),
         )
 
 
@@ -191,21 +196,23 @@ class VisitsDuringStays(ClaimStreamJob):
     def writer(self) -> DataStreamWriter:
         visits = stays.slotted_visits(typed_claims(self.stream("raw_outpatient")))
         visits = visits.withColumn("piece", F.spark_partition_id() % self.pieces)
+        visits = visits.withWatermark("visit_received_at", self.allowed_disorder)
         admitted = stays.slotted_stays(typed_claims(self.stream("raw_inpatient")))
         admitted = admitted.withColumn("piece", F.explode(F.lit(list(range(self.pieces)))))
-
-        # Adding an interval follows the session's clock changes, so the bound that limits the state
-        # has a day to spare, and the exact distance is tested in microseconds.
-        bound = f"INTERVAL {self.max_hours_apart + 24} HOURS"
-        near = f"visit_received_at BETWEEN stay_received_at - {bound} AND stay_received_at + {bound}"
-        apart = F.abs(F.unix_micros("visit_received_at") - F.unix_micros("stay_received_at"))
+        admitted = admitted.withWatermark("stay_received_at", self.allowed_disorder)
+
+        # Adding an interval follows the session's clock changes, so the bound that limits the
+        # state has a day to spare, and the exact distance is tested in microseconds.
+        visit_time, stay_time = F.col("visit_received_at"), F.col("stay_received_at")
+        bound = F.expr(f"INTERVAL {self.max_hours_apart + 24} HOURS")
+        near = visit_time.between(stay_time - bound, stay_time + bound)
+        apart = F.abs(F.unix_micros(visit_time) - F.unix_micros(stay_time))
         matches = (
-            visits.withWatermark("visit_received_at", self.allowed_disorder)
-            .join(admitted.withWatermark("stay_received_at", self.allowed_disorder), [*stays.SLOT_KEY, "piece"])
-            .where(F.expr(near) & (apart <= self.max_hours_apart * 3_600_000_000))
+            visits.join(admitted, [*stays.SLOT_KEY, "piece"])
+            .where(near & (apart <= self.max_hours_apart * 3_600_000_000))
             .where(stays.visit_is_inside_stay())
         )
-        matched_at = F.greatest("visit_received_at", "stay_received_at").alias("matched_at")
+        matched_at = F.greatest(visit_time, stay_time).alias("matched_at")
         pairs = matches.select("beneid", "visit_claimid", "stay_claimid", "visit_date", matched_at)
         return pairs.writeStream.format("parquet").option("path", self.path(self.name))
 

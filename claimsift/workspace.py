@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.sources import files
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -15,12 +20,17 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsift-"))
     return context.getCheckpointDir()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that no other run uses."""
     return f"{shared_root(spark)}/claimsift/{label}-{uuid.uuid4().hex}"
@@ -30,16 +40,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet on shared storage, and return a scan of that copy.
 
     The copy outlives any executor, ends the lineage and tells the planner its true size. Its
-    folder is made here and goes away when the application exits.
+    folder is made here and goes away with the application, or with an ``intermediates`` block.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, made_here = files.resolve(spark, folder)
-    file_system.deleteOnExit(made_here)
+    if scope := _open_scope.get():
+        scope.callback(file_system.delete, made_here, True)
+    else:
+        file_system.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """End the copies that ``materialize`` makes inside the block, for jobs that never exit."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
 
