@@ -22,6 +22,11 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(part for used in direct for part in [*_needed_by(used), used]))
 
 
+def has_equivalent_sql(name: str) -> bool:
+    """Whether SQL states the job ``name``. Estimates, samples and trained models have none."""
+    return name in _statements()
+
+
 def equivalent_sql(name: str) -> str:
     """The statement ``name`` as one self-contained query over the input tables."""
     parts = [f"{part} AS (\n{_statements()[part]})" for part in [*_needed_by(name), name]]

@@ -1,7 +1,9 @@
-"""Compare Spark results with what DuckDB computes from the same tables."""
+"""Look at results, plans and stored files, and compare results with DuckDB's."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -40,6 +42,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of each scan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Every data file under ``folder``, with the time at which it was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often; doubles may differ by summation order."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
