@@ -66,6 +66,13 @@ def scores_by_model(curated: DataFrame, models: Sequence[TreeModel]) -> DataFram
     return scored.select("is_fraud", pairs)
 
 
+def model_scorecards(curated: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    """The ``separation`` that each of ``models`` achieves; without labelled claims, no figures."""
+    figures = separation(scores_by_model(curated, models), "model_name")
+    names = literal_table(curated.sparkSession, [[m.name] for m in models], "model_name string")
+    return names.join(figures, "model_name", "left").fillna(0, ["labelled_rows", "fraud_rows"])
+
+
 def score_bin() -> Column:
     """Which of the equally wide bins ``fraud_score`` falls in."""
     return F.floor(F.col("fraud_score") * SCORE_BINS).cast("int")

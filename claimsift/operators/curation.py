@@ -8,6 +8,7 @@ from claimsift.functions.dates import strict_date
 from claimsift.functions.numbers import or_zero
 from claimsift.operators.joins import HotKeys, lookup_join
 from claimsift.schemas import AMOUNT, CURATED, INPATIENT, OUTPATIENT
+from claimsift.workspace import is_small
 
 CLAIM_DATES = ("claimstartdt", "claimenddt", "admissiondt", "dischargedt")
 
@@ -63,12 +64,15 @@ def curate(claims: DataFrame, beneficiaries: DataFrame, labels: DataFrame) -> Da
     """Add patient attributes, the provider's label and the model features to ``claims``.
 
     Unmatched claims stay, with nulls. A patient or provider listed twice doubles its claims;
-    ``audits.join_key_problems`` shows where that happens. ``claims`` may be a stream. The result
-    has the columns of the curated layer, and ``received_at``.
+    ``audits.join_key_problems`` shows where that happens. The result has the columns of the
+    curated layer, and ``received_at``.
     """
     patients = patient_records(beneficiaries).select(
         "beneid", "dob", "chronic_condition_count", F.col("dod").isNotNull().alias("is_deceased")
     )
+    if not is_small(patients) and is_small(claims):
+        # A small batch picks out its patients, instead of having all of them shuffled.
+        patients = patients.join(F.broadcast(claims.select("beneid")), "beneid", "semi")
     enriched = lookup_join(claims, patients, ["beneid"], "left")
     enriched = lookup_join(
         enriched, provider_labels(labels), ["provider"], "left", hot=HotKeys(claims, ["provider"])

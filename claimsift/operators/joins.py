@@ -78,11 +78,10 @@ def lookup_join(
 
     A lookup is broadcast only if it is within the session's broadcast limit; one that looks larger
     is stored to learn its true size. Beyond the limit both sides are shuffled, with the hot keys
-    of ``rows`` salted. Pass ``hot`` to measure those on a cheaper table with the same keys. A
-    stream cannot be sampled and relies on adaptive execution.
+    of ``rows`` salted. Pass ``hot`` to measure those on a cheaper table with the same keys.
     """
     keys = list(keys)
-    if rows.isStreaming or is_small(rows):
+    if is_small(rows):
         return rows.join(lookup, keys, how)
     if not is_small(lookup):
         lookup = materialize(lookup.dropna(subset=keys))

@@ -44,8 +44,7 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each stored model separates fraudulent and honest providers' claims."""
     inputs = Inputs(spark, data_dir)
     models = [inputs.models.load(name) for name in inputs.models.names]
-    scores = evaluation.scores_by_model(inputs.curated, models)
-    return evaluation.separation(scores, "model_name").drop("log_loss")
+    return evaluation.model_scorecards(inputs.curated, models).drop("log_loss")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

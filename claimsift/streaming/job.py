@@ -14,13 +14,16 @@ from claimsift.sources.deliveries import BACKFILL_STEPS, delivery_spans
 from claimsift.sources.tables import CLAIM_FEEDS, read_table, stream_table, table_path
 from claimsift.workspace import intermediates, new_folder
 
-# What a query starts with unless the session says otherwise.
-_STREAM_DEFAULTS = {
-    # Keeps state off the heap, and uploads only each batch's changes to it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# What a query starts with unless the session says otherwise or has chosen another state store.
+_STATE_DEFAULTS = {
+    # State stays off the heap, a batch uploads only its changes, and a join needs just one store.
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No result waits for a watermark, so old state can go with the next batch that has rows.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -56,6 +59,9 @@ class StreamJob(ABC):
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.source_dir, table)
 
+    def lookup(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.lookup_dir, table)
+
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
@@ -99,7 +105,8 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", self.checkpoint)
-        with default_settings(self.spark, _STREAM_DEFAULTS):
+        on_rocksdb = self.spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB
+        with default_settings(self.spark, _STATE_DEFAULTS if on_rocksdb else {}):
             return writer.trigger(**trigger).start()
 
 

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from claimsift.functions.literals import literal_table
+from claimsift.operators.curation import curate
 from claimsift.operators.quality import QualityGateFailed
 from claimsift.plans import data_quality, stages
 from claimsift.schemas import AMOUNT, RAW_LABELS, RAW_OUTPATIENT
 from claimsift.sources.tables import SchemaMismatch, conform, read_table, standard_names
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.made_up import claim, day, label, moment, patient, stay
 
 
@@ -111,6 +112,16 @@ def test_repeated_lookup_keys_multiply_claims_and_the_audits_say_so(spark, table
     )
 
 
+def test_a_small_batch_picks_its_patients_out_of_a_large_table(spark, tables):
+    inputs = tables.add(raw_outpatient=[claim(beneid="7"), claim(beneid="7"), claim()]).inputs
+    everyone = spark.range(1_000_000).selectExpr(
+        "string(id) AS beneid", "'2000-01-01' AS dob", "'NA' AS dod", "now() AS received_at"
+    )
+    curated = curate(inputs.claims, everyone, inputs.labels)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(curated)
+    assert_same_rows(rows_of(curated, "patient_age"), [(24,), (24,), (None,)])
+
+
 def test_exactly_two_percent_pass_the_gate(spark, tables, output_dir):
     bad = [claim(claimid=None), claim(provider=None), claim(-0.5)]
     harmless = [claim(claimid="", provider=""), claim(None)]

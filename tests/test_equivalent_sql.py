@@ -28,6 +28,7 @@ JOBS_WITH_A_LARGE_ROUTE = [
     "enrich_claims_as_of_arrival",
     "evaluate_stored_models",
     "feature_drift",
+    "curate_new_claims",
     "stream_duplicate_claims",
     "stream_provider_windows",
 ]

@@ -14,6 +14,7 @@ from claimsift.models.scoring import linear_scores, score
 from claimsift.models.trees import ModelUnavailable, Tree, TreeModel
 from claimsift.models.xgboost_json import from_xgboost
 from claimsift.plans.inputs import Inputs
+from claimsift.plans.modelling import evaluate_stored_models
 from claimsift.schemas import AMOUNT, FEATURES
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.made_up import claim, stump
@@ -90,6 +91,11 @@ def test_a_model_too_large_to_broadcast_is_not_fetched(tables, monkeypatch):
         tables.add(model_trees=[stump(0, 1, 0, 1)]).inputs.models.in_use()
 
 
+def test_a_model_is_listed_even_without_labelled_claims(spark, tables):
+    tables.add(raw_outpatient=[claim()], model_trees=[stump(0, 1, 0, 1)])
+    assert rows_of(evaluate_stored_models(spark, tables.dir)) == [("a", 0, 0, *[None] * 4)]
+
+
 def test_linear_scores_stay_probabilities_at_the_extremes(tables):
     tables.add(raw_outpatient=[claim(1e300), claim(-1e300), claim(200.0, deductibleamtpaid=0.0)])
     scores = linear_scores(tables.inputs.curated)

@@ -90,13 +90,16 @@ def test_a_backfill_is_not_repeated(spark, tables, output_dir):
         alerts.StageToAlerts.backfill(spark, tables.dir, output_dir)
 
 
-def test_new_claims_see_current_lookups_and_report_their_quality(spark, tables, output_dir):
+def test_new_claims_see_current_lookups_and_report_their_quality(spark, tables, output_dir, caplog):
     job = intake.NewClaims(spark, tables.dir, output_dir)
+    job.run_once()
+    assert job.result().isEmpty()
     tables.add(raw_outpatient=[claim(claimid="first", beneid="B")])
     job.run_once()
     tables.add(raw_outpatient=[claim(claimid=None, beneid="B")], raw_beneficiary=[patient("B", 4)])
-    quality = job.run_once().lastProgress.observedMetrics["quality"]
-    assert (quality.total_rows, quality.null_claim_id_pct, quality.null_provider_pct) == (1, 1, 0)
+    with caplog.at_level("INFO", "claimsift"):
+        job.run_once()
+    assert '"total_rows": 1, "null_claim_id_pct": 1.0, "null_provider_pct": 0.0' in caplog.text
     conditions = rows_of(job.result(), "claimid", "chronic_condition_count")
     assert dict(conditions) == {"first": None, None: 4}
 
