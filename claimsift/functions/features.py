@@ -1,6 +1,6 @@
 """Expressions that derive claim, patient and provider attributes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ def length_of_stay() -> Column:
     return F.when(F.col("claim_type") == INPATIENT, stayed).otherwise(0)
 
 
+def by_claim_type(choices: Mapping[str, Column | float], otherwise: bool | float) -> Column:
+    """The choice for a row's claim type; ``otherwise`` if there is none or it is null."""
+    picks = [F.when(F.col("claim_type") == kind, choice) for kind, choice in choices.items()]
+    return F.coalesce(*picks, F.lit(otherwise))
+
+
 def fraud_label(verdict: Column | str) -> Column:
     """1 for a verdict of "yes" in any case and with any outer spaces, otherwise 0."""
     return F.when(F.upper(F.trim(verdict)) == "YES", 1).otherwise(0)

@@ -6,14 +6,15 @@ for an extreme value, and also for ordinary values that do not go together, such
 month in hospital for a single night.
 """
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.literals import literal_table
-from claimsift.functions.numbers import or_zero, spread
+from claimsift.functions.features import by_claim_type
+from claimsift.functions.numbers import spread
 from claimsift.schemas import FEATURES
 
 # Money and day counts have long tails, which would otherwise decide every score.
@@ -22,6 +23,9 @@ _PLAIN_FEATURES = ("patient_age", "chronic_condition_count")
 # Added to every variance, so that features that nearly always agree do not divide by zero.
 _RIDGE = 0.01
 
+# One working column per feature.
+_AXES = [f"_axis_{number}" for number in range(len(FEATURES))]
+
 
 def with_anomaly_score(claims: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, and the ``leading_feature`` in it, to curated ``claims``.
@@ -29,19 +33,17 @@ def with_anomaly_score(claims: DataFrame, learn_from: DataFrame) -> DataFrame:
     What is usual is learned from the curated claims ``learn_from``. An unknown feature counts as
     typical: a gap in the data is no sign of fraud.
     """
-    scales = _scales(learn_from)
-    whitening = _whitening(_standardised(learn_from, scales))
-    whitened = _standardised(claims, scales).join(F.broadcast(whitening), "claim_type", "left")
-    axes = range(len(FEATURES))
-    parts = [
-        F.expr(" + ".join(f"whitening[{row}][{column}] * z_{column}" for column in axes)) ** 2
-        for row in axes
-    ]
-    split = whitened.withColumn("parts", F.array(*parts))
-    leading = F.array_position("parts", F.array_max("parts")).cast("int")
-    return split.select(
+    tamed = dict(zip(_AXES, map(_tamed, FEATURES)))
+    examples = learn_from.withColumns(tamed)
+    standardised = _learn_scales(examples)
+    decorrelated = _learn_whitening(examples.withColumns(standardised))
+
+    whitened = claims.withColumns(tamed).withColumns(standardised).withColumns(decorrelated)
+    parts = [F.col(axis) * F.col(axis) for axis in _AXES]
+    leading = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+    return whitened.select(
         *claims.columns,
-        F.sqrt(sum(F.col("parts")[axis] for axis in axes)).alias("anomaly_score"),
+        F.sqrt(sum(parts)).alias("anomaly_score"),
         F.element_at(F.lit(FEATURES), leading).alias("leading_feature"),
     )
 
@@ -51,42 +53,39 @@ def _tamed(name: str) -> Column:
     return value if name in _PLAIN_FEATURES else F.signum(value) * F.log1p(F.abs(value))
 
 
-def _scales(claims: DataFrame) -> DataFrame:
-    """One row per claim type, with the mean and the deviation of each feature."""
-    measured = claims.groupBy("claim_type").agg(
-        F.array(*[F.avg(_tamed(name)) for name in FEATURES]).alias("means"),
-        F.array(*[spread(_tamed(name)) for name in FEATURES]).alias("deviations"),
-    )
-    return literal_table(claims.sparkSession, measured.collect(), measured.schema)
-
-
-def _standardised(claims: DataFrame, scales: DataFrame) -> DataFrame:
-    """Add ``z_0`` to ``z_5``: each feature in deviations from its claim type's mean."""
-    return claims.join(F.broadcast(scales), "claim_type", "left").withColumns(
-        {
-            f"z_{axis}": or_zero(
-                F.try_divide(_tamed(name) - F.col("means")[axis], F.col("deviations")[axis])
-            )
-            for axis, name in enumerate(FEATURES)
-        }
-    )
+def _learn_scales(examples: DataFrame) -> dict[str, Column]:
+    """Each axis in deviations from its claim type's mean; 0 where it is unknown or constant."""
+    figures = [F.array(F.avg(axis), spread(axis)).alias(axis) for axis in _AXES]
+    scaled = {axis: {} for axis in _AXES}
+    for claim_type, *scales in examples.groupBy("claim_type").agg(*figures).collect():
+        for axis, (mean, deviation) in zip(_AXES, scales):
+            if deviation:
+                scaled[axis][claim_type] = (F.col(axis) - mean) * (1 / deviation)
+    return {axis: by_claim_type(choices, 0.0) for axis, choices in scaled.items()}
 
 
-def _whitening(standardised: DataFrame) -> DataFrame:
-    """One row per claim type, with the inverse square root of the correlation matrix.
+def _learn_whitening(standardised: DataFrame) -> dict[str, Column]:
+    """Each axis after multiplying by the inverse square root of its claim type's correlations.
 
     Of all ways to decorrelate, this keeps each output closest to its own feature (Kessy, Lewin
     and Strimmer, 2018), so the squared outputs can be read as the features' parts in the score.
     """
-    size = len(FEATURES)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    products = F.array(*[F.expr(f"avg(z_{a} * z_{b})") for a, b in pairs])
-    rows = []
-    for claim_type, means in standardised.groupBy("claim_type").agg(products).collect():
-        correlation = np.zeros((size, size))
-        correlation[np.triu_indices(size)] = means
-        variances, directions = np.linalg.eigh(correlation, UPLO="U")
-        matrix = directions / np.sqrt(variances.clip(min=0) + _RIDGE) @ directions.T
-        rows.append((claim_type, matrix.tolist()))
-    schema = "claim_type string, whitening array<array<double>>"
-    return literal_table(standardised.sparkSession, rows, schema)
+    products = [F.expr(f"avg({a} * {b})") for a, b in combinations_with_replacement(_AXES, 2)]
+    correlations = standardised.groupBy("claim_type").agg(F.array(*products)).collect()
+    matrices = {claim_type: _inverse_root(upper) for claim_type, upper in correlations}
+    return {axis: _weighted_sum(matrices, row) for row, axis in enumerate(_AXES)}
+
+
+def _inverse_root(upper_triangle: Sequence[float]) -> np.ndarray:
+    correlation = np.zeros((len(_AXES), len(_AXES)))
+    correlation[np.triu_indices_from(correlation)] = upper_triangle
+    variances, directions = np.linalg.eigh(correlation, UPLO="U")
+    return directions / np.sqrt(variances.clip(min=0) + _RIDGE) @ directions.T
+
+
+def _weighted_sum(matrices: Mapping[str, np.ndarray], row: int) -> Column:
+    sums = {
+        claim_type: F.expr(" + ".join(f"{w}D * {axis}" for w, axis in zip(matrix[row], _AXES)))
+        for claim_type, matrix in matrices.items()
+    }
+    return by_claim_type(sums, 0.0)

@@ -6,9 +6,9 @@ the rules do, meets neither condition, so hot keys are salted here.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import cache, cached_property
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,28 +102,37 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-@contextmanager
-def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that inner-joins stored ``rows`` to one lookup after another.
+class RepeatedJoin(AbstractContextManager):
+    """Inner-joins stored ``rows`` to one lookup after another, shuffling them once per key at most.
 
     The first lookup too large to broadcast has the rows salted, shuffled, sorted and cached; from
     then on only the lookups move. The cache ends with the block, so store the results inside it.
     """
-    hot = HotKeys(rows, [key])
-    with ExitStack() as cleanup:
-
-        @cache
-        def placed() -> DataFrame:
-            keys = [key, *hot.salts]
-            arranged = hot.scatter(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
-            cleanup.callback(arranged.unpersist)
-            # The planner knows a cache's partitioning only once it is filled.
-            arranged.count()
-            return arranged
-
-        def join(lookup: DataFrame) -> DataFrame:
-            if is_small(rows) or is_small(lookup):
-                return lookup_join(rows, lookup, [key])
-            return placed().join(hot.replicate(lookup), [key, *hot.salts]).drop(*hot.salts)
-
-        yield join
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._placed: dict[str, tuple[DataFrame, HotKeys]] = {}
+
+    def to(self, lookup: DataFrame, key: str) -> DataFrame:
+        if is_small(lookup):
+            # On a copy that is placed by another key, grouping by that key needs no shuffle.
+            copies = (rows.drop(*hot.salts) for rows, hot in self._placed.values())
+            return next(copies, self._rows).join(F.broadcast(lookup), key)
+        if key not in self._placed:
+            self._place(key)
+        rows, hot = self._placed[key]
+        # Rows that would fit in a broadcast are still not sent out again for every lookup.
+        matched = rows.join(hot.replicate(lookup).hint("merge"), [key, *hot.salts])
+        return matched.drop(*hot.salts)
+
+    def __exit__(self, *failure: object) -> None:
+        for rows, _ in self._placed.values():
+            rows.unpersist()
+
+    def _place(self, key: str) -> None:
+        hot = HotKeys(self._rows, [key])
+        keys = [key, *hot.salts]
+        rows = hot.scatter(self._rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+        self._placed[key] = rows, hot
+        # The planner knows a cache's partitioning only once it is filled.
+        rows.count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import or_zero, total
 from claimsift.operators.components import connected_components
-from claimsift.operators.joins import lookup_join, repeated_join
+from claimsift.operators.joins import RepeatedJoin, lookup_join
 from claimsift.workspace import materialize
 
 
@@ -45,17 +45,13 @@ def distances_to_fraud(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     A breadth-first search from all fraudulent providers at once, run until it finds no one new.
     """
     providers, links = _physician_network(claims)
-    links = links.select("provider", "physician")
     nearest = F.min("nearest_fraudulent").alias("nearest_fraudulent")
     fraudulent = verdicts.where("is_fraud = 1")
     levels = [materialize(fraudulent.selectExpr("provider", "provider AS nearest_fraudulent"))]
-    with (
-        repeated_join(links, "provider") as from_providers,
-        repeated_join(links, "physician") as from_physicians,
-    ):
+    with RepeatedJoin(links.select("provider", "physician")) as linked:
         while not levels[-1].isEmpty():
-            physicians = from_providers(levels[-1]).groupBy("physician").agg(nearest)
-            neighbours = from_physicians(physicians).groupBy("provider").agg(nearest)
+            physicians = linked.to(levels[-1], "provider").groupBy("physician").agg(nearest)
+            neighbours = linked.to(physicians, "physician").groupBy("provider").agg(nearest)
             # Links run both ways, so a neighbour that is not new lies in the last two levels.
             recent = reduce(DataFrame.union, levels[-2:])
             levels.append(materialize(neighbours.join(recent, "provider", "anti")))
@@ -82,13 +78,10 @@ def propagated_risk(
     risks = providers.withColumn("risk", F.col("start_risk").cast("double"))
     mean_risk = F.avg("risk").alias("risk")
     blended = restart * F.col("start_risk") + (1 - restart) * F.col("risk")
-    with (
-        repeated_join(links, "provider") as from_providers,
-        repeated_join(links, "beneid") as from_patients,
-    ):
+    with RepeatedJoin(links) as linked:
         for _ in range(iterations):
-            passed_on = from_providers(risks.select("provider", "risk"))
-            returned = from_patients(passed_on.groupBy("beneid").agg(mean_risk))
+            passed_on = linked.to(risks.select("provider", "risk"), "provider")
+            returned = linked.to(passed_on.groupBy("beneid").agg(mean_risk), "beneid")
             means = providers.join(returned.groupBy("provider").agg(mean_risk), "provider")
             risks = materialize(means.withColumn("risk", blended))
     return risks.withColumnRenamed("risk", "network_risk")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.features import by_claim_type
 from claimsift.functions.literals import literal_table
 from claimsift.operators.joins import lookup_join
 from claimsift.operators.ordering import exact_medians
@@ -78,7 +79,7 @@ def clipping_steps(claims: DataFrame, max_z_score: float = 3.0) -> DataFrame:
         unsettled = {kind: now for kind, now in remaining.items() if now.has_outlier(max_z_score)}
         kept = {kind: now.amounts_within(max_z_score) for kind, now in unsettled.items()}
         centres = {kind: now.mean for kind, now in unsettled.items()}
-        following = _measure(counts, _by_type(kept, False), centres) if unsettled else {}
+        following = _measure(counts, by_claim_type(kept, False), centres) if unsettled else {}
         for kind, now in remaining.items():
             removed = now.rows - following.get(kind, now).rows
             log.append((kind, step, now.rows, now.mean, now.deviation, removed))
@@ -91,16 +92,11 @@ def clipping_steps(claims: DataFrame, max_z_score: float = 3.0) -> DataFrame:
     )
 
 
-def _by_type(choices: dict[str, Column | float], otherwise: bool | float) -> Column:
-    picks = [F.when(F.col("claim_type") == kind, choice) for kind, choice in choices.items()]
-    return F.coalesce(*picks, F.lit(otherwise))
-
-
 def _measure(
     counts: DataFrame, kept: Column, centres: dict[str, float], recentre: bool = True
 ) -> dict[str, _Remaining]:
     """Each claim type's figures over the ``kept`` amounts, summed around a guess of the mean."""
-    offset, weight = F.col(AMOUNT) - _by_type(centres, 0.0), F.col("count")
+    offset, weight = F.col(AMOUNT) - by_claim_type(centres, 0.0), F.col("count")
     sums = counts.where(kept).groupBy("claim_type").agg(
         F.sum(weight),
         F.sum(offset * weight),
@@ -119,7 +115,7 @@ def _measure(
         if abs(shift) > _MAX_CENTRE_OFFSET * deviation:
             imprecise[kind] = figures[kind]
     if imprecise and recentre:
-        again = _by_type({kind: now.amounts() for kind, now in imprecise.items()}, False)
+        again = by_claim_type({kind: now.amounts() for kind, now in imprecise.items()}, False)
         means = {kind: now.mean for kind, now in imprecise.items()}
         figures |= _measure(counts, again, means, recentre=False)
     return figures

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.functions.literals import literal_table
-from claimsift.operators.joins import HotKeys, lookup_join, pair_join, repeated_join
+from claimsift.operators.joins import HotKeys, RepeatedJoin, lookup_join, pair_join
 from claimsift.operators.ordering import cumulate, exact_medians, top_per_group
 from claimsift.workspace import materialize
 from tests.comparing import plan_of, rows_of
@@ -84,11 +84,11 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_too(skewed):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_repeated_join_shuffles_only_the_lookup_and_leaves_no_cache(skewed, lookup):
-    with repeated_join(skewed, "key") as join:
-        tree = plan_of(join(lookup)).split("\n\n")[0]
-        assert "Exchange" not in tree[: tree.index("Scan")]
-        assert_same_join(join(lookup), skewed.join(lookup, "key"))
-    assert "InMemoryRelation" in tree and "InMemoryRelation" not in plan_of(join(lookup))
+    with RepeatedJoin(skewed) as joined:
+        tree = plan_of(joined.to(lookup, "key")).split("\n\n")[0]
+        assert "Exchange" not in tree[: tree.index("InMemoryRelation")]
+        assert_same_join(joined.to(lookup, "key"), skewed.join(lookup, "key"))
+    assert "InMemoryRelation" not in plan_of(joined.to(lookup, "key"))
 
 
 @pytest.mark.usefixtures("either_route")
