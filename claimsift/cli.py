@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.jobs import JOBS, STREAMS, purpose
+from claimsift.models.store import add_model
 from claimsift.models.trees import ModelUnavailable
 from claimsift.models.xgboost_json import from_xgboost
 from claimsift.operators.quality import QualityGateFailed
@@ -26,6 +27,9 @@ from claimsift.sources.tables import SchemaMismatch, store
 
 _SHOWN_ROWS = 20
 
+# Failures whose message says it all, so that no traceback is shown.
+_REFUSALS = (QualityGateFailed, StageFailed, ModelUnavailable, SchemaMismatch, FileExistsError)
+
 _FOLDERS = {
     "data": "the input tables: a folder, or catalog:<database>",
     "lake": "the folder of the layers and the alert tables",
@@ -53,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _show(args.action(build_session(master=args.master), args))
-    except (QualityGateFailed, StageFailed, ModelUnavailable, SchemaMismatch) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -78,7 +82,7 @@ def _flag(spark: SparkSession, args: Namespace) -> Figures:
 
 def _score(spark: SparkSession, args: Namespace) -> Figures:
     """Stage 3: score the flagged layer with the stored model."""
-    return stages.score_stage(spark, args.model_dir, args.lake_dir)
+    return stages.score_stage(spark, args.model_dir, args.lake_dir, args.model_name)
 
 
 def _load(spark: SparkSession, args: Namespace) -> Figures:
@@ -115,9 +119,9 @@ def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _import_model(spark: SparkSession, args: Namespace) -> Figures:
-    """Make a model that XGBoost saved as JSON the model_trees table of a folder."""
+    """Add a model that XGBoost saved as JSON to a model folder, under the file's name."""
     model = from_xgboost(json.loads(args.file.read_text(encoding="utf-8")), args.file.stem)
-    store(model.to_table(spark), args.model_dir, "model_trees")
+    add_model(spark, args.model_dir, model)
     return [{"model_name": model.name, "trees": len(model.trees)}]
 
 
@@ -140,7 +144,8 @@ def _parser() -> ArgumentParser:
     )
     command("curate", _curate, "data", "lake")
     _with_limits(command("flag", _flag, "lake"))
-    command("score", _score, "model", "lake")
+    score = command("score", _score, "model", "lake")
+    score.add_argument("--model-name", help="the model to use (default: the least name)")
     _with_database(command("load", _load, "lake"))
     command("alert", _alert, "lake")
     command("report", _report, "lake")

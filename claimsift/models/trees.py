@@ -1,4 +1,4 @@
-"""Stored models of boosted trees, and scoring rows with them.
+"""Models of boosted trees, and scoring rows with them.
 
 A model is broadcast once and applied to Arrow batches with NumPy. Written as one CASE
 expression, a model of usual size outgrows the JVM's method limit and is no faster.
@@ -10,16 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import model_input
-from claimsift.functions.literals import literal_table
 from claimsift.functions.numbers import sigmoid
-from claimsift.schemas import FEATURES, MODEL_TREES
-
-# Bounds a broadcast model at some tens of megabytes.
-MAX_MODEL_NODES = 1_000_000
+from claimsift.schemas import FEATURES
 
 
 class ModelUnavailable(LookupError):
@@ -83,11 +79,6 @@ class TreeModel:
         credits = [tree.credits(len(self.features)) for tree in self.trees]
         return self._sum_at_leaves(spark, credits, list(self.features))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as rows of a ``model_trees`` table."""
-        rows = [(n, self.name, *tree, self.features) for n, tree in enumerate(self.trees)]
-        return literal_table(spark, rows, MODEL_TREES)
-
     def _sum_at_leaves(
         self, spark: SparkSession, values: Sequence[np.ndarray], fields: list[str]
     ) -> Column:
@@ -117,29 +108,3 @@ class TreeModel:
 
         # Otherwise a filter on the score is pushed below it and every row is scored twice.
         return walk_trees.asNondeterministic()(*[model_input(name) for name in self.features])
-
-
-class ModelStore:
-    """The models in a ``model_trees`` table. The one with the least name is the one in use."""
-
-    def __init__(self, table: DataFrame):
-        self._table = table
-        self._nodes = dict(table.groupBy("model_name").agg(F.sum(F.size("node_value"))).collect())
-        self.names = sorted(self._nodes)
-
-    def in_use(self) -> TreeModel:
-        return self.load(min(self.names, default=None))
-
-    def newest(self) -> TreeModel:
-        return self.load(max(self.names, default=None))
-
-    def load(self, name: str | None) -> TreeModel:
-        """Fetch one model, after checking that it is small enough to broadcast."""
-        if name not in self._nodes:
-            raise ModelUnavailable(f"No model {name} is stored." if name else "No model is stored.")
-        if self._nodes[name] > MAX_MODEL_NODES:
-            raise ModelUnavailable(f"Model {name} has more than {MAX_MODEL_NODES} nodes.")
-        rows = self._table.where(F.col("model_name") == name).collect()
-        rows.sort(key=lambda row: row.tree_id)
-        trees = [Tree(*(row[part] for part in Tree._fields)) for row in rows]
-        return TreeModel(name, trees, tuple(rows[0].feature_order or FEATURES))

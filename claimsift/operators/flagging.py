@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.keys import hash_first
 from claimsift.operators.rules import DEFAULT_LIMITS, RULES, Limits, with_rule_evidence
 from claimsift.schemas import AMOUNT, CURATED, FLAGGED
 
@@ -38,7 +39,7 @@ def flag(
     suspects = with_rule_evidence(curated, limits).where(breaks_any_rule(limits))
     candidates = suspects.select("*", F.inline(F.array(*verdicts))).where("broken")
     compared = F.struct(*[name for name in _flag_columns(candidates) if name not in FLAG_KEY])
-    least = candidates.groupBy(*FLAG_KEY).agg(F.min(compared).alias("kept"))
+    least = candidates.groupBy(hash_first(*FLAG_KEY)).agg(F.min(compared).alias("kept"))
     description = F.coalesce(
         *[F.when(F.col("flag_type") == rule.flag_type, rule.description) for rule in RULES]
     )

@@ -8,6 +8,7 @@ keys, and every task reduces its share before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.keys import hash_first
 from claimsift.operators.alerts import is_alert
 from claimsift.operators.flagging import FLAG_KEY
 from claimsift.schemas import AMOUNT
@@ -33,7 +34,7 @@ def alert_versions(stage: DataFrame) -> DataFrame:
 
 def current_alerts(versions: DataFrame) -> DataFrame:
     """The most recently scored version of each claim and rule, and when it was first loaded."""
-    reduced = versions.groupBy(*FLAG_KEY).agg(
+    reduced = versions.groupBy(hash_first(*FLAG_KEY)).agg(
         F.max(F.struct(*_ALERT_PRECEDENCE)).alias("latest"),
         F.min("first_loaded_at").alias("first_loaded_at"),
     )
@@ -55,7 +56,7 @@ def claim_versions(claims: DataFrame) -> DataFrame:
 def current_claims(versions: DataFrame) -> DataFrame:
     """The latest version of each claim, when it first came and whether its amount ever changed."""
     changed = F.bool_or("amount_changed") | (F.min("amount") < F.max("amount"))
-    reduced = versions.groupBy("claimid").agg(
+    reduced = versions.groupBy(hash_first("claimid")).agg(
         F.max(F.struct(*_CLAIM_PRECEDENCE)).alias("latest"),
         F.min("first_received_at").alias("first_received_at"),
         changed.alias("amount_changed"),

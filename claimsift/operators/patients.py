@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import age_in_years
+from claimsift.functions.keys import hash_first
 from claimsift.operators.curation import patient_records
 from claimsift.operators.joins import lookup_join
 from claimsift.operators.ordering import cumulate
@@ -40,10 +41,10 @@ def as_of_arrival(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     records = patient_records(beneficiaries).select(
         "beneid", "received_at", F.struct("received_at", *_STATE).alias("record")
     )
-    spans = records.groupBy("beneid").agg(
+    spans = records.groupBy(hash_first("beneid")).agg(
         F.min("received_at").alias("known_since"), F.max("record").alias("last")
     )
-    spans = materialize(spans)
+    spans = materialize(spans.select("beneid", "known_since", "last"))
     updated = spans.where("known_since < last.received_at")
     in_between = F.expr("(received_at >= known_since AND received_at < last.received_at) IS TRUE")
 

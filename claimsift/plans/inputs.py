@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.models.scoring import score
-from claimsift.models.trees import ModelStore, TreeModel
+from claimsift.models.store import ModelStore
+from claimsift.models.trees import TreeModel
 from claimsift.operators import curation
 from claimsift.operators.alerts import is_alert
 from claimsift.operators.flagging import FLAGGING_INPUT, flag

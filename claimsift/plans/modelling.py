@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.literals import literal_table
 from claimsift.models import boosting, evaluation, linear, providers, scoring
 from claimsift.models.anomalies import with_anomaly_score
-from claimsift.models.trees import ModelStore, TreeModel
+from claimsift.models.store import add_model
 from claimsift.operators.alerts import stage_rows
 from claimsift.operators.flagging import breaks_any_rule
 from claimsift.operators.investigation import expected_losses
@@ -72,18 +73,20 @@ def train_fraud_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_name: str = "trained",
+    model_name: str | None = None,
     settings: boosting.Boosting = boosting.Boosting(),
 ) -> DataFrame:
     """Train boosted trees, store them and score every claim with the model as stored.
 
-    The scoring stage can take ``output_dir`` as its model folder. Log loss and ROC area are
-    reported, and stored as ``model_metrics``, for the training and the held-out providers.
+    The model joins any others in ``output_dir``, which the scoring stage can take as its model
+    folder. Log loss and ROC area are reported, and stored as ``model_metrics``, for the training
+    and the held-out providers.
     """
     folder = output_dir or new_folder(spark, "train")
     claims = _split_claims(spark, data_dir)
     with boosting.training_cells(claims.where("data_split = 'train'")) as cells:
-        model = _store_model(spark, boosting.train(cells, model_name, settings), folder)
+        fitted = boosting.train(cells, model_name or _dated_name(), settings)
+    model = add_model(spark, folder, fitted)
     scored = claims.withColumn("fraud_score", model.probability(spark)).drop(*FEATURES)
     scored = store(scored, folder, "claim_scores")
     _report_metrics(scored, folder)
@@ -94,7 +97,7 @@ def tune_fraud_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_name: str = "tuned",
+    model_name: str | None = None,
     depths: Sequence[int] = (2, 3),
     tree_counts: Sequence[int] = (4, 8, 16),
     learning_rates: Sequence[float] = (0.2, 0.5),
@@ -110,7 +113,8 @@ def tune_fraud_model(
     with boosting.training_cells(claims.where("data_split = 'train'"), folds) as cells:
         losses = boosting.cross_validate(cells, depths, tree_counts, learning_rates)
         ranking = sorted(losses, key=lambda settings: (losses[settings] or 0, astuple(settings)))
-        model = _store_model(spark, boosting.train(cells, model_name, ranking[0]), folder)
+        fitted = boosting.train(cells, model_name or _dated_name(), ranking[0])
+    model = add_model(spark, folder, fitted)
 
     held_out = claims.where("data_split = 'test'")
     scored = held_out.withColumn("fraud_score", model.probability(spark))
@@ -179,9 +183,8 @@ def _split_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(curated.select(*_CLAIM, "is_fraud", split, *FEATURES))
 
 
-def _store_model(spark: SparkSession, model: TreeModel, folder: str) -> TreeModel:
-    """Store ``model`` and return it as loaded back."""
-    return ModelStore(store(model.to_table(spark), folder, "model_trees")).load(model.name)
+def _dated_name() -> str:
+    return f"trained-{datetime.now(UTC):%Y%m%d-%H%M%S}"
 
 
 def _report_metrics(scored: DataFrame, folder: str) -> dict[str, dict]:

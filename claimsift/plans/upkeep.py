@@ -60,7 +60,8 @@ class CurrentClaims:
 
     def apply(self, batch_id: int, claims: DataFrame) -> None:
         unnamed = claims.where(F.col("claimid").isNull()).withColumnRenamed(AMOUNT, "amount")
-        self.without_id.append(batch_id, unnamed)
+        set_aside = self.without_id.read()
+        self.without_id.append(batch_id, unnamed.select(*set_aside.columns).exceptAll(set_aside))
         new = merges.claim_versions(claims)
         known = self.table.rows_for(new.select("claimid"))
         self.table.upsert(batch_id, merges.current_claims(new.unionByName(known)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Threads that share a session must not take each other's defaults for its settings.
+_changing_settings = RLock()
+
 
 def build_session(
     name: str = "claimsift", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,11 +34,12 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block only, those of ``defaults`` that the session does not set itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from claimsift.functions.keys import hash_first
 from claimsift.functions.literals import literal_table
 from claimsift.sources import files
 
@@ -117,6 +118,6 @@ class KeyedTable:
         return rows.unionByName(self._snapshots.read_batches(snapshot)) if snapshot else rows
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
+        newest_first = Window.partitionBy(hash_first(*self.keys)).orderBy(F.desc(_BATCH))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").select(*self._changes.schema.names)

@@ -1,7 +1,8 @@
 """The session and the data that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,28 @@ def either_route(request: pytest.FixtureRequest) -> None:
     """Runs a test on the route for small tables and on that for large ones."""
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable:
+    """Applies a check to one ``name`` of a parametrized test, sharing the wait with the others.
+
+    A job on small tables leaves most cores idle. The first case therefore checks all selected
+    names in a few threads, and each case then passes or fails by its own outcome.
+    """
+
+    def run(check: Callable[[str], None], name: str) -> None:
+        test = request.function
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {other: pool.submit(check, other) for other in names}
+        outcomes[test][name].result()
+
+    return run

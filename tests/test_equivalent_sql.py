@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from claimsift.equivalent_sql import has_equivalent_sql
@@ -36,30 +38,35 @@ JOBS_WITH_A_LARGE_ROUTE = [
 JOBS_BY_DAY = ["gate_daily_deliveries", "claim_arrival_lag", "audit_stage_loads"]
 
 
+def check_job(spark, data_dir, name):
+    """The job gives its statement's rows, without pairing all rows or calling Python per row."""
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, name)
+    plan = plan_of(result)
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     return add_awkward_rows(Tables(spark, tmp_path_factory.mktemp("awkward"))).dir
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, name)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
+def test_on_the_sample_tables(spark, sample_dir, side_by_side, name):
+    side_by_side(partial(check_job, spark, sample_dir), name)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("name", JOBS_WITH_A_LARGE_ROUTE)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(check_job, spark, awkward_dir), name)
 
 
 @pytest.mark.parametrize("name", JOBS_BY_DAY)
 def test_days_are_utc_days_in_any_session_time_zone(spark, awkward_dir, name):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+        check_job(spark, awkward_dir, name)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -9,7 +9,7 @@ import pytest
 
 from claimsift.cli import main
 from claimsift.functions.literals import literal_table
-from claimsift.models import evaluation, trees
+from claimsift.models import evaluation, store
 from claimsift.models.scoring import linear_scores, score
 from claimsift.models.trees import ModelUnavailable, Tree, TreeModel
 from claimsift.models.xgboost_json import from_xgboost
@@ -85,8 +85,18 @@ def test_the_least_model_name_is_in_use_and_the_greatest_is_the_newest(tables):
     assert (models.in_use().name, models.newest().name) == ("Z", "\U0001f600")
 
 
+def test_a_new_model_joins_the_stored_ones_and_cannot_replace_them(spark, tables):
+    tables.add(model_trees=[stump(0, 1, 0, 1, "a")])
+    new = TreeModel("b", [Tree.leaf(0.5), Tree.leaf(1.0)], ("los_days", AMOUNT))
+    assert store.add_model(spark, tables.dir, new) == new
+    with pytest.raises(FileExistsError):
+        store.add_model(spark, tables.dir, TreeModel("a", new.trees))
+    stored = tables.inputs.table("model_trees").orderBy("tree_id")
+    assert list(dict(rows_of(stored, "tree_id", "model_name")).values()) == ["a", "b", "b"]
+
+
 def test_a_model_too_large_to_broadcast_is_not_fetched(tables, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 2)
+    monkeypatch.setattr(store, "MAX_MODEL_NODES", 2)
     with pytest.raises(ModelUnavailable, match="more than 2 nodes"):
         tables.add(model_trees=[stump(0, 1, 0, 1)]).inputs.models.in_use()
 

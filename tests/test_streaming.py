@@ -1,6 +1,7 @@
 """Streaming jobs: restarts, idle runs, and what each does at its time limits."""
 
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -36,12 +37,12 @@ def history(spark, tmp_path_factory):
     return tables.add(claim_files=[landed_file(n, text, received_at=moment(n)) for n in range(4)])
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_before_the_commit_and_an_idle_run_change_nothing(
-    spark, history, tmp_path, output_dir, name
-):
+def check_restarts(history, folder, name):
+    """Two deliveries, with a crash after the first is stored and before it is committed."""
+    output_dir = f"{folder}/{name}/output"
+
     def restarted():
-        return STREAMS[name](spark, str(tmp_path / "source"), output_dir, history.dir)
+        return STREAMS[name](history.spark, f"{folder}/{name}/source", output_dir, history.dir)
 
     def deliver(span):
         for table in job.tables:
@@ -62,6 +63,11 @@ def test_a_crash_before_the_commit_and_an_idle_run_change_nothing(
     assert_matches_sql(restarted().result(), history.dir, STATEMENTS.get(name, f"stream_{name}"))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_crash_and_an_idle_run_change_nothing(history, tmp_path, side_by_side, name):
+    side_by_side(partial(check_restarts, history, tmp_path), name)
+
+
 def test_a_running_job_picks_up_new_rows_at_its_interval(spark, tables, output_dir):
     job = alerts.StageToAlerts(spark, tables.dir, output_dir)
     query = job.start(every="1 second")

@@ -49,6 +49,7 @@ def test_current_alerts_do_not_depend_on_the_order_or_repetition_of_loads(
 def test_current_claims_do_not_depend_on_the_order_or_repetition_of_deliveries(
     spark, tables, output_dir
 ):
+    tables.add(raw_outpatient=[claim(claimid=None, received_at=moment(500))] * 2)
     claims = add_awkward_rows(tables).inputs.claims
     first, last = deliveries(claims, "received_at", steps=2)
     current = upkeep.CurrentClaims(spark, output_dir)
