@@ -18,6 +18,12 @@ from claimsift.sources import files
 _BATCH = "batch"
 _COMMITTED = re.compile(rf"{_BATCH}=(\d+)/_SUCCESS$")
 
+# A complete write leaves its marker only with both of these, whatever the session prefers.
+_MARKED = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 class AppendTable:
     """A table that only grows."""
@@ -43,8 +49,7 @@ class AppendTable:
         rows = rows.select(*self.schema.names)
         if self.folders:
             rows = rows.hint("rebalance", *self.folders)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.folders).parquet(folder, mode="overwrite")
+        rows.write.options(**_MARKED).partitionBy(*self.folders).parquet(folder, mode="overwrite")
         return True
 
     def read(self) -> DataFrame:

@@ -16,15 +16,15 @@ BACKFILL_STEPS = 3
 def delivery_spans(tables: Sequence[DataFrame], arrival: str, steps: int) -> list[Column]:
     """Filters on ``arrival`` for up to ``steps`` equally long spans of whole UTC days, in order.
 
-    Every row of ``tables`` passes exactly one of them, and there is always at least one.
+    Every row with an arrival time passes exactly one of them, and there is always at least one.
     """
     times = reduce(DataFrame.union, [table.select(arrival) for table in tables])
     first, last = times.agg(utc_day(F.min(arrival)), utc_day(F.max(arrival))).first()
-    if first is None:
-        return [F.lit(True)]
-    start, days = datetime.combine(first, time(), UTC), (last - first).days + 1
-    edges = sorted({start + timedelta(days * step // steps) for step in range(steps + 1)})
-    return [(F.col(arrival) >= begin) & (F.col(arrival) < end) for begin, end in pairwise(edges)]
+    days = (last - first).days + 1 if first else 0
+    offsets = sorted({days * step // steps for step in range(steps)} - {0})
+    cuts = [datetime.combine(first + timedelta(offset), time(), UTC) for offset in offsets]
+    before = [F.lit(False), *[F.col(arrival) < cut for cut in cuts], F.lit(True)]
+    return [~earlier & until for earlier, until in pairwise(before)]
 
 
 def deliveries(table: DataFrame, arrival: str, steps: int = BACKFILL_STEPS) -> list[DataFrame]:

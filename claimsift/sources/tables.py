@@ -79,7 +79,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's folder as an append-only stream of the Parquet files that land in it."""
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    # By default Spark skips a file that is a week older than the newest, such as a held-up load.
+    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, name))
 
 
 def store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

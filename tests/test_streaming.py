@@ -1,5 +1,6 @@
 """Streaming jobs: restarts, idle runs, and what each does at its time limits."""
 
+import os
 import time
 from functools import partial
 from pathlib import Path
@@ -90,6 +91,17 @@ def test_files_of_an_uncommitted_batch_are_not_alerts(spark, tables, output_dir)
     assert job.result().count() == 1
 
 
+def test_a_file_written_long_before_it_lands_is_not_skipped(spark, tables, output_dir):
+    job = alerts.StageToAlerts(spark, tables.add(fraud_alerts_stage=[staged()]).dir, output_dir)
+    job.run_once()
+    tables.add(fraud_alerts_stage=[staged()])
+    a_year_ago = time.time() - 365 * 86_400
+    for file in Path(table_path(tables.dir, "fraud_alerts_stage")).iterdir():
+        os.utime(file, (a_year_ago, a_year_ago))
+    job.run_once()
+    assert job.result().count() == 2
+
+
 def test_a_backfill_is_not_repeated(spark, tables, output_dir):
     assert alerts.StageToAlerts.backfill(spark, tables.dir, output_dir).isEmpty()
     with pytest.raises(FileExistsError):

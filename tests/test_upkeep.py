@@ -1,5 +1,6 @@
 """Stored tables that are kept current batch by batch."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from claimsift.functions.literals import literal_table
 from claimsift.plans import upkeep
 from claimsift.plans.curated_layer import bring_in_late_claims, read_curated_quarter
 from claimsift.plans.inputs import EARLIER_RUN
+from claimsift.session import default_settings
 from claimsift.sources.batch_tables import AppendTable, KeyedTable
 from claimsift.sources.deliveries import deliveries
 from claimsift.sources.layers import CURATED_LAYER
@@ -25,6 +27,27 @@ def test_a_half_written_batch_is_invisible_and_is_written_again(spark, output_di
     assert_same_rows(rows_of(table.read()), [(0,), (1,), (2,), (3,)])
 
 
+def test_batches_count_also_in_a_session_that_overwrites_dynamically(spark, output_dir):
+    table = AppendTable(spark, output_dir, "id long, kind long", folders=["kind"])
+    with default_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        table.append(0, spark.range(2).selectExpr("id", "id AS kind"))
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("times", "sizes"),
+    [
+        ([], [0]),
+        ([moment(0), moment(0.9)], [2]),
+        ([moment(1, microseconds=-1), moment(1), moment(1.5)], [1, 2]),
+        ([datetime.min, datetime.max], [1, 0, 1]),
+    ],
+)
+def test_history_is_cut_into_whole_days(tables, times, sizes):
+    stage = tables.add(fraud_alerts_stage=[staged(loaded_at=time) for time in times]).inputs.stage
+    assert [delivery.count() for delivery in deliveries(stage, "loaded_at", steps=3)] == sizes
+
+
 def test_the_latest_row_of_a_key_counts_across_snapshots(spark, output_dir):
     schema = "key string, value int"
     table = KeyedTable(spark, output_dir, schema, ["key"], snapshot_every=2)
