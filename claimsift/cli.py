@@ -21,14 +21,22 @@ from claimsift.plans import stages
 from claimsift.plans.daily_run import FIRST_WAIT_SECONDS, StageFailed, run_all_stages
 from claimsift.reporting import Figures, log
 from claimsift.session import build_session
-from claimsift.sources.alert_tables import AlertTables
+from claimsift.sources import files
+from claimsift.sources.alert_tables import ALERTS_TABLE, AlertTables
 from claimsift.sources.database import Database
-from claimsift.sources.tables import SchemaMismatch, store
+from claimsift.sources.tables import SchemaMismatch, store, table_path
 
 _SHOWN_ROWS = 20
 
 # Failures whose message says it all, so that no traceback is shown.
-_REFUSALS = (QualityGateFailed, StageFailed, ModelUnavailable, SchemaMismatch, FileExistsError)
+_REFUSALS = (
+    QualityGateFailed,
+    StageFailed,
+    ModelUnavailable,
+    SchemaMismatch,
+    FileExistsError,
+    FileNotFoundError,
+)
 
 _FOLDERS = {
     "data": "the input tables: a folder, or catalog:<database>",
@@ -38,6 +46,14 @@ _FOLDERS = {
     "output": "the folder of the result and the checkpoint",
 }
 
+_LIMITS = {
+    "occurrence_count": "claims for the same service",
+    "z_score": "standard deviations from the claim type's mean amount",
+    "peak_claims": "claims of one provider in a window",
+    "window_days": "the length of that window",
+    "any_window": "count every span of that length instead of fixed windows",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a gate, a stage or a check of the inputs failed."""
@@ -99,6 +115,8 @@ def _alert(spark: SparkSession, args: Namespace) -> Figures:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the per-rule report over the production alerts."""
+    if not files.exists(spark, table_path(args.lake_dir, ALERTS_TABLE)):
+        raise FileNotFoundError(f"{args.lake_dir} holds no alerts table.")
     return AlertTables(spark, args.lake_dir).report()
 
 
@@ -175,7 +193,8 @@ def _with_limits(parser: ArgumentParser) -> ArgumentParser:
     for field in fields(Limits):
         option = "--" + field.name.replace("_", "-")
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
-        limits.add_argument(option, default=field.default, help="default: %(default)s", **kind)
+        meaning = f"{_LIMITS[field.name]} (default: %(default)s)"
+        limits.add_argument(option, default=field.default, help=meaning, **kind)
     return parser
 
 

@@ -9,7 +9,7 @@ together cost a few passes over the edges.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.joins import HotKeys, lookup_join
+from claimsift.operators.joins import lookup_join
 from claimsift.workspace import materialize
 
 
@@ -55,5 +55,5 @@ def _contracted(graph: DataFrame, groups: DataFrame) -> DataFrame:
     renamed = graph
     for end in ("a", "b"):
         names = groups.toDF(end, f"group_{end}")
-        renamed = lookup_join(renamed, names, [end], hot=HotKeys(graph, [end]))
+        renamed = lookup_join(renamed, names, [end], skewed_like=graph)
     return renamed.select("group_a", "group_b")

@@ -5,7 +5,6 @@ nothing downstream relies on their partitioning. Joining rows back to their own
 the rules do, meets neither condition, so hot keys are salted here.
 """
 
-import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
@@ -35,28 +34,30 @@ class HotKeys:
 
     @property
     def salts(self) -> list[str]:
-        """The column to join on besides the keys; none if no key is hot."""
+        """The column to join on besides the keys; none if no key is hot.
+
+        It numbers the pieces of a hot key from 1, and is 0 for any other key.
+        """
         return [self._salt] if self._pieces else []
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Send each row of a hot key to one of its pieces."""
         # The partition number parts even identical rows, and a retried task gets the same one.
-        return self._salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
+        return self._salted(rows, "coalesce(1 + spark_partition_id() % _pieces, 0)")
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Send each row of a hot key to all of its pieces."""
-        return self._salted(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+        return self._salted(partners, "explode(coalesce(sequence(1, _pieces), array(0)))")
 
     @cached_property
     def _pieces(self) -> dict[int, int]:
         """Into how many pieces to cut each hot key, by the key's hash."""
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        most = partitions * _PIECES_PER_PARTITION
         sample = self._rows.select(*self._keys).sample(_SAMPLE_SHARE, seed=0)
-        counts = sample.select(F.xxhash64(*self._keys).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
-        piece = largest.pop(None, 0) / most
-        return {key: math.ceil(size / piece) for key, size in largest.items() if size > piece}
+        counts = sample.groupBy(F.xxhash64(*self._keys).alias("key")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces")
+        return dict(counts.select("key", pieces).where("pieces > 1").collect())
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         if not self._pieces:
@@ -72,13 +73,13 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a table with few rows per key.
 
     A lookup is broadcast only if it is within the session's broadcast limit; one that looks larger
     is stored to learn its true size. Beyond the limit both sides are shuffled, with the hot keys
-    of ``rows`` salted. Pass ``hot`` to measure those on a cheaper table with the same keys.
+    of ``rows`` salted. ``skewed_like`` is a table with the same keys that is cheaper to sample.
     """
     keys = list(keys)
     if is_small(rows):
@@ -87,19 +88,34 @@ def lookup_join(
         lookup = materialize(lookup.dropna(subset=keys))
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot or HotKeys(rows, keys)
+    hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
     return hot.scatter(rows).join(hot.replicate(lookup), keys + hot.salts, how).drop(*hot.salts)
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side, or on both."""
-    if is_small(left) or is_small(right):
-        return left.join(right, list(keys))
-    hot_left, hot_right = HotKeys(left, keys, "_left_salt"), HotKeys(right, keys, "_right_salt")
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join in which a key may be hot on either side, or on both.
+
+    ``skewed_like`` is a table with the same keys as ``left`` that is cheaper to sample.
+    """
+    keys = list(keys)
+    if is_small(right) or (how == "inner" and is_small(left)):
+        return left.join(right, keys, how)
+    right = right.dropna(subset=keys).withColumn("_matched", F.lit(True))
+    hot_left = HotKeys(left if skewed_like is None else skewed_like, keys, "_left_salt")
+    hot_right = HotKeys(right, keys, "_right_salt")
     salts = hot_left.salts + hot_right.salts
     left = hot_right.replicate(hot_left.scatter(left))
-    right = hot_left.replicate(hot_right.scatter(right))
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    pairs = left.join(hot_left.replicate(hot_right.scatter(right)), keys + salts, how)
+    if hot_right.salts:
+        # A key that is hot on the right has matches, even if some of its pieces got none.
+        pairs = pairs.where("_matched OR _right_salt = 0")
+    return pairs.drop(*salts, "_matched")
 
 
 class RepeatedJoin(AbstractContextManager):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import window_start
 from claimsift.functions.numbers import spread, z_score
-from claimsift.operators.joins import HotKeys, lookup_join
+from claimsift.operators.joins import lookup_join
 from claimsift.schemas import AMOUNT, SERVICE
 
 
@@ -83,7 +83,7 @@ def with_rule_evidence(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
         busy = _busy_windows(claims, limits)
     peaks = busy.groupBy("provider").agg(F.max("claims_in_window").alias("peak_claims"))
     rows = lookup_join(claims, _repeated_services(claims, limits), SERVICE, "left")
-    rows = lookup_join(rows, peaks, ["provider"], "left", hot=HotKeys(claims, ["provider"]))
+    rows = lookup_join(rows, peaks, ["provider"], "left", skewed_like=claims)
     return _with_z_score(rows, amount_baselines(claims))
 
 

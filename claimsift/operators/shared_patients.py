@@ -9,7 +9,7 @@ makes no pairs. It is only looked up afterwards, for the pairs that other patien
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.joins import HotKeys, lookup_join
+from claimsift.operators.joins import lookup_join
 from claimsift.operators.network import patient_links
 from claimsift.operators.ordering import top_per_group
 from claimsift.workspace import materialize
@@ -71,7 +71,7 @@ def _add_set_aside_patients(
     described = candidates
     for side, key in zip("ab", _PAIR):
         facts = providers.toDF(*[f"{name}_{side}" for name in providers.columns])
-        described = lookup_join(described, facts, [key], hot=HotKeys(candidates, [key]))
+        described = lookup_join(described, facts, [key], skewed_like=candidates)
 
     open_patients = F.array_union("aside_a", "aside_b")
     hopeful = described.where(F.col("paired_by") + F.size(open_patients) >= min_shared)

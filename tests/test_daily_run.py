@@ -121,6 +121,11 @@ def test_the_command_line_runs_jobs_and_streams_by_name(spark, tables, output_di
     assert AlertTables(spark, output_dir).alerts().count() == 1
 
 
+def test_a_mistyped_lake_is_an_error_rather_than_an_empty_report(spark, output_dir):
+    assert main(["report", "--lake-dir", output_dir]) == 1
+    assert not Path(output_dir).exists()
+
+
 def test_the_command_line_refuses_an_option_that_a_job_lacks(capsys):
     with pytest.raises(SystemExit):
         main(["job", "stage_summary", "--data-dir", "unused", "--options", '{"year": 2024}'])

@@ -82,6 +82,13 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_too(skewed):
     assert largest_task_share(pairs) < 0.25
 
 
+@pytest.mark.usefixtures("sixteen_fixed_tasks")
+def test_a_left_join_to_a_hot_table_keeps_unmatched_rows_once(skewed, lookup):
+    pairs = pair_join(lookup, skewed, ["key"], "left")
+    assert_same_join(pairs, lookup.join(skewed, "key", "left"))
+    assert largest_task_share(pairs) < 0.3
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_repeated_join_shuffles_only_the_lookup_and_leaves_no_cache(skewed, lookup):
     with RepeatedJoin(skewed) as joined:
