@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimsift.cli import main
-from claimsift.jobs import JOBS, STREAMS
+from claimsift.jobs import JOBS, STREAMS, purpose
 from claimsift.models.trees import ModelUnavailable
 from claimsift.operators.quality import QualityGateFailed
 from claimsift.plans import daily_run, stages
@@ -137,3 +137,10 @@ def test_the_command_line_lists_every_job_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(JOBS) + len(STREAMS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_job_guide_lists_every_job_with_its_purpose():
+    guide = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text(encoding="utf-8")
+    rows = [line.strip("| ").split(" | ") for line in guide.splitlines() if line.startswith("| `")]
+    listed = {row[0].strip("`"): row[-1] for row in rows}
+    assert listed == {name: purpose(job) for name, job in JOBS.items()}
