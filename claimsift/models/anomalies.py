@@ -1,91 +1,126 @@
 """Find claims whose features are unusual together, without using any label.
 
-Each claim type gets the means and correlations of its six features, learned from all its claims
-in two aggregations. A claim's score is its Mahalanobis distance from those means. That is large
-for an extreme value, and also for ordinary values that do not go together, such as the bill of a
-month in hospital for a single night.
+Each claim type gets a Gaussian copula, learned from all its claims in two aggregations: a feature's
+rank becomes a normal score, and the scores' correlations say what usually goes together. A claim's
+score is its Mahalanobis distance, counting only the features that are higher than the others
+suggest, since billing too little is no scheme. That is large for a claim that is high in many
+features, and also for ordinary values that do not fit, such as a month's bill for a single night.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.features import by_claim_type
-from claimsift.functions.numbers import spread
-from claimsift.schemas import FEATURES
+from claimsift.schemas import AMOUNT, FEATURES
 
-# Money and day counts have long tails, which would otherwise decide every score.
-_PLAIN_FEATURES = ("patient_age", "chronic_condition_count")
+# The values that a real service can have. Mistyped dates, refunds and missing amounts lie outside,
+# and would otherwise fill the top of the ranking.
+_PLAUSIBLE = {
+    AMOUNT: "> 0",
+    "deductibleamtpaid": ">= 0",
+    "claim_duration_days": "BETWEEN 0 AND 3650",
+    "los_days": "BETWEEN 0 AND 3650",
+    "patient_age": "BETWEEN 0 AND 125",
+    "chronic_condition_count": ">= 0",
+}
+
+# The quantiles that describe a feature: even steps of the normal score, and so dense in the tails.
+_SHARES = [NormalDist().cdf(step / 20) for step in range(-74, 75)]
 
 # Added to every variance, so that features that nearly always agree do not divide by zero.
 _RIDGE = 0.01
 
-# One working column per feature.
-_AXES = [f"_axis_{number}" for number in range(len(FEATURES))]
+_PER_FEATURE = ", ".join(f"{name} double" for name in FEATURES)
 
 
 def with_anomaly_score(claims: DataFrame, learn_from: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, and the ``leading_feature`` in it, to curated ``claims``.
+    """Add ``anomaly_score``, and the ``leading_feature`` in it if any, to curated ``claims``.
 
-    What is usual is learned from the curated claims ``learn_from``. An unknown feature counts as
-    typical: a gap in the data is no sign of fraud.
+    What is usual is learned from the curated claims ``learn_from``. A claim is judged on its
+    plausible values alone, since a flaw in the data is no sign of fraud.
     """
-    tamed = dict(zip(_AXES, map(_tamed, FEATURES)))
-    examples = learn_from.withColumns(tamed)
-    standardised = _learn_scales(examples)
-    decorrelated = _learn_whitening(examples.withColumns(standardised))
-
-    whitened = claims.withColumns(tamed).withColumns(standardised).withColumns(decorrelated)
-    parts = [F.col(axis) * F.col(axis) for axis in _AXES]
-    leading = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
-    return whitened.select(
+    normal_scores = _learn_normal_scores(learn_from)
+    judged = claims.withColumn("_excess", _learn_excesses(learn_from, normal_scores))
+    excesses = [F.col("_excess")[name] for name in FEATURES]
+    largest = F.array_position(F.array(*excesses), F.nullifzero(F.greatest(*excesses)))
+    return judged.select(
         *claims.columns,
-        F.sqrt(sum(parts)).alias("anomaly_score"),
-        F.element_at(F.lit(FEATURES), leading).alias("leading_feature"),
+        F.sqrt(sum(excess * excess for excess in excesses)).alias("anomaly_score"),
+        F.element_at(F.lit(FEATURES), largest.cast("int")).alias("leading_feature"),
     )
 
 
-def _tamed(name: str) -> Column:
-    value = F.col(name).cast("double")
-    return value if name in _PLAIN_FEATURES else F.signum(value) * F.log1p(F.abs(value))
-
+def _learn_normal_scores(examples: DataFrame) -> Column:
+    """A struct with each feature's normal score within its claim type; null if implausible."""
+    values = [F.expr(f"if({name} {_PLAUSIBLE[name]}, double({name}), NULL)") for name in FEATURES]
+    measured = examples.groupBy("claim_type").agg(
+        F.array(*[F.percentile_approx(value, _SHARES) for value in values])
+    )
+    curves = {
+        (claim_type, feature): _score_curve(quantiles)
+        for claim_type, per_feature in measured.collect()
+        for feature, quantiles in enumerate(per_feature)
+        if quantiles
+    }
 
-def _learn_scales(examples: DataFrame) -> dict[str, Column]:
-    """Each axis in deviations from its claim type's mean; 0 where it is unknown or constant."""
-    figures = [F.array(F.avg(axis), spread(axis)).alias(axis) for axis in _AXES]
-    scaled = {axis: {} for axis in _AXES}
-    for claim_type, *scales in examples.groupBy("claim_type").agg(*figures).collect():
-        for axis, (mean, deviation) in zip(_AXES, scales):
-            if deviation:
-                scaled[axis][claim_type] = (F.col(axis) - mean) * (1 / deviation)
-    return {axis: by_claim_type(choices, 0.0) for axis, choices in scaled.items()}
+    @F.arrow_udf(_PER_FEATURE)
+    def normal_scores(claim_types: pa.Array, *columns: pa.Array) -> pa.Array:
+        scores = np.full((len(columns), len(claim_types)), np.nan)
+        for (claim_type, feature), curve in curves.items():
+            column = np.asarray(columns[feature])
+            rows = np.asarray(pc.equal(claim_types, claim_type)) & ~np.isnan(column)
+            scores[feature, rows] = np.interp(column[rows], *curve)
+        return pa.StructArray.from_arrays([pa.array(s, from_pandas=True) for s in scores], FEATURES)
+
+    return normal_scores("claim_type", *values)
+
+
+def _learn_excesses(examples: DataFrame, normal_scores: Column) -> Column:
+    """A struct with how far each feature lies above what the other known ones suggest, or 0."""
+    products = [F.expr(f"coalesce(avg(z.{a} * z.{b}), 0)") for a, b in combinations(FEATURES, 2)]
+    measured = examples.withColumn("z", normal_scores).groupBy("claim_type").agg(F.array(*products))
+    subsets = range(2 ** len(FEATURES))
+    whitening = {
+        claim_type: np.array([_inverse_root(correlations, known) for known in subsets])
+        for claim_type, correlations in measured.collect()
+    }
 
+    @F.arrow_udf(_PER_FEATURE)
+    def excesses(claim_types: pa.Array, per_feature: pa.Array) -> pa.Array:
+        scores = np.column_stack(per_feature.flatten())
+        known = ~np.isnan(scores) @ 2 ** np.arange(len(FEATURES))
+        filled, whitened = np.nan_to_num(scores), np.zeros_like(scores)
+        for claim_type, matrices in whitening.items():
+            rows = np.asarray(pc.equal(claim_types, claim_type))
+            whitened[rows] = np.einsum("nij,nj->ni", matrices[known[rows]], filled[rows])
+        return pa.StructArray.from_arrays(list(whitened.T.clip(min=0)), FEATURES)
 
-def _learn_whitening(standardised: DataFrame) -> dict[str, Column]:
-    """Each axis after multiplying by the inverse square root of its claim type's correlations.
+    return excesses("claim_type", normal_scores)
 
-    Of all ways to decorrelate, this keeps each output closest to its own feature (Kessy, Lewin
-    and Strimmer, 2018), so the squared outputs can be read as the features' parts in the score.
-    """
-    products = [F.expr(f"avg({a} * {b})") for a, b in combinations_with_replacement(_AXES, 2)]
-    correlations = standardised.groupBy("claim_type").agg(F.array(*products)).collect()
-    matrices = {claim_type: _inverse_root(upper) for claim_type, upper in correlations}
-    return {axis: _weighted_sum(matrices, row) for row, axis in enumerate(_AXES)}
 
+def _score_curve(quantiles: Sequence[float]) -> tuple[list[float], list[float]]:
+    """The distinct values and their normal scores. Tied values take the middle of their ranks."""
+    lowest, highest = dict(zip(quantiles[::-1], _SHARES[::-1])), dict(zip(quantiles, _SHARES))
+    middles = [(lowest[value] + highest[value]) / 2 for value in highest]
+    return list(highest), [NormalDist().inv_cdf(share) for share in middles]
 
-def _inverse_root(upper_triangle: Sequence[float]) -> np.ndarray:
-    correlation = np.zeros((len(_AXES), len(_AXES)))
-    correlation[np.triu_indices_from(correlation)] = upper_triangle
-    variances, directions = np.linalg.eigh(correlation, UPLO="U")
-    return directions / np.sqrt(variances.clip(min=0) + _RIDGE) @ directions.T
 
+def _inverse_root(above_diagonal: Sequence[float], known: int) -> np.ndarray:
+    """The inverse square root of the correlations among the features whose bit is set in ``known``.
 
-def _weighted_sum(matrices: Mapping[str, np.ndarray], row: int) -> Column:
-    sums = {
-        claim_type: F.expr(" + ".join(f"{w}D * {axis}" for w, axis in zip(matrix[row], _AXES)))
-        for claim_type, matrix in matrices.items()
-    }
-    return by_claim_type(sums, 0.0)
+    Of all ways to decorrelate, this keeps each output closest to its own feature (Kessy, Lewin
+    and Strimmer, 2018), so the outputs can be read as the features' parts in the score.
+    """
+    correlations, weights = np.eye(len(FEATURES)), np.zeros((len(FEATURES), len(FEATURES)))
+    correlations[np.triu_indices_from(correlations, 1)] = above_diagonal
+    features = [number for number in range(len(FEATURES)) if known >> number & 1]
+    block = np.ix_(features, features)
+    variances, directions = np.linalg.eigh(correlations[block], UPLO="U")
+    weights[block] = directions / np.sqrt(variances.clip(min=0) + _RIDGE) @ directions.T
+    return weights

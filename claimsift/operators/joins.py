@@ -82,9 +82,9 @@ def lookup_join(
     of ``rows`` salted. ``skewed_like`` is a table with the same keys that is cheaper to sample.
     """
     keys = list(keys)
-    if is_small(rows):
-        return rows.join(lookup, keys, how)
     if not is_small(lookup):
+        if is_small(rows):
+            return rows.join(lookup, keys, how)
         lookup = materialize(lookup.dropna(subset=keys))
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)

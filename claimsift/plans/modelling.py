@@ -172,9 +172,9 @@ def score_claim_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     High scores with ``rule_flagged`` false are the claims that the three rules miss.
     """
     curated = Inputs(spark, data_dir).stored_curated([*_CLAIM, "beneid", "claimstartdt", *FEATURES])
-    return with_anomaly_score(with_rule_evidence(curated), learn_from=curated).select(
-        *_CLAIM, "anomaly_score", "leading_feature", breaks_any_rule().alias("rule_flagged")
-    )
+    scored = with_anomaly_score(with_rule_evidence(curated), learn_from=curated)
+    caught = breaks_any_rule().alias("rule_flagged")
+    return scored.select(*_CLAIM, *FEATURES, "anomaly_score", "leading_feature", caught)
 
 
 def _split_claims(spark: SparkSession, data_dir: str) -> DataFrame:

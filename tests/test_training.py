@@ -156,11 +156,22 @@ def test_ordinary_values_that_do_not_go_together_are_the_most_anomalous(tables):
 
     rng = random.Random(0)
     usual = [billed_stay(n, 1000.0 * n * rng.uniform(0.9, 1.1)) for n in list(range(1, 31)) * 10]
-    odd = [billed_stay(1, 25_000.0, claimid="mismatch"), stay(0, 10, amount=1e4, claimenddt="NA")]
+    flawed = [stay(0, 10, amount=1e4, claimenddt=end) for end in ("NA", "1969-12-31")]
+    odd = [billed_stay(1, 25_000.0, claimid="mismatch"), billed_stay(12, -12_000.0), *flawed]
     tables.add(raw_inpatient=usual + odd, raw_outpatient=[claim()], raw_beneficiary=[patient("B")])
     curated = tables.inputs.stored_curated()
     scored = with_anomaly_score(curated, learn_from=curated).toPandas()
     first, second = scored.nlargest(2, "anomaly_score").itertuples()
-    assert len(scored) == 303 and scored.anomaly_score.ge(0).all()
+    assert len(scored) == 305 and scored.anomaly_score.ge(0).all()
     assert (first.claimid, first.leading_feature) == ("mismatch", AMOUNT)
     assert first.anomaly_score > 2 * second.anomaly_score
+
+
+def test_anomalies_that_no_rule_flags_are_more_often_fraud_than_other_claims(spark, sample_dir):
+    scored = modelling.score_claim_anomalies(spark, sample_dir).toPandas()
+    inputs = Inputs(spark, sample_dir)
+    assert len(scored) == inputs.curated.count()
+    assert set(scored.claimid[scored.rule_flagged]) == set(inputs.flagged.toPandas().claimid)
+    missed = scored[~scored.rule_flagged].merge(inputs.verdicts.toPandas(), on="provider")
+    most_unusual = missed.nlargest(len(missed) // 100, "anomaly_score")
+    assert most_unusual.is_fraud.mean() > missed.is_fraud.mean()
