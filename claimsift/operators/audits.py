@@ -13,6 +13,7 @@ from claimsift.functions.numbers import or_zero, total
 from claimsift.operators.alerts import is_loadable
 from claimsift.operators.curation import CLAIM_DATES
 from claimsift.operators.flagging import FLAG_KEY
+from claimsift.operators.joins import lookup_join
 from claimsift.schemas import AMOUNT
 
 _DATE_COLUMNS = (*CLAIM_DATES, "dob", "dod")
@@ -67,6 +68,25 @@ def join_key_problems(claims: DataFrame, lookup: DataFrame, key: str, name: str)
     )
 
 
+def repairable_keys(claims: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Values of ``key`` in claims that the table ``name`` lacks but has in one other spelling.
+
+    Spellings differ in case and outer white space. Where several would fit, none is suggested.
+    """
+    tidied = F.upper(F.regexp_replace(key, r"^\s+|\s+\z", "")).alias("tidied")
+    known = lookup.where(F.col(key).isNotNull()).groupBy(tidied).agg(
+        F.min(key).alias("suggested_value"), (F.min(key) == F.max(key)).alias("is_sole")
+    )
+    used = claims.groupBy(key).agg(F.count("*").alias("claim_rows"), tidied)
+    matched = lookup_join(used, known.where("is_sole"), ["tidied"])
+    return matched.where(F.col(key) != F.col("suggested_value")).select(
+        F.lit(name).alias("lookup_table"),
+        F.col(key).alias("key_value"),
+        "suggested_value",
+        "claim_rows",
+    )
+
+
 def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct claims and money in each of ``layers``; an empty layer gives zeros."""
     totals = [

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.models.scoring import score
 from claimsift.operators import audits, quality
-from claimsift.operators.alerts import production_alerts, stage_rows
+from claimsift.operators.alerts import is_alert, is_loadable
 from claimsift.operators.flagging import flag
 from claimsift.plans.inputs import Inputs
+from claimsift.schemas import AMOUNT
 from claimsift.sources.tables import RAW_TABLES
 from claimsift.workspace import materialize, new_folder
 
+_LOOKUP_KEYS = {"raw_beneficiary": "beneid", "raw_labels": "provider"}
+
 
 def claim_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the three shares that decide whether curation may publish; never raises."""
@@ -44,7 +47,17 @@ def audit_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     patients, providers = (
         audits.join_key_problems(inputs.claims, inputs.table(name), key, name)
-        for name, key in (("raw_beneficiary", "beneid"), ("raw_labels", "provider"))
+        for name, key in _LOOKUP_KEYS.items()
+    )
+    return patients.unionByName(providers)
+
+
+def suggest_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unmatched patient and provider ids that differ from a known one in case or padding."""
+    inputs = Inputs(spark, data_dir)
+    patients, providers = (
+        audits.repairable_keys(inputs.claims, inputs.table(name), key, name)
+        for name, key in _LOOKUP_KEYS.items()
     )
     return patients.unionByName(providers)
 
@@ -54,8 +67,9 @@ def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     curated = inputs.stored_curated()
     flagged = materialize(flag(curated))
-    scored = materialize(score(flagged, inputs.model))
-    stage = stage_rows(scored)
+    traced = ["claimid", "provider", AMOUNT, "risk_score", "fraud_score"]
+    scored = materialize(score(flagged, inputs.model).select(*traced))
+    stage = scored.where(is_loadable())
     return audits.layer_totals(
         {
             "raw": inputs.claims,
@@ -63,7 +77,7 @@ def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "flagged": flagged,
             "scored": scored,
             "stage": stage,
-            "alerts": production_alerts(stage),
+            "alerts": stage.where(is_alert()),
         }
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.operators.curation import unify_claims
+from claimsift.reporting import Figures, report
 from claimsift.session import default_settings
 from claimsift.sources import files
 from claimsift.sources.deliveries import BACKFILL_STEPS, delivery_spans
@@ -73,11 +74,23 @@ class StreamJob(ABC):
         """Keep running in the background; an interval without new files writes nothing."""
         return self._start(processingTime=every)
 
-    def run_once(self) -> StreamingQuery:
-        """Work off the files that no committed run has seen, then stop."""
+    def run_once(self) -> Figures:
+        """Work off the files that no committed run has seen, stop, and report on each batch.
+
+        ``dropped_rows`` came too far out of order for a watermark, and should be 0.
+        """
         query = self._start(availableNow=True)
         query.awaitTermination()
-        return query
+        batches = [
+            {
+                "batch": batch.batchId,
+                "seconds": batch.batchDuration / 1000,
+                "dropped_rows": sum(op.numRowsDroppedByWatermark for op in batch.stateOperators),
+            }
+            for batch in query.recentProgress
+            if "addBatch" in batch.durationMs
+        ]
+        return report(self.name, batches)
 
     @classmethod
     def backfill(

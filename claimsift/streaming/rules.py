@@ -181,7 +181,8 @@ class VisitsDuringStays(ClaimStreamJob):
     """Joins the two feeds as they arrive, whichever brings its side of a match first.
 
     Watermarks drop a row from the state once its partners can no longer come. A patient's rows are
-    spread by calendar slot, and the visits of one slot over ``pieces`` more keys.
+    spread by calendar slot, and the visits of one slot over ``pieces`` more keys. That number is
+    part of the stored state, so changing it takes a new checkpoint.
     """
 
     name = "visits_during_stays"

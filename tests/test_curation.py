@@ -112,6 +112,15 @@ def test_repeated_lookup_keys_multiply_claims_and_the_audits_say_so(spark, table
     )
 
 
+def test_a_repair_is_suggested_only_where_one_known_id_fits(spark, tables):
+    tables.add(
+        raw_beneficiary=map(patient, ["B1", "B1", "B2", "b2", None]),
+        raw_outpatient=[claim(beneid=who) for who in ("B1", "\tb1 ", "\tb1 ", " B2", "B3", None)],
+    )
+    repairs = data_quality.suggest_id_repairs(spark, tables.dir)
+    assert rows_of(repairs) == [("raw_beneficiary", "\tb1 ", "B1", 2)]
+
+
 def test_a_small_batch_picks_its_patients_out_of_a_large_table(spark, tables):
     inputs = tables.add(raw_outpatient=[claim(beneid="7"), claim(beneid="7"), claim()]).inputs
     everyone = spark.range(1_000_000).selectExpr(

@@ -59,7 +59,7 @@ def check_restarts(history, folder, name):
     deliver(~early)
 
     stored = files_in(output_dir)
-    restarted().run_once()
+    assert restarted().run_once() == []
     assert files_in(output_dir) == stored
     assert_matches_sql(restarted().result(), history.dir, STATEMENTS.get(name, f"stream_{name}"))
 
@@ -170,6 +170,16 @@ def test_visits_and_stays_meet_in_either_order_within_90_days(spark, tables, out
     )
 
 
+def test_rows_too_far_out_of_order_for_the_join_are_counted(spark, tables, output_dir):
+    def dropped_of_delivery(days):
+        arrival = {"received_at": moment(days)}
+        tables.add(raw_outpatient=[claim(**arrival)], raw_inpatient=[stay(0, 5, **arrival)])
+        [batch] = rules.VisitsDuringStays(spark, tables.dir, output_dir).run_once()
+        return batch["dropped_rows"]
+
+    assert [dropped_of_delivery(days) > 0 for days in (500, 501, 10)] == [False, False, True]
+
+
 def test_a_case_stays_open_across_runs_until_a_full_quiet_week(spark, tables, output_dir):
     job = alerts.ProviderCases(spark, tables.dir, output_dir)
     times = [moment(0), moment(7, microseconds=-1), moment(14, microseconds=-1)]
