@@ -32,7 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("claimsift-tests", "local[8]", settings | _QUICK_START)
+    # Eight cores, and a second attempt for a failed task, as on a cluster.
+    session = build_session("claimsift-tests", "local[8,2]", settings | _QUICK_START)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from claimsift.functions.literals import literal_table
@@ -45,6 +46,17 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def failing_once(rows):
+    """The same rows, from tasks that are lost at the end of their first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def assert_same_join(actual, expected):
     assert sorted(actual.columns) == sorted(expected.columns)
     assert Counter(rows_of(actual, *expected.columns)) == Counter(rows_of(expected))
@@ -62,6 +74,12 @@ def test_a_salted_join_spreads_identical_rows(skewed, lookup):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_repeated_tasks_neither_lose_nor_double_salted_rows(skewed, lookup):
+    joined = lookup_join(failing_once(skewed), failing_once(lookup), ["key"], "left", skewed)
+    assert_same_join(materialize(failing_once(joined)), skewed.join(lookup, "key", "left"))
+
+
 def test_even_keys_are_not_salted(spark):
     assert HotKeys(spark.range(100_000), ["id"]).salts == []
 
