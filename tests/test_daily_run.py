@@ -89,7 +89,9 @@ def test_scoring_needs_a_model(spark, tables, output_dir):
         stages.score_stage(spark, tables.dir, output_dir)
 
 
-def test_the_command_line_runs_each_stage_alone(spark, data_dir, output_dir, tmp_path, capsys):
+def test_the_command_line_runs_each_stage_alone(
+    spark, tables, data_dir, output_dir, tmp_path, capsys
+):
     def run(*arguments):
         assert main([*arguments, "--lake-dir", output_dir]) == 0
         return capsys.readouterr().out
@@ -97,7 +99,10 @@ def test_the_command_line_runs_each_stage_alone(spark, data_dir, output_dir, tmp
     run("curate", "--data-dir", data_dir)
     assert main(["flag", "--lake-dir", output_dir, "--occurrence-count", "2"]) == 1
     assert json.loads(run("flag"))[0]["flagged_rows"] == 4
-    run("score", "--model-dir", data_dir)
+    tables.add(model_trees=[stump(0, 100, 5, 5, model_name="wary")])
+    wary = run("score", "--model-dir", data_dir, "--model-name", "wary")
+    in_use = run("score", "--model-dir", data_dir)
+    assert [json.loads(figures)[0]["high_risk_rows"] for figures in (wary, in_use)] == [4, 2]
     summary = run("load")
     assert json.loads(run("alert")) == [{"alert_rows": 2}]
     assert "DUPLICATE_CLAIM" in run("report")
