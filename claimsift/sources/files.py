@@ -1,5 +1,7 @@
 """Small file operations on any storage that Spark's Hadoop client can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,12 +24,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all; fails if it is there already."""
+    file_system, location = resolve(spark, path)
+    folder, _, name = path.rpartition("/")
+    _, draft = resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if it is there already."""
+    """Create a small text file, as ``write_bytes`` does."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.open(location)
     try:
-        stream.write(text.encode("utf-8"))
+        return stream.readAllBytes().decode("utf-8")
     finally:
         stream.close()
 
