@@ -73,7 +73,10 @@ def split_words(
     """The runs of bytes that ``in_word`` accepts. ``fold_case`` lowers A-Z; null has no words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     nothing, gap = pa.scalar("", texts.type), pa.scalar(_GAP, texts.type)
-    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts) if fold_case else texts, nothing, gap)
+    spaced = pc.binary_join_element_wise(texts, nothing, gap)
+    if fold_case:
+        # Only after the copy above: on a slice that was cast, ``ascii_lower`` garbles the texts.
+        spaced = pc.ascii_lower(spaced)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64, len(texts) + 1)
     data = np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1])
     edges = np.flatnonzero(np.diff(in_word(data), prepend=False))
