@@ -1,11 +1,18 @@
 """Each operator applied to a whole table of a data folder, with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import web_archives
+from claimsift.llm.decontamination import find_contamination
+from claimsift.llm.jaccard import JaccardJoin
+from claimsift.llm.language_model import KneserNey
+from claimsift.llm.licenses import scan_licenses, train_scanner
 from claimsift.llm.line_dedup import drop_common_lines
 from claimsift.llm.packing import pack_documents
+from claimsift.llm.pii import bootstrap_tagger, find_personal_data
+from claimsift.llm.pii_patterns import PATTERNS
+from claimsift.llm.quality import judge_quality
 from claimsift.llm.storage import scratch_folder
 from claimsift.llm.token_store import read_token_store, write_token_store
 from claimsift.llm.tokens import tokenizer_file
@@ -17,6 +24,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its distance from the norm of its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(read_corpus_table(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages into ZIP-packaged web archives, and describe each as it is read back."""
     folder = output_dir or scratch_folder(spark, "archives")
@@ -39,6 +53,47 @@ def pack_sequences(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, with counts and a digest of what patterns find."""
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    docs = read_corpus_table(spark, data_dir)
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    counts = (F.size(matched) - F.size(F.array_remove(matched["kind"], kind)) for kind in PATTERNS)
+    return find_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in zip(PATTERNS, counts)),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that links of at least 75% shared five-word shingles connect."""
+    groups = JaccardJoin(read_corpus_table(spark, data_dir)).groups()
+    return groups.select("doc_id", F.col("n_shingles").cast("long"), "component_id", "component_size")
+
+
+def kneser_ney_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every document by a trigram model of the six in seven that are not held out."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = KneserNey.train(docs.where(~held_out), output_dir or scratch_folder(spark, "model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the long lines that five or more documents share, and digest what each one keeps."""
     return drop_common_lines(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
@@ -49,6 +104,18 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document and benchmark item of which it holds at least 75% of the shingles."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).drop("row")
+
+
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence of each document, with the paragraphs that state one."""
+    docs = read_corpus_table(spark, data_dir)
+    return scan_licenses(docs, train_scanner(docs))
+
+
 def store_token_ids(
     spark: SparkSession,
     data_dir: str,
