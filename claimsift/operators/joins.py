@@ -5,6 +5,7 @@ nothing downstream relies on their partitioning. Joining rows back to their own
 the rules do, meets neither condition, so hot keys are salted here.
 """
 
+import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
@@ -19,6 +20,23 @@ from claimsift.workspace import is_small, materialize
 _SAMPLE_SHARE = 0.01
 _PIECES_PER_PARTITION = 4
 
+# A key filter has at most this many rows of 64 bits, however many keys it stands for.
+_FILTER_WORDS = 1 << 19
+
+# Plans of just these steps give a partition's rows in the same order on every attempt.
+_ORDER_KEEPING = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+
+
+class KeySample:
+    """A sample of some columns, drawn in one pass when first needed, for several joins to share."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._drawn = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return materialize(self._drawn)
+
 
 class HotKeys:
     """The keys that would overload a shuffle partition, measured when first needed.
@@ -27,7 +45,7 @@ class HotKeys:
     hot keys is thus bounded by the number of partitions, whatever the size of the data.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], salt: str = "_salt"):
+    def __init__(self, rows: DataFrame | KeySample, keys: Sequence[str], salt: str = "_salt"):
         self._rows = rows
         self._keys = list(keys)
         self._salt = salt
@@ -41,9 +59,12 @@ class HotKeys:
         return [self._salt] if self._pieces else []
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Send each row of a hot key to one of its pieces."""
-        # The partition number parts even identical rows, and a retried task gets the same one.
-        return self._salted(rows, "coalesce(1 + spark_partition_id() % _pieces, 0)")
+        """Send each row of a hot key to one of its pieces, and to the same one after a lost task.
+
+        The piece follows from the row's position, which parts even identical rows in one file.
+        """
+        piece = "1 + pmod(hash(monotonically_increasing_id()), _pieces)"
+        return self._salted(rows, f"coalesce({piece}, 0)", in_fixed_order=True)
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Send each row of a hot key to all of its pieces."""
@@ -52,19 +73,24 @@ class HotKeys:
     @cached_property
     def _pieces(self) -> dict[int, int]:
         """Into how many pieces to cut each hot key, by the key's hash."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = self._rows.select(*self._keys).sample(_SAMPLE_SHARE, seed=0)
+        if isinstance(self._rows, KeySample):
+            sample = self._rows.rows
+        else:
+            sample = self._rows.select(*self._keys).sample(_SAMPLE_SHARE, seed=0)
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = sample.groupBy(F.xxhash64(*self._keys).alias("key")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces")
         return dict(counts.select("key", pieces).where("pieces > 1").collect())
 
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: str, in_fixed_order: bool = False) -> DataFrame:
         if not self._pieces:
             return rows
         pieces = literal_table(rows.sparkSession, self._pieces.items(), "_key long, _pieces int")
         hashed = rows.withColumn("_key", F.xxhash64(*self._keys))
         counted = hashed.join(F.broadcast(pieces), "_key", "left")
+        if in_fixed_order and not _keeps_order(rows):
+            counted = counted.sortWithinPartitions(F.xxhash64(*rows.columns))
         return counted.withColumn(self._salt, F.expr(salt)).drop("_key", "_pieces")
 
 
@@ -73,7 +99,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a table with few rows per key.
 
@@ -97,7 +123,7 @@ def pair_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Inner or left join in which a key may be hot on either side, or on both.
 
@@ -118,6 +144,26 @@ def pair_join(
     return pairs.drop(*salts, "_matched")
 
 
+def with_possible_match(rows: DataFrame, few: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: false only for rows that match no row of ``few`` in its columns.
+
+    No row is shuffled for this. A bitmap of bounded size is broadcast; the more keys it stands
+    for, the more rows it lets pass that have no match.
+    """
+    hashed = F.xxhash64(*few.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    possible = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    return probed.withColumn(name, possible).drop("_word", "_bits")
+
+
+def possible_matches(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """The rows that ``with_possible_match`` lets pass, so that a later join shuffles only those."""
+    return with_possible_match(rows, few, "_possible").where("_possible").drop("_possible")
+
+
 class RepeatedJoin(AbstractContextManager):
     """Inner-joins stored ``rows`` to one lookup after another, shuffling them once per key at most.
 
@@ -134,6 +180,10 @@ class RepeatedJoin(AbstractContextManager):
             # On a copy that is placed by another key, grouping by that key needs no shuffle.
             copies = (rows.drop(*hot.salts) for rows, hot in self._placed.values())
             return next(copies, self._rows).join(F.broadcast(lookup), key)
+        return self.in_place(lookup, key)
+
+    def in_place(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Join where the rows lie. A lookup that was just grouped by ``key`` lies there already."""
         if key not in self._placed:
             self._place(key)
         rows, hot = self._placed[key]
@@ -152,3 +202,8 @@ class RepeatedJoin(AbstractContextManager):
         self._placed[key] = rows, hot
         # The planner knows a cache's partitioning only once it is filled.
         rows.count()
+
+
+def _keeps_order(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -15,14 +15,19 @@ _open_scope: ContextVar[ExitStack | None] = ContextVar("intermediates", default=
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary one that ends with it.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsift-"))
+    file_system, made_here = files.resolve(spark, f"file:{tempfile.mkdtemp(prefix='claimsift-')}")
+    file_system.deleteOnExit(made_here)
+    context.setCheckpointDir(made_here.toString())
     return context.getCheckpointDir()
 
 
@@ -36,21 +41,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/claimsift/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into Parquet on shared storage, and return a scan of that copy.
 
-    The copy outlives any executor, ends the lineage and tells the planner its true size. Its
-    folder is made here and goes away with the application, or with an ``intermediates`` block.
+    The copy outlives any executor, ends the lineage and tells the planner its true size. With
+    ``folders``, a filter on those columns reads only its own part.
     """
     spark = rows.sparkSession
+    folder = passing_folder(spark)
+    rows.write.mode("append").partitionBy(*folders).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def passing_folder(spark: SparkSession) -> str:
+    """Make a new shared folder that goes with the application, or an ``intermediates`` block."""
     folder = new_folder(spark, "intermediate")
-    rows.write.mode("errorifexists").parquet(folder)
     file_system, made_here = files.resolve(spark, folder)
+    file_system.mkdirs(made_here)
     if scope := _open_scope.get():
         scope.callback(file_system.delete, made_here, True)
     else:
         file_system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager

@@ -74,6 +74,26 @@ def test_a_salted_join_spreads_identical_rows(skewed, lookup):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
+@pytest.mark.usefixtures("sixteen_fixed_tasks")
+@pytest.mark.parametrize("join", [lookup_join, pair_join])
+def test_a_hot_key_in_a_single_file_is_spread_too(skewed, lookup, join):
+    in_one_file = materialize(skewed.coalesce(1))
+    assert largest_task_share(
+        join(in_one_file, lookup.where("found < 1000"), ["key"], "left")
+    ) < 0.2
+
+
+def test_a_shuffled_row_gets_the_same_piece_in_whatever_order_it_comes(skewed):
+    hot, one_task = HotKeys(skewed, ["key"]), skewed.withColumn(
+        "n", F.monotonically_increasing_id()
+    )
+    rising, falling = (
+        rows_of(hot.scatter(one_task.repartition(1).sortWithinPartitions(order).limit(ROWS)))
+        for order in (F.asc("n"), F.desc("n"))
+    )
+    assert set(rising) == set(falling) and len({row[-1] for row in rising}) > 3
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_repeated_tasks_neither_lose_nor_double_salted_rows(skewed, lookup):
     joined = lookup_join(failing_once(skewed), failing_once(lookup), ["key"], "left", skewed)
