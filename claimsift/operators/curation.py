@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsift.functions import features
 from claimsift.functions.dates import strict_date
 from claimsift.functions.numbers import or_zero
-from claimsift.operators.joins import pair_join
+from claimsift.operators.joins import KeySample, pair_join
 from claimsift.schemas import AMOUNT, CURATED, INPATIENT, OUTPATIENT
 from claimsift.workspace import is_small
 
@@ -73,9 +73,9 @@ def curate(claims: DataFrame, beneficiaries: DataFrame, labels: DataFrame) -> Da
     if not is_small(patients) and is_small(claims):
         # A small batch picks out its patients, instead of having all of them shuffled.
         patients = patients.join(F.broadcast(claims.select("beneid")), "beneid", "semi")
-    enriched = pair_join(claims, patients, ["beneid"], "left")
-    verdicts = provider_labels(labels)
-    enriched = pair_join(enriched, verdicts, ["provider"], "left", skewed_like=claims)
+    keys = KeySample(claims, ["beneid", "provider"])
+    enriched = pair_join(claims, patients, ["beneid"], "left", skewed_like=keys)
+    enriched = pair_join(enriched, provider_labels(labels), ["provider"], "left", skewed_like=keys)
     derived = {
         "claim_duration_days": F.datediff("claimenddt", "claimstartdt"),
         "los_days": features.length_of_stay(),

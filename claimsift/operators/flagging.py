@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.keys import hash_first
-from claimsift.operators.rules import DEFAULT_LIMITS, RULES, Limits, with_rule_evidence
+from claimsift.operators.rules import DEFAULT_LIMITS, RULES, Limits, breaches
 from claimsift.schemas import AMOUNT, CURATED, FLAGGED
 
 FLAG_KEY = ["claimid", "flag_type"]
@@ -28,16 +28,7 @@ def flag(
     stored table. Where several rows with one claim id break the same rule, the least of them in
     column order is kept, so that a rerun gives the same flags.
     """
-    verdicts = [
-        F.struct(
-            limits.exceeded(rule).alias("broken"),
-            F.lit(rule.flag_type).alias("flag_type"),
-            rule.risk_score(),
-        )
-        for rule in RULES
-    ]
-    suspects = with_rule_evidence(curated, limits).where(breaks_any_rule(limits))
-    candidates = suspects.select("*", F.inline(F.array(*verdicts))).where("broken")
+    candidates = breaches(curated.select(*_flag_columns(curated)), limits)
     compared = F.struct(*[name for name in _flag_columns(candidates) if name not in FLAG_KEY])
     least = candidates.groupBy(hash_first(*FLAG_KEY)).agg(F.min(compared).alias("kept"))
     description = F.coalesce(

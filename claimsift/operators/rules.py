@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import window_start
 from claimsift.functions.numbers import spread, z_score
-from claimsift.operators.joins import lookup_join
+from claimsift.operators.joins import lookup_join, with_possible_match
 from claimsift.schemas import AMOUNT, SERVICE
+from claimsift.workspace import is_small, materialize
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,37 @@ DEFAULT_LIMITS = Limits()
 
 def with_rule_evidence(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add each rule's evidence to every claim. Counts that are within ``limits`` are left null."""
-    if limits.any_window:
-        busy = _busy_spans(_daily_claims(claims), limits)
-    else:
-        busy = _busy_windows(claims, limits)
-    peaks = busy.groupBy("provider").agg(F.max("claims_in_window").alias("peak_claims"))
     rows = lookup_join(claims, _repeated_services(claims, limits), SERVICE, "left")
-    rows = lookup_join(rows, peaks, ["provider"], "left", skewed_like=claims)
+    rows = lookup_join(rows, _peaks(claims, limits), ["provider"], "left", skewed_like=claims)
     return _with_z_score(rows, amount_baselines(claims))
 
 
+def breaches(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each claim once for every rule that it breaks, with ``flag_type`` and ``risk_score``.
+
+    Beyond the broadcast limit, only hashes of all claims are shuffled. Bitmaps of the repeated
+    hashes and the busy providers pick the suspects out in one scan, and each rule joins its own.
+    """
+    if is_small(claims):
+        judged = with_rule_evidence(claims, limits)
+        return _once_per_rule(judged, claims.columns, [limits.exceeded(rule) for rule in RULES])
+
+    hashed = claims.withColumn("service", F.xxhash64(*SERVICE))
+    uses = hashed.groupBy("service").agg(F.count("claimid").alias(DUPLICATE.evidence))
+    repeated = uses.where(limits.exceeded(DUPLICATE)).select("service")
+    busy = materialize(_peaks(claims, limits).select("provider"))
+    marked = with_possible_match(with_possible_match(hashed, repeated, "repeated"), busy, "busy")
+    suspected = [F.col("repeated"), limits.exceeded(ABNORMAL), F.col("busy")]
+    judged = _with_z_score(marked, amount_baselines(claims))
+    suspects = materialize(_once_per_rule(judged, claims.columns, suspected), ["flag_type"])
+    rivals, abnormal, of_busy = (
+        suspects.where(F.col("flag_type") == rule.flag_type) for rule in RULES
+    )
+    duplicates = lookup_join(rivals, _repeated_services(rivals, limits), SERVICE, "semi")
+    frequent = lookup_join(of_busy, busy, ["provider"], "semi")
+    return abnormal.unionByName(duplicates).unionByName(frequent)
+
+
 def duplicate_claims(claims: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every claim line that bills a service more often than allowed."""
     return lookup_join(claims, _repeated_services(claims, limits), SERVICE).select(
@@ -210,6 +232,27 @@ def straddling_provider_claims(claims: DataFrame, limits: Limits = DEFAULT_LIMIT
     )
 
 
+def _once_per_rule(judged: DataFrame, columns: list[str], verdicts: list[Column]) -> DataFrame:
+    """``columns`` of each claim, once for each of the ``RULES`` whose verdict on it is true."""
+    flags = [
+        F.struct(
+            verdict.alias("broken"), F.lit(rule.flag_type).alias("flag_type"), rule.risk_score()
+        )
+        for rule, verdict in zip(RULES, verdicts)
+    ]
+    suspects = judged.where(F.greatest(*verdicts))
+    return suspects.select(*columns, F.inline(F.array(*flags))).where("broken").drop("broken")
+
+
+def _peaks(claims: DataFrame, limits: Limits) -> DataFrame:
+    """The providers that are too busy, with the most claims that they have in a window."""
+    if limits.any_window:
+        busy = _busy_spans(_daily_claims(claims), limits)
+    else:
+        busy = _busy_windows(claims, limits)
+    return busy.groupBy("provider").agg(F.max("claims_in_window").alias("peak_claims"))
+
+
 def _repeated_services(claims: DataFrame, limits: Limits) -> DataFrame:
     counts = claims.groupBy(*SERVICE).agg(F.count("claimid").alias("occurrence_count"))
     return counts.where(limits.exceeded(DUPLICATE))
