@@ -2,9 +2,10 @@
 
 Each claim type gets a Gaussian copula, learned from all its claims in two aggregations: a feature's
 rank becomes a normal score, and the scores' correlations say what usually goes together. A claim's
-score is its Mahalanobis distance, counting only the features that are higher than the others
-suggest, since billing too little is no scheme. That is large for a claim that is high in many
-features, and also for ordinary values that do not fit, such as a month's bill for a single night.
+score is its Mahalanobis distance, in which a feature that is lower than the others suggest weighs
+less than one that is higher, since few schemes bill too little. That is large for a claim that is
+extreme in any feature, and also for ordinary values that do not fit, such as a month's bill for a
+single night. Ranks bound what one value can add, so no value has to be left out.
 """
 
 from collections.abc import Sequence
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from claimsift.schemas import AMOUNT, FEATURES
 
-# The values that a real service can have. Mistyped dates, refunds and missing amounts lie outside,
-# and would otherwise fill the top of the ranking.
-_PLAUSIBLE = {
+# The values that a real service can have. Others hint at a mistyped date, a refund or a missing
+# amount. They are scored like any value, and only named in ``suspected_flaws``.
+USUAL_VALUES = {
     AMOUNT: "> 0",
     "deductibleamtpaid": ">= 0",
     "claim_duration_days": "BETWEEN 0 AND 3650",
@@ -30,6 +31,8 @@ _PLAUSIBLE = {
     "chronic_condition_count": ">= 0",
 }
 
+SHORTFALL_WEIGHT = 0.5
+
 # The quantiles that describe a feature: even steps of the normal score, and so dense in the tails.
 _SHARES = [NormalDist().cdf(step / 20) for step in range(-74, 75)]
 
@@ -39,26 +42,31 @@ _RIDGE = 0.01
 _PER_FEATURE = ", ".join(f"{name} double" for name in FEATURES)
 
 
-def with_anomaly_score(claims: DataFrame, learn_from: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, and the ``leading_feature`` in it if any, to curated ``claims``.
+def with_anomaly_score(
+    claims: DataFrame, learn_from: DataFrame, shortfall_weight: float = SHORTFALL_WEIGHT
+) -> DataFrame:
+    """Add ``anomaly_score``, its ``leading_feature`` and ``suspected_flaws`` to curated ``claims``.
 
-    What is usual is learned from the curated claims ``learn_from``. A claim is judged on its
-    plausible values alone, since a flaw in the data is no sign of fraud.
+    What is usual is learned from the curated claims ``learn_from``. Every known value counts; one
+    below what the others suggest is multiplied by ``shortfall_weight``.
     """
     normal_scores = _learn_normal_scores(learn_from)
-    judged = claims.withColumn("_excess", _learn_excesses(learn_from, normal_scores))
-    excesses = [F.col("_excess")[name] for name in FEATURES]
-    largest = F.array_position(F.array(*excesses), F.nullifzero(F.greatest(*excesses)))
+    judged = claims.withColumn("_deviation", _learn_deviations(learn_from, normal_scores))
+    deviations = (F.col("_deviation")[name] for name in FEATURES)
+    parts = [F.greatest(deviation, -shortfall_weight * deviation) for deviation in deviations]
+    largest = F.array_position(F.array(*parts), F.nullifzero(F.greatest(*parts)))
+    flaws = [F.when(F.expr(f"NOT {name} {usual}"), name) for name, usual in USUAL_VALUES.items()]
     return judged.select(
         *claims.columns,
-        F.sqrt(sum(excess * excess for excess in excesses)).alias("anomaly_score"),
+        F.sqrt(sum(part * part for part in parts)).alias("anomaly_score"),
         F.element_at(F.lit(FEATURES), largest.cast("int")).alias("leading_feature"),
+        F.array_compact(F.array(*flaws)).alias("suspected_flaws"),
     )
 
 
 def _learn_normal_scores(examples: DataFrame) -> Column:
-    """A struct with each feature's normal score within its claim type; null if implausible."""
-    values = [F.expr(f"if({name} {_PLAUSIBLE[name]}, double({name}), NULL)") for name in FEATURES]
+    """A struct with each feature's normal score within its claim type; null if unknown."""
+    values = [F.col(name).cast("double") for name in FEATURES]
     measured = examples.groupBy("claim_type").agg(
         F.array(*[F.percentile_approx(value, _SHARES) for value in values])
     )
@@ -81,8 +89,8 @@ def _learn_normal_scores(examples: DataFrame) -> Column:
     return normal_scores("claim_type", *values)
 
 
-def _learn_excesses(examples: DataFrame, normal_scores: Column) -> Column:
-    """A struct with how far each feature lies above what the other known ones suggest, or 0."""
+def _learn_deviations(examples: DataFrame, normal_scores: Column) -> Column:
+    """A struct with how far each feature lies above what the other known ones suggest."""
     products = [F.expr(f"coalesce(avg(z.{a} * z.{b}), 0)") for a, b in combinations(FEATURES, 2)]
     measured = examples.withColumn("z", normal_scores).groupBy("claim_type").agg(F.array(*products))
     subsets = range(2 ** len(FEATURES))
@@ -92,16 +100,16 @@ def _learn_excesses(examples: DataFrame, normal_scores: Column) -> Column:
     }
 
     @F.arrow_udf(_PER_FEATURE)
-    def excesses(claim_types: pa.Array, per_feature: pa.Array) -> pa.Array:
+    def deviations(claim_types: pa.Array, per_feature: pa.Array) -> pa.Array:
         scores = np.column_stack(per_feature.flatten())
         known = ~np.isnan(scores) @ 2 ** np.arange(len(FEATURES))
         filled, whitened = np.nan_to_num(scores), np.zeros_like(scores)
         for claim_type, matrices in whitening.items():
             rows = np.asarray(pc.equal(claim_types, claim_type))
             whitened[rows] = np.einsum("nij,nj->ni", matrices[known[rows]], filled[rows])
-        return pa.StructArray.from_arrays(list(whitened.T.clip(min=0)), FEATURES)
+        return pa.StructArray.from_arrays(list(whitened.T), FEATURES)
 
-    return excesses("claim_type", normal_scores)
+    return deviations("claim_type", normal_scores)
 
 
 def _score_curve(quantiles: Sequence[float]) -> tuple[list[float], list[float]]:

@@ -13,9 +13,8 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ _BINS = 32
 _QUANTILE_ERROR = 0.001
 _MIN_LEAF_SHARE = 0.005
 _FITS_AT_ONCE = 6
+_MARGIN_STEPS = 20_000
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,10 @@ class Boosting:
 
 @dataclass(frozen=True)
 class TrainingCells:
-    """Labelled claims counted by fold, label and feature bins; ``cuts`` are the bins' edges."""
+    """Labelled claims counted by fold, label and feature bins; ``cuts`` are the bins' edges.
+
+    A cell also has a value from each of its bins, so that a stored model can score it.
+    """
 
     cells: DataFrame
     cuts: Sequence[Sequence[float]]
@@ -61,8 +65,12 @@ def training_cells(labelled: DataFrame, folds: int = 1) -> Iterator[TrainingCell
     binned = Bucketizer(splitsArray=edges, inputCols=FEATURES, outputCols=bins).transform(rows)
     counted = materialize(binned.groupBy("fold", "label", *bins).agg(F.count("*").alias("weight")))
     assembled = VectorAssembler(inputCols=bins, outputCol="features").transform(counted)
+    values = [
+        F.lit([-math.inf, *lower_edges])[F.col(number).cast("int")].alias(name)
+        for name, number, lower_edges in zip(FEATURES, bins, cuts)
+    ]
     cells = assembled.select(
-        "fold", "label", "weight", F.col("features").alias("features", metadata={})
+        "fold", "label", "weight", *values, F.col("features").alias("features", metadata={})
     ).persist()
     try:
         yield TrainingCells(cells, cuts)
@@ -72,17 +80,7 @@ def training_cells(labelled: DataFrame, folds: int = 1) -> Iterator[TrainingCell
 
 def train(data: TrainingCells, name: str, settings: Boosting = Boosting()) -> TreeModel:
     """Fit a model to all cells. Without both classes it is a single leaf at the smoothed rate."""
-    weights = dict(data.cells.groupBy("label").sum("weight").collect())
-    if len(weights) < 2:
-        log_odds = math.log((weights.get(1, 0) + 1) / (weights.get(0, 0) + 1))
-        return TreeModel(name, [Tree.leaf(log_odds)])
-    boosted = _boost(data.cells, settings)
-    scale, shift = _margin_to_log_odds(boosted, data.cells)
-    trees = [
-        _stored_tree(tree, weight * scale, data.cuts)
-        for tree, weight in zip(boosted.trees, boosted.treeWeights)
-    ]
-    return TreeModel(name, [Tree.leaf(shift), *trees])
+    return _train_each_length(data, name, settings, [settings.tree_count])[0]
 
 
 def cross_validate(
@@ -93,30 +91,49 @@ def cross_validate(
 ) -> dict[Boosting, float | None]:
     """Each combination's log loss on claims of providers that its fit has not seen.
 
-    A shorter ensemble is the start of a longer one, so one fit per fold serves all tree counts.
-    With labelled claims in fewer than two folds nothing can be validated and all are None.
+    What is measured is the model that ``train`` would store for the other folds. With labelled
+    claims in fewer than two folds nothing can be validated and all are None.
     """
     sizes = dict(data.cells.groupBy("fold").sum("weight").collect())
     if len(sizes) < 2:
         return {Boosting(*choice): None for choice in product(depths, tree_counts, learning_rates)}
     longest = [Boosting(*choice) for choice in product(depths, [max(tree_counts)], learning_rates)]
 
-    def losses(settings: Boosting, fold: int) -> list[float]:
+    def losses(settings: Boosting, fold: int) -> Sequence[float]:
         held_out = F.col("fold") == fold
-        boosted = _boost(data.cells.where(~held_out), settings)
-        # Spark's boosting loss is twice the log loss.
-        return [loss / 2 for loss in boosted.evaluateEachIteration(data.cells.where(held_out))]
+        others = replace(data, cells=data.cells.where(~held_out))
+        models = _train_each_length(others, "candidate", settings, tree_counts)
+        wrong_way = [
+            (1 - 2 * F.col("label")) * model.log_odds(data.cells.sparkSession) for model in models
+        ]
+        summed = [F.sum(F.col("weight") * F.log1p(F.exp(margin))) for margin in wrong_way]
+        return data.cells.where(held_out).agg(*summed).first()
 
     with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
         fits = {fit: pool.submit(losses, *fit) for fit in product(longest, sizes)}
     results = {}
     for settings in longest:
-        per_fold = [fits[settings, fold].result() for fold in sizes]
-        curve = np.average(per_fold, axis=0, weights=list(sizes.values()))
-        results |= {replace(settings, tree_count=n): float(curve[n - 1]) for n in tree_counts}
+        totals = np.sum([fits[settings, fold].result() for fold in sizes], axis=0)
+        for count, loss in zip(tree_counts, totals / sum(sizes.values())):
+            results[replace(settings, tree_count=count)] = float(loss)
     return results
 
 
+def _train_each_length(
+    data: TrainingCells, name: str, settings: Boosting, tree_counts: Sequence[int]
+) -> list[TreeModel]:
+    """A model for each number of trees, from one fit: a shorter ensemble starts a longer one."""
+    weights = dict(data.cells.groupBy("label").sum("weight").collect())
+    if len(weights) < 2:
+        log_odds = math.log((weights.get(1, 0) + 1) / (weights.get(0, 0) + 1))
+        return [TreeModel(name, [Tree.leaf(log_odds)]) for _ in tree_counts]
+    boosted = _boost(data.cells, settings)
+    trees = [
+        _stored_tree(*weighted, data.cuts) for weighted in zip(boosted.trees, boosted.treeWeights)
+    ]
+    return [_rescaled(TreeModel(name, trees[:count]), data.cells) for count in tree_counts]
+
+
 def _cut_shares() -> list[float]:
     """Even quantiles, with more in the upper tail, where rare long stays and large bills lie."""
     return [*(step / (_BINS - 2) for step in range(1, _BINS - 2)), 0.98, 0.99]
@@ -134,16 +151,30 @@ def _boost(cells: DataFrame, settings: Boosting) -> GBTClassificationModel:
     ).fit(cells)
 
 
-def _margin_to_log_odds(boosted: GBTClassificationModel, cells: DataFrame) -> tuple[float, float]:
-    """The scale and shift that best turn the trees' sum into log-odds (Platt, 1999).
+def _rescaled(model: TreeModel, cells: DataFrame) -> TreeModel:
+    """The model with the scale and shift that best turn its trees' sum into log-odds (Platt, 1999).
 
     Spark boosts in plain gradient steps, which leave the probabilities too high when fraud is
     rare. After this fit the model does no worse on its training rows than a constant would.
     """
-    margin = array_to_vector(F.slice(vector_to_array(F.col("rawPrediction")), 2, 1))
-    margins = boosted.transform(cells).select(margin.alias("features"), "label", "weight")
-    line = LogisticRegression(weightCol="weight", regParam=1e-6, tol=1e-5).fit(margins)
-    return float(line.coefficients[0]), line.intercept
+    # The leaves bound the sum, so there are at most 2 * _MARGIN_STEPS + 1 rounded sums per label.
+    step = (sum(max(map(abs, tree.node_value)) for tree in model.trees) or 1) / _MARGIN_STEPS
+    margin = F.round(model.log_odds(cells.sparkSession) / step) * step
+    counted = cells.withColumn("margin", margin).groupBy("margin", "label").sum("weight").collect()
+    margins, labels, weights = np.array(sorted(counted)).T
+    design, shares = np.column_stack([margins, np.ones(len(margins))]), weights / weights.sum()
+    line, penalty = np.zeros(2), np.diag([1e-6, 0])
+    for _ in range(_NEWTON_STEPS):
+        fitted = (1 + np.tanh(design @ line / 2)) / 2
+        slope = design.T @ (shares * (fitted - labels)) + penalty @ line
+        curvature = design.T * (shares * fitted * (1 - fitted)) @ design + penalty
+        line -= np.linalg.lstsq(curvature, slope, rcond=None)[0]
+    scale, shift = line.tolist()
+    scaled = [
+        tree._replace(node_value=[scale * value for value in tree.node_value])
+        for tree in model.trees
+    ]
+    return replace(model, trees=[Tree.leaf(shift), *scaled])
 
 
 def _stored_tree(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.literals import literal_table
 from claimsift.models import boosting, evaluation, linear, providers, scoring
-from claimsift.models.anomalies import with_anomaly_score
+from claimsift.models.anomalies import SHORTFALL_WEIGHT, with_anomaly_score
 from claimsift.models.store import add_model
 from claimsift.operators.alerts import stage_rows
 from claimsift.operators.flagging import breaks_any_rule
@@ -166,15 +166,18 @@ def cluster_provider_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.peer_groups(Inputs(spark, data_dir).claims)
 
 
-def score_claim_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_claim_anomalies(
+    spark: SparkSession, data_dir: str, shortfall_weight: float = SHORTFALL_WEIGHT
+) -> DataFrame:
     """Score how unusual each claim is across all six features, and say whether a rule catches it.
 
-    High scores with ``rule_flagged`` false are the claims that the three rules miss.
+    High scores with ``rule_flagged`` false are the claims that the three rules miss. Those with
+    ``suspected_flaws`` are more likely mistakes in the data.
     """
     curated = Inputs(spark, data_dir).stored_curated([*_CLAIM, "beneid", "claimstartdt", *FEATURES])
-    scored = with_anomaly_score(with_rule_evidence(curated), learn_from=curated)
-    caught = breaks_any_rule().alias("rule_flagged")
-    return scored.select(*_CLAIM, *FEATURES, "anomaly_score", "leading_feature", caught)
+    scored = with_anomaly_score(with_rule_evidence(curated), curated, shortfall_weight)
+    verdicts = "anomaly_score", "leading_feature", breaks_any_rule().alias("rule_flagged")
+    return scored.select(*_CLAIM, *FEATURES, *verdicts, "suspected_flaws")
 
 
 def _split_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Trained models, judged on held-out providers and against direct calculations in NumPy."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,19 @@ def test_tuning_stores_the_candidate_with_the_least_validation_loss(spark, table
     assert len(Inputs(spark, output_dir).model.trees) == 1 + winner.tree_count
 
 
+def test_validation_measures_the_model_that_would_be_stored(spark, tables):
+    labelled = with_slow_fraudsters(tables).inputs.stored_curated().where("is_fraud IS NOT NULL")
+    held_out = []
+    with boosting.training_cells(labelled, folds=2) as data:
+        losses = boosting.cross_validate(data, [2], [3, 4], [QUICK.learning_rate])
+        for fold in (0, 1):
+            others = replace(data, cells=data.cells.where(f"fold != {fold}"))
+            score = boosting.train(others, "stored", QUICK).probability(spark)
+            claims = labelled.where(f"pmod(xxhash64(provider), 2) = {fold}")
+            held_out += rows_of(claims.select("is_fraud", score))
+    assert losses[QUICK] == pytest.approx(log_loss(*np.array(held_out).T))
+
+
 def test_all_claims_of_a_provider_share_a_fold(tables):
     tables.add(raw_outpatient=[claim(n, provider="P") for n in range(30)], raw_labels=[label("P")])
     with boosting.training_cells(tables.inputs.curated, folds=3) as data:
@@ -150,23 +164,41 @@ def test_peer_groups_are_tight_and_each_provider_is_in_its_nearest(spark, sample
     assert np.sum(own**2) <= 0.4 * np.sum(points.to_numpy() ** 2)
 
 
-def test_ordinary_values_that_do_not_go_together_are_the_most_anomalous(tables):
-    def billed_stay(nights, amount, **columns):
-        return stay(0, nights, amount=amount, claimenddt=str(day(nights)), beneid="B", **columns)
+def billed_stay(nights, amount, **columns):
+    return stay(0, nights, amount=amount, claimenddt=str(day(nights)), beneid="B", **columns)
+
 
+def scored_among_usual_stays(tables, odd):
     rng = random.Random(0)
     usual = [billed_stay(n, 1000.0 * n * rng.uniform(0.9, 1.1)) for n in list(range(1, 31)) * 10]
-    flawed = [stay(0, 10, amount=1e4, claimenddt=end) for end in ("NA", "1969-12-31")]
-    odd = [billed_stay(1, 25_000.0, claimid="mismatch"), billed_stay(12, -12_000.0), *flawed]
     tables.add(raw_inpatient=usual + odd, raw_outpatient=[claim()], raw_beneficiary=[patient("B")])
     curated = tables.inputs.stored_curated()
-    scored = with_anomaly_score(curated, learn_from=curated).toPandas()
-    first, second = scored.nlargest(2, "anomaly_score").itertuples()
-    assert len(scored) == 305 and scored.anomaly_score.ge(0).all()
+    return with_anomaly_score(curated, learn_from=curated).toPandas()
+
+
+def test_ordinary_values_that_do_not_go_together_are_the_most_anomalous(tables):
+    flawed = [stay(0, 10, amount=1e4, claimenddt=end) for end in ("NA", "1969-12-31")]
+    odd = [billed_stay(1, 25_000.0, claimid="mismatch"), billed_stay(12, -12_000.0), *flawed]
+    scored = scored_among_usual_stays(tables, odd)
+    sound = scored[scored.suspected_flaws.map(len) == 0]
+    first, second = sound.nlargest(2, "anomaly_score").itertuples()
+    assert (len(scored), len(sound)) == (305, 303) and scored.anomaly_score.ge(0).all()
     assert (first.claimid, first.leading_feature) == ("mismatch", AMOUNT)
     assert first.anomaly_score > 2 * second.anomaly_score
 
 
+def test_no_value_is_too_extreme_to_be_scored(tables):
+    odd = [billed_stay(nights, 5000.0, claimid=str(nights)) for nights in (3650, 3651)]
+    scored = scored_among_usual_stays(tables, [*odd, billed_stay(15, -9e6, claimid="refund")])
+    top = scored.nlargest(3, "anomaly_score").set_index("claimid")
+    assert top.anomaly_score["3651"] >= top.anomaly_score["3650"]
+    assert top.suspected_flaws.map(list).to_dict() == {
+        "3650": [],
+        "3651": ["claim_duration_days", "los_days"],
+        "refund": [AMOUNT],
+    }
+
+
 def test_anomalies_that_no_rule_flags_are_more_often_fraud_than_other_claims(spark, sample_dir):
     scored = modelling.score_claim_anomalies(spark, sample_dir).toPandas()
     inputs = Inputs(spark, sample_dir)
