@@ -7,14 +7,16 @@ the input tables in a few batches.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.functions.dates import utc_day
 from claimsift.models.scoring import score
 from claimsift.operators import baselines, merges, patients
 from claimsift.operators.alerts import stage_rows
 from claimsift.operators.curation import patient_records
 from claimsift.operators.flagging import FLAG_KEY, FLAGGING_INPUT, flag
+from claimsift.operators.joins import lookup_join
 from claimsift.plans.inputs import EARLIER_RUN, Inputs
 from claimsift.reporting import Figures, report
 from claimsift.schemas import AMOUNT, NUMBERED_STAGE
@@ -56,12 +58,18 @@ class CurrentClaims:
             f"{version}, first_received_at timestamp, amount_changed boolean",
             ["claimid"],
         )
-        self.without_id = AppendTable(spark, f"{output_dir}/claims_without_id", version)
+        self.without_id = AppendTable(
+            spark, f"{output_dir}/claims_without_id", f"{version}, delivery string"
+        )
 
-    def apply(self, batch_id: int, claims: DataFrame) -> None:
+    def apply(self, batch_id: int, claims: DataFrame, delivery: Column | str | None = None) -> None:
+        """Merge a batch. Rows without an id cannot be told from their repeats, so they are set
+        aside once per ``delivery``: a name, or a column of names, by default the batch's own."""
+        name = F.lit(f"batch {batch_id}" if delivery is None else delivery).cast("string")
         unnamed = claims.where(F.col("claimid").isNull()).withColumnRenamed(AMOUNT, "amount")
-        set_aside = self.without_id.read()
-        self.without_id.append(batch_id, unnamed.select(*set_aside.columns).exceptAll(set_aside))
+        seen = self.without_id.read().select("delivery").distinct()
+        unseen = lookup_join(unnamed.withColumn("delivery", name), seen, ["delivery"], "anti")
+        self.without_id.append(batch_id, unseen)
         new = merges.claim_versions(claims)
         known = self.table.rows_for(new.select("claimid"))
         self.table.upsert(batch_id, merges.current_claims(new.unionByName(known)))
@@ -139,7 +147,8 @@ def merge_claim_corrections(
 ) -> DataFrame:
     """Keep one current version of each claim, so corrections do not look like double billing."""
     current = CurrentClaims(spark, output_dir or new_folder(spark, "current-claims"))
-    return _backfill(current, deliveries(Inputs(spark, data_dir).claims, "received_at"))
+    batches = deliveries(Inputs(spark, data_dir).claims, "received_at")
+    return _backfill(current, batches, delivery=utc_day("received_at"))
 
 
 def merge_beneficiary_history(
@@ -184,8 +193,9 @@ def enrich_claims_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame
 def _backfill(
     target: CurrentAlerts | CurrentClaims | PatientHistory | AmountBaselines,
     batches: Sequence[DataFrame],
+    **options: Column,
 ) -> DataFrame:
     """Apply ``batches`` after whatever ``target`` holds already, and return its rows."""
     for batch_id, batch in enumerate(batches, start=target.table.next_batch_id()):
-        target.apply(batch_id, batch)
+        target.apply(batch_id, batch, **options)
     return target.table.read()

@@ -13,16 +13,23 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from claimsift.functions.keys import hash_first
 from claimsift.functions.literals import literal_table
+from claimsift.operators.joins import possible_matches
 from claimsift.sources import files
 
 _BATCH = "batch"
 _COMMITTED = re.compile(rf"{_BATCH}=(\d+)/_SUCCESS$")
 
 # A complete write leaves its marker only with both of these, whatever the session prefers.
-_MARKED = {
+MARKED = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
+_SKIPPABLE = {"parquet.block.size": str(16 << 20), "parquet.bloom.filter.adaptive.enabled": "true"}
+
+MERGE_EVERY = 16
+
+# Up to this many keys are handed to a scan one by one, and more as a range.
+_LISTED_KEYS = 10_000
 
 
 class AppendTable:
@@ -41,15 +48,25 @@ class AppendTable:
         markers = files.matching(self.spark, f"{self.path}/{_BATCH}=*/_SUCCESS")
         return sorted(int(_COMMITTED.search(marker)[1]) for marker in markers)
 
-    def append(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store ``rows`` as this batch; return False instead if the batch is complete already."""
+    def append(self, batch_id: int, rows: DataFrame, looked_up_by: str | None = None) -> bool:
+        """Store ``rows`` as this batch; return False instead if the batch is complete already.
+
+        A filter on the column ``looked_up_by`` can skip most of the files: they are sorted by it,
+        in small row groups with a Bloom filter each.
+        """
         folder = f"{self.path}/{_BATCH}={batch_id}"
         if files.exists(self.spark, f"{folder}/_SUCCESS"):
             return False
         rows = rows.select(*self.schema.names)
         if self.folders:
             rows = rows.hint("rebalance", *self.folders)
-        rows.write.options(**_MARKED).partitionBy(*self.folders).parquet(folder, mode="overwrite")
+        options = MARKED
+        if looked_up_by:
+            rows = rows.sortWithinPartitions(*self.folders, looked_up_by)
+            options = options | _SKIPPABLE | {
+                f"parquet.bloom.filter.enabled#{looked_up_by}": "true"
+            }
+        rows.write.options(**options).partitionBy(*self.folders).parquet(folder, mode="overwrite")
         return True
 
     def read(self) -> DataFrame:
@@ -66,12 +83,47 @@ class AppendTable:
         return reader.parquet(*folders).select(*schema.names)
 
 
+class History:
+    """What a stream remembers of its batches, which it numbers from 0. ``added_in`` is a row's.
+
+    Older batches are merged as ``merged_spans`` says, so a read opens few folders and lists none.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        folders: Sequence[str] = (),
+        merge_every: int = MERGE_EVERY,
+    ):
+        self._table = AppendTable(spark, path, f"{schema}, added_in long", folders)
+        self._merge_every = merge_every
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as this batch, unless it is stored already, and return them as stored."""
+        absorbed = [
+            older for older in self._live(batch_id - 1) if older not in self._live(batch_id)
+        ]
+        rows = rows.withColumn("added_in", F.lit(batch_id)).select(*self._table.schema.names)
+        self._table.append(batch_id, rows.union(self._table.read_batches(absorbed).drop(_BATCH)))
+        return self._table.read_batches([batch_id]).drop(_BATCH).where(
+            F.col("added_in") == batch_id
+        )
+
+    def through(self, batch_id: int) -> DataFrame:
+        """The rows of this batch and all earlier ones."""
+        return self._table.read_batches(self._live(batch_id)).drop(_BATCH)
+
+    def _live(self, batch_id: int) -> list[int]:
+        return merged_spans(range(batch_id + 1), self._merge_every)
+
+
 class KeyedTable:
     """A table with one row per key, in which a batch inserts new keys and updates known ones.
 
     A batch writes only the rows it changes, and the latest row of a key is the one that counts.
-    A full snapshot after every ``snapshot_every`` batches bounds how many rows one key can have
-    to sort out when the table is read.
+    Older batches are merged as ``merged_spans`` says, which bounds how many rows a key can have.
     """
 
     def __init__(
@@ -80,12 +132,11 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        merge_every: int = MERGE_EVERY,
     ):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", self._changes.schema)
+        self._merge_every = merge_every
+        self._changes = AppendTable(spark, path, schema)
 
     def next_batch_id(self) -> int:
         """The number after that of the last stored batch."""
@@ -98,31 +149,58 @@ class KeyedTable:
             return False
         if stored and batch_id < stored[-1]:
             raise ValueError(f"Batch numbers must rise, but {batch_id} follows {stored[-1]}.")
-        self._changes.append(batch_id, rows)
-        if len(self._live_batches()[1]) >= self.snapshot_every:
-            self._snapshots.append(batch_id, self.read())
-        return True
+        live, staying = (
+            merged_spans(ids, self._merge_every) for ids in (stored, [*stored, batch_id])
+        )
+        if absorbed := [older for older in live if older not in staying]:
+            new = rows.select(*self._changes.schema.names, F.lit(batch_id))
+            rows = self._latest(self._changes.read_batches(absorbed).union(new))
+        return self._changes.append(batch_id, rows, looked_up_by=self.keys[0])
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` goes to the scan, so updates must never turn it false."""
-        rows = self._stored_rows()
+        rows = self._changes.read_batches(self._live())
         return self._latest(rows if where is None else rows.where(where))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys."""
-        return self._latest(self._stored_rows().join(wanted.distinct(), wanted.columns, "semi"))
+        """The current rows that match ``wanted``, which has the first key and maybe others.
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches()[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.batches() if number > since]
+        The values of that key go to the scan, and only rows that may match are shuffled.
+        """
+        live = self._live()
+        rows = self._changes.read_batches(live)
+        if live:
+            rows = possible_matches(rows.where(_scan_filter(wanted, self.keys[0])), wanted)
+        return self._latest(rows.join(wanted.distinct(), wanted.columns, "semi"))
 
-    def _stored_rows(self) -> DataFrame:
-        snapshot, changes = self._live_batches()
-        rows = self._changes.read_batches(changes)
-        return rows.unionByName(self._snapshots.read_batches(snapshot)) if snapshot else rows
+    def _live(self) -> list[int]:
+        return merged_spans(self._changes.batches(), self._merge_every)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(hash_first(*self.keys)).orderBy(F.desc(_BATCH))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").select(*self._changes.schema.names)
+
+
+def merged_spans(batch_ids: Sequence[int], merge_every: int) -> list[int]:
+    """The batches whose folders together hold all of ``batch_ids``.
+
+    With 16, every 16th batch takes in the 15 before it, every 256th the 255 before it, and so on.
+    A row is thus rewritten, and a read opens folders, only in the logarithm of their number.
+    """
+    live, count, span = [], len(batch_ids), 1
+    while count:
+        while count % (span * merge_every) == 0:
+            span *= merge_every
+        live.append(batch_ids[count - 1])
+        count -= span
+    return live
+
+
+def _scan_filter(wanted: DataFrame, key: str) -> Column:
+    """A test that all values of ``key`` in ``wanted`` pass and that Parquet can apply."""
+    values = wanted.select(key).dropna()
+    listed = values.distinct().limit(_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    if len(listed) > _LISTED_KEYS:
+        return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
+    return F.col(key).isin(listed)

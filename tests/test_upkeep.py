@@ -4,16 +4,17 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift.functions.literals import literal_table
 from claimsift.plans import upkeep
 from claimsift.plans.curated_layer import bring_in_late_claims, read_curated_quarter
 from claimsift.plans.inputs import EARLIER_RUN
 from claimsift.session import default_settings
-from claimsift.sources.batch_tables import AppendTable, KeyedTable
+from claimsift.sources.batch_tables import AppendTable, History, KeyedTable, merged_spans
 from claimsift.sources.deliveries import deliveries
 from claimsift.sources.layers import CURATED_LAYER
-from tests.comparing import assert_matches_sql, assert_same_rows, files_in, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, files_in, plan_of, rows_of
 from tests.made_up import add_awkward_rows, claim, moment, patient, staged, stay
 
 
@@ -48,9 +49,9 @@ def test_history_is_cut_into_whole_days(tables, times, sizes):
     assert [delivery.count() for delivery in deliveries(stage, "loaded_at", steps=3)] == sizes
 
 
-def test_the_latest_row_of_a_key_counts_across_snapshots(spark, output_dir):
+def test_the_latest_row_of_a_key_counts_across_merges(spark, output_dir):
     schema = "key string, value int"
-    table = KeyedTable(spark, output_dir, schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, output_dir, schema, ["key"], merge_every=2)
     for batch_id, key in [(0, "a"), (1, None), (2, "b"), (4, None), (5, "b")]:
         table.upsert(batch_id, literal_table(spark, [(key, batch_id)], schema))
     assert dict(rows_of(table.read())) == {"a": 0, None: 4, "b": 5}
@@ -59,6 +60,25 @@ def test_the_latest_row_of_a_key_counts_across_snapshots(spark, output_dir):
         table.upsert(3, table.read())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(("wanted", "pushed"), [(50, "In(key"), (20_000, "LessThanOrEqual(key")])
+def test_a_merge_hands_its_keys_to_the_scan(spark, output_dir, wanted, pushed):
+    table = KeyedTable(spark, output_dir, "key string, id long", ["key"])
+    rows = spark.range(100_000).withColumn("key", F.format_string("K%06d", "id"))
+    table.upsert(0, rows)
+    found = table.rows_for(rows.where(F.col("id") < wanted).select("key"))
+    assert pushed in plan_of(found).partition("PushedFilters")[2] and found.count() == wanted
+
+
+def test_a_history_keeps_every_row_in_few_folders(spark, output_dir):
+    history = History(spark, output_dir, "id long", merge_every=2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        assert rows_of(history.add(batch_id, spark.range(1))) == [(0, batch_id)]
+    assert sorted(rows_of(history.through(6))) == [(0, batch_id) for batch_id in range(7)]
+    assert len({Path(name).parent for name in history.through(6).inputFiles()}) == 3
+    assert len(merged_spans(range(52_560), 16)) == 30
+
+
 def test_current_alerts_do_not_depend_on_the_order_or_repetition_of_loads(
     spark, tables, output_dir
 ):
@@ -76,12 +96,20 @@ def test_current_claims_do_not_depend_on_the_order_or_repetition_of_deliveries(
     claims = add_awkward_rows(tables).inputs.claims
     first, last = deliveries(claims, "received_at", steps=2)
     current = upkeep.CurrentClaims(spark, output_dir)
-    for batch_id, batch in enumerate([last, first, last]):
-        current.apply(batch_id, batch)
+    for batch_id, delivery in enumerate([(last, "last"), (first, "first"), (last, "last")]):
+        current.apply(batch_id, *delivery)
     assert_matches_sql(current.table.read(), tables.dir, "merge_claim_corrections")
     assert current.without_id.read().count() == claims.where("claimid IS NULL").count() > 0
 
 
+def test_equal_rows_without_an_id_are_set_aside_once_per_delivery(spark, tables, output_dir):
+    claims = tables.add(raw_outpatient=[claim(claimid=None)]).inputs.claims
+    current = upkeep.CurrentClaims(spark, output_dir)
+    for batch_id in (0, 1, 1):
+        current.apply(batch_id, claims)
+    assert current.without_id.read().count() == 2
+
+
 def test_a_patients_history_has_a_version_per_change(spark, tables, output_dir):
     states = [(0, 1), (1, 1), (2, 0), (2, 2), (10, 2), (11, 1)]
     tables.add(raw_beneficiary=[patient("B", n, received_at=moment(at)) for at, n in states])
