@@ -109,12 +109,20 @@ def physician_alerts(alerts: DataFrame) -> DataFrame:
     """The alerted claims that each physician signed, by role and across providers."""
     roles = F.posexplode(F.array("attendingphysician", "operatingphysician"))
     signed = alerts.select("claimid", "provider", "fraud_score", roles.alias("role", "physician"))
-    claim = F.col("claimid")
-    return signed.dropna(subset=["claimid", "physician"]).groupBy("physician").agg(
-        F.count_distinct(F.when(F.col("role") == 0, claim)).alias("attended_claims"),
-        F.count_distinct(F.when(F.col("role") == 1, claim)).alias("operated_claims"),
-        F.count_distinct(claim).alias("alerted_claims"),
-        F.count_distinct("provider").alias("provider_count"),
+    named = signed.dropna(subset=["claimid", "physician"])
+    # One row per physician and claim, and one per physician and provider, from a single shuffle.
+    pairs = named.groupingSets(
+        [["physician", "claimid"], ["physician", "provider"]], "physician", "claimid", "provider"
+    ).agg(
+        F.bool_or(F.col("role") == 0).alias("attended"),
+        F.bool_or(F.col("role") == 1).alias("operated"),
+        F.max("fraud_score").alias("fraud_score"),
+    )
+    return pairs.groupBy("physician").agg(
+        F.count(F.when(F.col("attended"), F.col("claimid"))).alias("attended_claims"),
+        F.count(F.when(F.col("operated"), F.col("claimid"))).alias("operated_claims"),
+        F.count("claimid").alias("alerted_claims"),
+        F.count("provider").alias("provider_count"),
         F.max("fraud_score").alias("max_fraud_score"),
     )
 

@@ -4,15 +4,17 @@ The work is done on provider-to-physician and provider-to-patient links. Provide
 listed, since a single widely shared physician would make them quadratic.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import or_zero, total
 from claimsift.operators.components import connected_components
 from claimsift.operators.joins import RepeatedJoin, lookup_join
-from claimsift.workspace import materialize
+from claimsift.sources.batch_tables import AppendTable
+from claimsift.workspace import materialize, passing_folder
+
+# A search drops its settled links once they are half of all, and at least this many.
+_WORTH_DROPPING = 100_000
 
 
 def patient_links(claims: DataFrame) -> DataFrame:
@@ -43,22 +45,32 @@ def distances_to_fraud(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """How few shared physicians separate each provider from a fraudulent one, and from which.
 
     A breadth-first search from all fraudulent providers at once, run until it finds no one new.
+    The links stay in place, so a hop shuffles only the frontier, twice, and writes it once.
     """
     providers, links = _physician_network(claims)
-    nearest = F.min("nearest_fraudulent").alias("nearest_fraudulent")
-    fraudulent = verdicts.where("is_fraud = 1")
-    levels = [materialize(fraudulent.selectExpr("provider", "provider AS nearest_fraudulent"))]
-    with RepeatedJoin(links.select("provider", "physician")) as linked:
-        while not levels[-1].isEmpty():
-            physicians = linked.to(levels[-1], "provider").groupBy("physician").agg(nearest)
-            neighbours = linked.to(physicians, "physician").groupBy("provider").agg(nearest)
-            # Links run both ways, so a neighbour that is not new lies in the last two levels.
-            recent = reduce(DataFrame.union, levels[-2:])
-            levels.append(materialize(neighbours.join(recent, "provider", "anti")))
-
-    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    reached = providers.join(reduce(DataFrame.union, numbered), "provider", "left")
-    return reached.select("provider", "hops", "nearest_fraudulent")
+    spark = claims.sparkSession
+    # The links of the providers that each hop reaches.
+    levels = AppendTable(
+        spark, passing_folder(spark), "provider string, physician string, nearest_fraudulent string"
+    )
+    fraudulent = verdicts.where("is_fraud = 1").selectExpr(
+        "provider", "provider AS nearest_fraudulent"
+    )
+    links = links.select("provider", "physician")
+    hops, reached = 0, _add_level(levels, 0, lookup_join(links, fraudulent, ["provider"]))
+    while reached:
+        settled, enough = 0, max(links.count() // 2, _WORTH_DROPPING)
+        with RepeatedJoin(links) as linked:
+            while reached and settled < enough:
+                settled, hops = settled + reached, hops + 1
+                reached = _add_level(levels, hops, _next_level(levels, hops, linked))
+        if reached:
+            links = materialize(links.join(levels.read(), ["provider", "physician"], "anti"))
+
+    found = levels.read_batches(range(1, hops + 1)).drop("physician").distinct()
+    found = found.unionByName(fraudulent.withColumn("batch", F.lit(0)))
+    distances = providers.join(found, "provider", "left")
+    return distances.selectExpr("provider", "int(batch) AS hops", "nearest_fraudulent")
 
 
 def propagated_risk(
@@ -87,6 +99,23 @@ def propagated_risk(
     return risks.withColumnRenamed("risk", "network_risk")
 
 
+def _add_level(levels: AppendTable, hops: int, links: DataFrame) -> int:
+    """Store a level and return its size, which is counted during the write."""
+    size = Observation()
+    levels.append(hops, links.observe(size, F.count("*").alias("links")))
+    return size.get["links"]
+
+
+def _next_level(levels: AppendTable, hops: int, linked: RepeatedJoin) -> DataFrame:
+    nearest = F.min("nearest_fraudulent").alias("nearest_fraudulent")
+    physicians = levels.read_batches([hops - 1]).groupBy("physician").agg(nearest)
+    # Links run both ways, so a neighbour that is not new lies in the last two levels.
+    recent = levels.read_batches(range(max(hops - 2, 0), hops))
+    met = recent.unionByName(linked.in_place(physicians, "physician"), allowMissingColumns=True)
+    neighbours = met.groupBy("provider").agg(nearest, F.count("batch").alias("known"))
+    return linked.in_place(neighbours.where("known = 0"), "provider")
+
+
 def _physician_network(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All providers, and their links to physicians who sign for more than one provider."""
     physician = F.explode(F.array("attendingphysician", "operatingphysician")).alias("physician")
