@@ -52,6 +52,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     for job in (
         intake.NewFiles,
         intake.NewClaims,
+        intake.LandedFiles,
         intake.HighRiskClaims,
         rules.DuplicateClaims,
         rules.AbnormalAmounts,

@@ -1,18 +1,21 @@
 """Jobs that touch only some folders of the stored curated layer."""
 
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.functions.dates import utc_day
 from claimsift.functions.numbers import total
 from claimsift.operators.curation import with_claim_month
 from claimsift.plans.inputs import EARLIER_RUN, Inputs
 from claimsift.schemas import AMOUNT, INPATIENT
-from claimsift.sources.layers import CURATED_LAYER
+from claimsift.sources.layers import CURATED_LAYER, TARGET_FILE_BYTES
 from claimsift.workspace import materialize, new_folder
 
 _FOLDER = list(CURATED_LAYER.folders)
+_APPENDS_AT_ONCE = 4
 
 
 def bring_in_late_claims(inputs: Inputs, lake_dir: str, since: datetime) -> DataFrame:
@@ -83,3 +86,42 @@ def read_curated_quarter(
     CURATED_LAYER.replace(Inputs(spark, data_dir).curated, lake)
     months = range(3 * quarter - 2, 3 * quarter + 1)
     return provider_months(CURATED_LAYER.read(spark, lake), claim_type, year, months)
+
+
+def compact_curated_layer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Fill the layer month by month of arrival, merge its small files and compare each folder."""
+    lake = output_dir or new_folder(spark, "compact")
+    arrival = F.trunc(utc_day("received_at"), "month")
+    curated = materialize(
+        Inputs(spark, data_dir).curated.withColumn("arrival", arrival), ["arrival"]
+    )
+
+    def append(month: date | None) -> None:
+        arrived = curated.where(F.col("arrival").eqNullSafe(month))
+        CURATED_LAYER.add_batch(CURATED_LAYER.arrange(arrived), lake, f"arrived-{month}")
+
+    appends = materialize(curated.select(*_FOLDER, "arrival").distinct())
+    with ThreadPoolExecutor(_APPENDS_AT_ONCE) as pool:
+        list(
+            pool.map(append, [month for (month,) in appends.select("arrival").distinct().collect()])
+        )
+
+    before = CURATED_LAYER.compact(spark, lake, target_bytes)
+
+    facts = CURATED_LAYER.read(spark, lake).select(*_FOLDER, AMOUNT, "_metadata.file_path")
+    for more in (appends.withColumn("appended", F.lit(True)), before):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    return facts.groupBy(*_FOLDER).agg(
+        F.count("appended").alias("append_count"),
+        F.max("files").alias("files_before"),
+        F.max("bytes").alias("bytes_before"),
+        F.count_distinct("file_path").alias("files_after"),
+        F.max("rewritten").alias("rewritten"),
+        F.count("file_path").alias("claim_rows"),
+        total(AMOUNT).alias("total_amount"),
+    )

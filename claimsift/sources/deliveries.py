@@ -13,20 +13,32 @@ from claimsift.functions.dates import utc_day
 BACKFILL_STEPS = 3
 
 
-def delivery_spans(tables: Sequence[DataFrame], arrival: str, steps: int) -> list[Column]:
+class UnknownArrival(ValueError):
+    """Rows lack the arrival time that a job orders them by."""
+
+
+def delivery_spans(
+    tables: Sequence[DataFrame], arrival: str, steps: int, needs_times: bool = True
+) -> list[Column]:
     """Filters on ``arrival`` for up to ``steps`` equally long spans of whole UTC days, in order.
 
-    Every row with an arrival time passes exactly one of them, and there is always at least one.
+    Every row passes exactly one of them, and there is always at least one. Rows without a time
+    are refused if the job ``needs_times``, and else come last.
     """
     times = reduce(DataFrame.union, [table.select(arrival) for table in tables])
-    first, last = times.agg(utc_day(F.min(arrival)), utc_day(F.max(arrival))).first()
+    first, last, untimed = times.agg(
+        utc_day(F.min(arrival)), utc_day(F.max(arrival)), F.count_if(F.isnull(arrival))
+    ).first()
+    if untimed and needs_times:
+        raise UnknownArrival(f"{untimed} rows have no {arrival}, and this job depends on it.")
     days = (last - first).days + 1 if first else 0
     offsets = sorted({days * step // steps for step in range(steps)} - {0})
     cuts = [datetime.combine(first + timedelta(offset), time(), UTC) for offset in offsets]
-    before = [F.lit(False), *[F.col(arrival) < cut for cut in cuts], F.lit(True)]
+    earlier_than = [F.isnotnull(arrival) & (F.col(arrival) < cut) for cut in cuts]
+    before = [F.lit(False), *earlier_than, F.lit(True)]
     return [~earlier & until for earlier, until in pairwise(before)]
 
 
 def deliveries(table: DataFrame, arrival: str, steps: int = BACKFILL_STEPS) -> list[DataFrame]:
-    """``table`` as successive deliveries of whole days."""
+    """``table`` as successive deliveries of whole days; refuses rows without an arrival time."""
     return [table.where(span) for span in delivery_spans([table], arrival, steps)]

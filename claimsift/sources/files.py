@@ -54,6 +54,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, which may be compressed; None if the file is empty."""
+    file_system, location = resolve(spark, path)
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        text = java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"
+        )
+        return java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The columns that a Parquet file declares, as a text for comparing."""
+    file_system, location = resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(file_system.getConf(), location)
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, which is made if need be."""
+    file_system, location = resolve(spark, path)
+    make_folder(spark, folder)
+    if not file_system.rename(location, resolve(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"{path} could not be moved to {folder}.")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = resolve(spark, path)

@@ -5,12 +5,18 @@ instead be ``<name>.csv`` with a header line. ``catalog:<database>`` in place of
 tables from the session's catalog.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType, TimestampType
 
+from claimsift.functions.literals import literal_table
 from claimsift.schemas import CONDITION_PREFIX, OLDER_NAMES, TABLES
 from claimsift.sources import files
 
@@ -21,6 +27,10 @@ RAW_TABLES = (*CLAIM_FEEDS, "raw_beneficiary", "raw_labels")
 # A table may lack these, and any chronic condition; they are then null.
 _OPTIONAL_COLUMNS = {"clm_pass_bhnd_code_1", "feature_order", "gender", "received_at"}
 
+# By default a stream skips a file that is a week older than the newest, such as a held-up load.
+_FOLLOWING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_HEADERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A table's columns cannot be matched to its declared schema."""
@@ -68,19 +78,69 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return conform(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), schema)
     if name not in RAW_TABLES:
         return spark.read.schema(schema).parquet(path)
-    csv_path = f"{data_dir}/{name}.csv"
-    if not files.exists(spark, path) and files.exists(spark, csv_path):
-        # Fails on a file whose header differs from the first; such files need ingest_claim_files.
-        text = spark.read.csv(csv_path, header=True, escape='"', enforceSchema=False)
-        return conform(text, schema)
-    return conform(_parquet_in_utc(spark, path), schema)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's folder as an append-only stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    # By default Spark skips a file that is a week older than the newest, such as a held-up load.
-    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, name))
+    path = _raw_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_files(spark, data_dir, name, paths_of(spark.read.text(path)))
+    merged = _parquet_in_utc(spark, [path], mergeSchema=True)
+    try:
+        return conform(merged, schema)
+    except SchemaMismatch:
+        # Files that each spell a column their own way clash only when they are merged.
+        return read_files(spark, data_dir, name, paths_of(merged))
+
+
+def read_files(
+    spark: SparkSession, data_dir: str, name: str, paths: Sequence[str], stamped: bool = False
+) -> DataFrame:
+    """Some files of a raw table, each read by its own column names.
+
+    With ``stamped``, a row without ``received_at`` gets the time at which its file landed.
+    """
+    is_csv, schema = _raw_path(spark, data_dir, name).endswith(".csv"), TABLES[name]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = pool.map(
+            partial(files.first_line if is_csv else files.parquet_schema, spark), paths
+        )
+        alike = defaultdict(list)
+        for header, path in zip(headers, paths):
+            alike[header].append(path)
+    parts = []
+    for header, group in alike.items():
+        if header is None:
+            continue
+        rows = spark.read.csv(
+            group, header=True, escape='"'
+        ) if is_csv else _parquet_in_utc(spark, group)
+        rows = conform(rows, schema)
+        if stamped:
+            landed = F.col("_metadata.file_modification_time")
+            rows = rows.withColumn("received_at", F.coalesce("received_at", landed))
+        parts.append(rows)
+    merge = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(merge, parts) if parts else literal_table(spark, [], schema)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table with the declared column names as a stream of the Parquet files that land in it."""
+    reader = spark.readStream.schema(TABLES[name]).options(**_FOLLOWING, **options)
+    return reader.parquet(table_path(data_dir, name))
+
+
+def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of each file that lands."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(folder, "binaryFile", schema, **_FOLLOWING, **options)
+
+
+def stream_raw_files(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """The ``table`` and ``path`` of each file that lands in a raw table, Parquet or CSV."""
+    landed = stream_files(spark, _raw_path(spark, data_dir, name), **options)
+    return landed.select(F.lit(name).alias("table"), "path")
+
+
+def paths_of(rows: DataFrame) -> list[str]:
+    """The files that ``rows`` are read from."""
+    return [re.sub("^file:/+", "file:/", unquote(address)) for address in rows.inputFiles()]
 
 
 def store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -89,10 +149,15 @@ def store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(output_dir, name))
 
 
-def _parquet_in_utc(spark: SparkSession, path: str) -> DataFrame:
+def _raw_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    parquet, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
+
+
+def _parquet_in_utc(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
     """Read Parquet under its own column names, taking timestamps without a zone as UTC."""
     columns = [
         StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
-        for field in spark.read.parquet(path).schema
+        for field in spark.read.parquet(*paths, **options).schema
     ]
-    return spark.read.schema(StructType(columns)).parquet(path)
+    return spark.read.schema(StructType(columns)).parquet(*paths)

@@ -23,6 +23,7 @@ class StageToAlerts(StageStreamJob):
     """
 
     name = "stage_to_alerts"
+    needs_order = False
 
     @cached_property
     def alert_tables(self) -> AlertTables:
@@ -82,6 +83,7 @@ class SummaryReport(StageStreamJob):
     """
 
     name = "summary_report"
+    needs_order = False
 
     @cached_property
     def reports(self) -> KeyedTable:
@@ -125,6 +127,7 @@ class TaskIntervals(StageStreamJob):
     """
 
     name = "task_intervals"
+    needs_order = False
 
     @cached_property
     def intervals(self) -> KeyedTable:

@@ -12,7 +12,14 @@ from claimsift.reporting import Figures, report
 from claimsift.session import default_settings
 from claimsift.sources import files
 from claimsift.sources.deliveries import BACKFILL_STEPS, delivery_spans
-from claimsift.sources.tables import CLAIM_FEEDS, read_table, stream_table, table_path
+from claimsift.sources.tables import (
+    CLAIM_FEEDS,
+    read_files,
+    read_table,
+    stream_raw_files,
+    stream_table,
+    table_path,
+)
 from claimsift.workspace import intermediates, new_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -20,12 +27,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 # What a query starts with unless the session says otherwise or has chosen another state store.
 _STATE_DEFAULTS = {
-    # State stays off the heap, a batch uploads only its changes, and a join needs just one store.
+    # State stays off the heap, and a batch uploads only its changes.
     _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No result waits for a watermark, so old state can go with the next batch that has rows.
+    # No job has a watermark, so a batch without rows could change nothing.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -35,11 +41,16 @@ class StreamJob(ABC):
 
     The checkpoint lies beside the result, so a job that is made again on the same folders goes on
     where it stopped. Tables that are read whole come from ``lookup_dir``, by default the source.
+
+    No job drops a row for being late. One that ``needs_order`` expects rows to land in the order
+    of their ``arrival`` and takes a backlog as one batch; any other takes it in bounded batches.
     """
 
     name: ClassVar[str]
     tables: ClassVar[tuple[str, ...]]
     arrival: ClassVar[str] = "received_at"
+    needs_order: ClassVar[bool] = True
+    batch_bytes: ClassVar[int] = 256 << 30
 
     def __init__(
         self, spark: SparkSession, source_dir: str, output_dir: str, lookup_dir: str | None = None
@@ -57,8 +68,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    @property
+    def source_options(self) -> dict[str, str]:
+        return {} if self.needs_order else {"maxBytesPerTrigger": str(self.batch_bytes)}
+
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.source_dir, table)
+        return stream_table(self.spark, self.source_dir, table, **self.source_options)
 
     def lookup(self, table: str) -> DataFrame:
         return read_table(self.spark, self.lookup_dir, table)
@@ -75,18 +90,11 @@ class StreamJob(ABC):
         return self._start(processingTime=every)
 
     def run_once(self) -> Figures:
-        """Work off the files that no committed run has seen, stop, and report on each batch.
-
-        ``dropped_rows`` came too far out of order for a watermark, and should be 0.
-        """
+        """Work off the files that no committed run has seen, stop, and report on each batch."""
         query = self._start(availableNow=True)
         query.awaitTermination()
         batches = [
-            {
-                "batch": batch.batchId,
-                "seconds": batch.batchDuration / 1000,
-                "dropped_rows": sum(op.numRowsDroppedByWatermark for op in batch.stateOperators),
-            }
+            {"batch": batch.batchId, "seconds": batch.batchDuration / 1000}
             for batch in query.recentProgress
             if "addBatch" in batch.durationMs
         ]
@@ -103,14 +111,15 @@ class StreamJob(ABC):
         """Take a new job through stored tables in arrival order, and return its result.
 
         Each step lands a span of days, unchanged, in ``<output_dir>/inbox/<name>`` and resumes from
-        the checkpoint. A job with that folder as its source goes on from there.
+        the checkpoint. A job with that folder as its source goes on from there. Rows without an
+        arrival time come last, or are refused if the job needs order.
         """
         output_dir = output_dir or new_folder(spark, cls.name)
         job = cls(spark, f"{output_dir}/inbox/{cls.name}", output_dir, lookup_dir=data_dir)
         if files.exists(spark, job.source_dir):
             raise FileExistsError(f"{output_dir} has had a backfill; another would repeat rows.")
         stored = {name: read_table(spark, data_dir, name) for name in cls.tables}
-        for span in delivery_spans(list(stored.values()), cls.arrival, steps):
+        for span in delivery_spans(list(stored.values()), cls.arrival, steps, cls.needs_order):
             for name, rows in stored.items():
                 rows.where(span).write.parquet(table_path(job.source_dir, name), mode="append")
             job.run_once()
@@ -124,13 +133,32 @@ class StreamJob(ABC):
 
 
 class ClaimStreamJob(StreamJob):
-    """A job on the two claim feeds."""
+    """A job on the two claim feeds, as Parquet or CSV.
+
+    The stream brings only the names of new files. They are then read as any batch job reads them,
+    so each may spell its columns its own way, and one that lacks a column fails the batch.
+    """
 
     tables = CLAIM_FEEDS
 
-    def claims(self) -> DataFrame:
-        """Both feeds as one stream of typed claims."""
-        return unify_claims(*map(self.stream, self.tables))
+    @abstractmethod
+    def apply(self, claims: DataFrame, batch_id: int) -> None:
+        """Store what becomes of a batch of typed claims, such that doing so again adds nothing."""
+
+    def writer(self) -> DataStreamWriter:
+        stays, visits = (
+            stream_raw_files(self.spark, self.source_dir, name, **self.source_options)
+            for name in self.tables
+        )
+        return each_batch(stays.union(visits), self.apply_files)
+
+    def apply_files(self, landed: DataFrame, batch_id: int) -> None:
+        # Spark's file source holds the same list in this process already.
+        listed, feeds = landed.collect(), []
+        for name in self.tables:
+            paths = [file.path for file in listed if file.table == name]
+            feeds.append(read_files(self.spark, self.source_dir, name, paths, stamped=True))
+        self.apply(unify_claims(*feeds), batch_id)
 
 
 class StageStreamJob(StreamJob):

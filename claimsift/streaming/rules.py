@@ -8,28 +8,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimsift.functions.dates import utc_day, window_start
 from claimsift.functions.numbers import or_zero, z_score
 from claimsift.operators import baselines, stays
-from claimsift.operators.curation import typed_claims
 from claimsift.operators.duplicates import later_claims
-from claimsift.operators.joins import lookup_join
+from claimsift.operators.joins import lookup_join, pair_join, possible_matches
 from claimsift.operators.ordering import top_per_group
 from claimsift.operators.rules import ABNORMAL, DEFAULT_LIMITS
-from claimsift.schemas import AMOUNT, SERVICE
-from claimsift.sources.batch_tables import AppendTable, KeyedTable
-from claimsift.streaming.job import ClaimStreamJob, each_batch
+from claimsift.schemas import AMOUNT, INPATIENT, SERVICE
+from claimsift.sources.batch_tables import AppendTable, History, KeyedTable
+from claimsift.streaming.job import ClaimStreamJob
 from claimsift.workspace import materialize
 
 
 class DuplicateClaims(ClaimStreamJob):
     """Reports each claim that bills an already billed service, however long after.
 
-    Every bill is logged by service month, so a batch reads only the months that it bills. Of those
-    it counts just an eight-byte hash to find the few services with rival claims. Claims received
-    at the same time must land together.
+    Every bill is logged by service month, so a batch reads only the months that it bills, and of
+    those it shuffles only the bills for its own services. Claims received at the same time must
+    land together.
     """
 
     name = "duplicate_claims"
@@ -39,42 +37,32 @@ class DuplicateClaims(ClaimStreamJob):
     )
 
     @cached_property
-    def bills(self) -> AppendTable:
-        schema = f"{self._BILL}, service_hash long, service_month date"
-        return AppendTable(self.spark, self.path("billed_services"), schema, ["service_month"])
+    def bills(self) -> History:
+        schema = f"{self._BILL}, service_month date"
+        return History(self.spark, self.path("billed_services"), schema, ["service_month"])
 
     @cached_property
     def duplicates(self) -> AppendTable:
         schema = f"{self._BILL}, original_claimid string, original_received_at timestamp"
         return AppendTable(self.spark, self.path("duplicate_claims"), schema)
 
-    def writer(self) -> DataStreamWriter:
-        billed = self.claims().select(*SERVICE, "claimid", "received_at").dropna()
-        return each_batch(billed, self.apply)
-
     def apply(self, claims: DataFrame, batch_id: int) -> None:
-        placement = {
-            "service_hash": F.xxhash64(*SERVICE),
-            "service_month": F.trunc("claimstartdt", "month"),
-        }
-        bills = claims.groupBy(*SERVICE, "claimid").agg(F.min("received_at").alias("received_at"))
-        self.bills.append(batch_id, bills.withColumns(placement))
-        repeats = later_claims(self._rival_bills(batch_id))
-        self.duplicates.append(batch_id, repeats.where(F.col("batch") == batch_id))
+        billed = claims.select(*SERVICE, "claimid", "received_at").dropna()
+        bills = billed.groupBy(*SERVICE, "claimid").agg(F.min("received_at").alias("received_at"))
+        month = F.trunc("claimstartdt", "month")
+        new = self.bills.add(batch_id, bills.withColumn("service_month", month))
+        repeats = later_claims(self._rival_bills(new, batch_id))
+        self.duplicates.append(batch_id, repeats.where(F.col("added_in") == batch_id))
 
     def result(self) -> DataFrame:
         return self.duplicates.read().withColumnRenamed(AMOUNT, "amount")
 
-    def _rival_bills(self, batch_id: int) -> DataFrame:
-        """Each claim's first bill for the services of this batch that have several bills."""
-        months = self.bills.read_batches([batch_id]).select("service_month").distinct().collect()
-        in_reach = F.col("service_month").isin([row.service_month for row in months])
-        logged = self.bills.read_batches(self.bills.batches()).where(in_reach)
-        tally = logged.groupBy("service_hash").agg(
-            ((F.count("*") > 1) & (F.max("batch") == batch_id)).alias("contested")
-        )
-        rivals = lookup_join(logged, tally.where("contested"), ["service_hash"], "semi")
-        firsts = [F.min(name).alias(name) for name in ("received_at", "batch")]
+    def _rival_bills(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Each claim's first bill for the services of this batch, and by chance for a few more."""
+        months = [month for (month,) in new.select("service_month").distinct().collect()]
+        logged = self.bills.through(batch_id).where(F.col("service_month").isin(months))
+        firsts = [F.min(name).alias(name) for name in ("received_at", "added_in")]
+        rivals = possible_matches(logged, new.select(*SERVICE))
         return materialize(rivals.groupBy(*SERVICE, "claimid").agg(*firsts))
 
 
@@ -97,10 +85,6 @@ class AbnormalAmounts(ClaimStreamJob):
             "amount double, baseline_claims long, z_score double",
         )
 
-    def writer(self) -> DataStreamWriter:
-        needed = self.claims().select("claimid", "claim_type", "provider", "received_at", AMOUNT)
-        return each_batch(needed, self.apply)
-
     def apply(self, claims: DataFrame, batch_id: int) -> None:
         self.summaries.append(batch_id, baselines.daily_summaries(claims))
         eves = baselines.running_baselines(self.summaries.read(), include_day=False)
@@ -143,13 +127,10 @@ class ProviderWindows(ClaimStreamJob):
         schema = "claimid string, provider string, claimstartdt date, received_at timestamp"
         return AppendTable(self.spark, self.path("too_late_claims"), schema)
 
-    def writer(self) -> DataStreamWriter:
-        counted = self.claims().select(*self.too_late.schema.names).dropna()
-        return each_batch(counted, self.apply)
-
     def apply(self, claims: DataFrame, batch_id: int) -> None:
         days = self.limits.window_days
-        placed = claims.withColumn("window_start", window_start("claimstartdt", days))
+        complete = claims.select(*self.too_late.schema.names).dropna()
+        placed = complete.withColumn("window_start", window_start("claimstartdt", days))
         in_time = F.datediff(utc_day("received_at"), "window_start") < days + self.late_days
         self.too_late.append(batch_id, placed.where(~in_time))
 
@@ -180,45 +161,54 @@ class ProviderWindows(ClaimStreamJob):
 class VisitsDuringStays(ClaimStreamJob):
     """Joins the two feeds as they arrive, whichever brings its side of a match first.
 
-    Watermarks drop a row from the state once its partners can no longer come. A patient's rows are
-    spread by calendar slot, and the visits of one slot over ``pieces`` more keys. That number is
-    part of the stored state, so changing it takes a new checkpoint.
+    Both sides are logged, and a batch's rows are joined to the logged ones that were received
+    within reach of them and may concern the same patient and calendar slot. Nothing is forgotten,
+    so a row finds its partners however far out of order it lands.
     """
 
     name = "visits_during_stays"
+    needs_order = False
     max_hours_apart = 90 * 24
-    allowed_disorder = "1 day"
-    pieces = 4
-    _MATCH = (
-        "beneid string, visit_claimid string, stay_claimid string, visit_date date, "
-        "matched_at timestamp"
-    )
 
-    def writer(self) -> DataStreamWriter:
-        visits = stays.slotted_visits(typed_claims(self.stream("raw_outpatient")))
-        visits = visits.withColumn("piece", F.spark_partition_id() % self.pieces)
-        visits = visits.withWatermark("visit_received_at", self.allowed_disorder)
-        admitted = stays.slotted_stays(typed_claims(self.stream("raw_inpatient")))
-        admitted = admitted.withColumn("piece", F.explode(F.lit(list(range(self.pieces)))))
-        admitted = admitted.withWatermark("stay_received_at", self.allowed_disorder)
-
-        # Adding an interval follows the session's clock changes, so the bound that limits the
-        # state has a day to spare, and the exact distance is tested in microseconds.
-        visit_time, stay_time = F.col("visit_received_at"), F.col("stay_received_at")
-        bound = F.expr(f"INTERVAL {self.max_hours_apart + 24} HOURS")
-        near = visit_time.between(stay_time - bound, stay_time + bound)
-        apart = F.abs(F.unix_micros(visit_time) - F.unix_micros(stay_time))
-        matches = (
-            visits.join(admitted, [*stays.SLOT_KEY, "piece"])
-            .where(near & (apart <= self.max_hours_apart * 3_600_000_000))
-            .where(stays.visit_is_inside_stay())
-        )
-        matched_at = F.greatest(visit_time, stay_time).alias("matched_at")
-        pairs = matches.select("beneid", "visit_claimid", "stay_claimid", "visit_date", matched_at)
-        return pairs.writeStream.format("parquet").option("path", self.path(self.name))
+    @cached_property
+    def visits(self) -> History:
+        schema = "visit_claimid string, visit_date date, visit_received_at timestamp"
+        return History(self.spark, self.path("visits"), f"beneid string, slot long, {schema}")
+
+    @cached_property
+    def stays(self) -> History:
+        days = "admissiondt date, dischargedt date"
+        schema = f"stay_claimid string, {days}, stay_received_at timestamp"
+        return History(self.spark, self.path("stays"), f"beneid string, slot long, {schema}")
+
+    @cached_property
+    def matches(self) -> AppendTable:
+        schema = "visit_claimid string, stay_claimid string, visit_date date, matched_at timestamp"
+        return AppendTable(self.spark, self.path(self.name), f"beneid string, {schema}")
+
+    def apply(self, claims: DataFrame, batch_id: int) -> None:
+        named, is_stay = claims.dropna(subset="beneid"), F.col("claim_type") == INPATIENT
+        visits = self.visits.add(batch_id, stays.slotted_visits(named.where(~is_stay)))
+        admitted = self.stays.add(batch_id, stays.slotted_stays(named.where(is_stay)))
+        pairs = self._pairs(visits, "visit", self.stays.through(batch_id), "stay")
+        if batch_id:
+            waiting = self.visits.through(batch_id - 1)
+            pairs = pairs.unionByName(self._pairs(admitted, "stay", waiting, "visit"))
+        matched_at = F.greatest("visit_received_at", "stay_received_at")
+        self.matches.append(batch_id, pairs.withColumn("matched_at", matched_at))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._MATCH).parquet(self.path(self.name))
+        return self.matches.read()
+
+    def _pairs(self, new: DataFrame, side: str, logged: DataFrame, other_side: str) -> DataFrame:
+        """The matches between a batch's rows of one side and the logged rows of the other."""
+        reach = self.max_hours_apart * 3_600_000_000
+        received, other = F.unix_micros(f"{side}_received_at"), F.col(f"{other_side}_received_at")
+        span = new.agg(F.min(received) - reach, F.max(received) + reach).first()
+        in_span = logged.where(other.between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+        partners = possible_matches(in_span.drop("added_in"), new.select(*stays.SLOT_KEY))
+        pairs = pair_join(new, partners, stays.SLOT_KEY).where(stays.visit_is_inside_stay())
+        return pairs.where(F.abs(received - F.unix_micros(other)) <= reach)
 
 
 def stream_duplicate_claims(

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.jobs import STREAMS
+from claimsift.plans import upkeep
+from claimsift.sources.deliveries import UnknownArrival
 from claimsift.sources.tables import table_path
 from claimsift.streaming import alerts, intake, rules
 from tests.comparing import assert_matches_sql, assert_same_rows, files_in, rows_of
@@ -64,7 +66,7 @@ def check_restarts(history, folder, name):
     assert_matches_sql(restarted().result(), history.dir, STATEMENTS.get(name, f"stream_{name}"))
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", [name for name, job in STREAMS.items() if job.tables])
 def test_a_crash_and_an_idle_run_change_nothing(history, tmp_path, side_by_side, name):
     side_by_side(partial(check_restarts, history, tmp_path), name)
 
@@ -170,14 +172,34 @@ def test_visits_and_stays_meet_in_either_order_within_90_days(spark, tables, out
     )
 
 
-def test_rows_too_far_out_of_order_for_the_join_are_counted(spark, tables, output_dir):
-    def dropped_of_delivery(days):
-        arrival = {"received_at": moment(days)}
-        tables.add(raw_outpatient=[claim(**arrival)], raw_inpatient=[stay(0, 5, **arrival)])
-        [batch] = rules.VisitsDuringStays(spark, tables.dir, output_dir).run_once()
-        return batch["dropped_rows"]
+def test_rows_find_their_partners_however_far_out_of_order_they_land(spark, tables, output_dir):
+    def visit(claimid, days):
+        return claim(claimid=claimid, start=2, beneid="B", received_at=moment(days))
 
-    assert [dropped_of_delivery(days) > 0 for days in (500, 501, 10)] == [False, False, True]
+    job = rules.VisitsDuringStays(spark, tables.dir, output_dir)
+    newest = {"received_at": moment(100)}
+    tables.add(raw_outpatient=[claim(**newest)], raw_inpatient=[stay(0, 5, beneid="B", **newest)])
+    query = job.start(every="0 seconds")
+    try:
+        for visits in (
+            [visit("three days behind", 97), visit("a year on", 500)],
+            [visit("old", 11)],
+            [],
+        ):
+            query.processAllAvailable()
+            tables.add(raw_outpatient=visits)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(rows_of(job.result(), "visit_claimid")) == [("old",), ("three days behind",)]
+
+
+def test_a_backfill_loses_no_row_without_an_arrival_time(spark, tables):
+    tables.add(raw_outpatient=[claim(start=days) for days in (0, 5, 9)] + [claim(received_at=None)])
+    assert_matches_sql(intake.curate_new_claims(spark, tables.dir), tables.dir, "curate_claims")
+    for job in (rules.stream_duplicate_claims, upkeep.merge_claim_corrections):
+        with pytest.raises(UnknownArrival, match="1 rows have no received_at"):
+            job(spark, tables.dir)
 
 
 def test_a_case_stays_open_across_runs_until_a_full_quiet_week(spark, tables, output_dir):
