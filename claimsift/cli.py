@@ -18,12 +18,19 @@ from claimsift.models.xgboost_json import from_xgboost
 from claimsift.operators.quality import QualityGateFailed
 from claimsift.operators.rules import Limits
 from claimsift.plans import stages
-from claimsift.plans.daily_run import FIRST_WAIT_SECONDS, StageFailed, run_all_stages
+from claimsift.plans.daily_run import (
+    FIRST_WAIT_SECONDS,
+    StageFailed,
+    run_all_stages,
+    run_stages_into_database,
+)
 from claimsift.reporting import Figures, log
 from claimsift.session import build_session
 from claimsift.sources import files
 from claimsift.sources.alert_tables import ALERTS_TABLE, AlertTables
-from claimsift.sources.database import Database
+from claimsift.sources.database import Database, StageExport
+from claimsift.sources.deliveries import UnknownArrival
+from claimsift.sources.layers import CURATED_LAYER, TARGET_FILE_BYTES
 from claimsift.sources.tables import SchemaMismatch, store, table_path
 
 _SHOWN_ROWS = 20
@@ -34,6 +41,7 @@ _REFUSALS = (
     StageFailed,
     ModelUnavailable,
     SchemaMismatch,
+    UnknownArrival,
     FileExistsError,
     FileNotFoundError,
 )
@@ -80,10 +88,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run all five stages with retries, resuming a run that broke off, and show the report."""
-    return run_all_stages(
-        spark, args.data_dir, args.lake_dir, args.run_id, args.first_wait, _limits(args)
-    )
+    """Run all stages with retries, resuming a run that broke off, and show the report."""
+    settings = args.data_dir, args.lake_dir, args.run_id, args.first_wait, _limits(args)
+    if args.database:
+        run_stages_into_database(spark, *settings, args.database)
+        return StageExport(spark, args.database).summary()
+    return run_all_stages(spark, *settings)
 
 
 def _curate(spark: SparkSession, args: Namespace) -> Figures:
@@ -113,6 +123,11 @@ def _alert(spark: SparkSession, args: Namespace) -> Figures:
     return stages.alert_stage(spark, args.lake_dir)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files that incremental runs have left in the curated layer."""
+    return CURATED_LAYER.compact(spark, args.lake_dir, args.target_bytes)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the per-rule report over the production alerts."""
     if not files.exists(spark, table_path(args.lake_dir, ALERTS_TABLE)):
@@ -155,8 +170,10 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{folder}-dir", required=True, help=_FOLDERS[folder])
         return added
 
-    run = _with_limits(command("run", _run, "data", "lake"))
-    run.add_argument("--run-id", help="the run to start or resume (default: today's UTC date)")
+    run = _with_database(_with_limits(command("run", _run, "data", "lake")))
+    run.add_argument(
+        "--run-id", help="the run to start or resume (default: an unfinished one, or today's date)"
+    )
     run.add_argument(
         "--first-wait", type=float, default=FIRST_WAIT_SECONDS, help="seconds until the first retry"
     )
@@ -167,6 +184,9 @@ def _parser() -> ArgumentParser:
     _with_database(command("load", _load, "lake"))
     command("alert", _alert, "lake")
     command("report", _report, "lake")
+    command("compact", _compact, "lake").add_argument(
+        "--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a merged file"
+    )
 
     job = _with_database(command("job", _job, "data"))
     job.add_argument("name", choices=JOBS, metavar="name", help="see the list command")

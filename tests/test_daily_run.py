@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,9 +14,9 @@ from claimsift.plans import daily_run, stages
 from claimsift.plans.daily_run import StageFailed, run_all_stages
 from claimsift.schemas import STAGE
 from claimsift.sources.alert_tables import AlertTables
-from claimsift.sources.database import trial_database
+from claimsift.sources.database import StageExport, trial_database
 from tests.comparing import rows_of
-from tests.made_up import claim, label, moment, staged, stump
+from tests.made_up import DAY_0, claim, label, moment, staged, stump
 
 REPORT = [("DUPLICATE_CLAIM", 2, 0.881, 500.0, 1, 2, 1)]
 
@@ -35,16 +36,19 @@ def waits(monkeypatch):
     return waited
 
 
+def crashing_after(step):
+    def run_and_crash(*args):
+        step(*args)
+        raise OSError("lost the connection")
+
+    return run_and_crash
+
+
 def test_a_failing_stage_is_retried_twice_then_named_and_later_resumed(
     spark, data_dir, output_dir, waits, monkeypatch
 ):
     load_stage = stages.load_stage
-
-    def load_and_crash(*args):
-        load_stage(*args)
-        raise OSError("lost the connection")
-
-    monkeypatch.setattr(stages, "load_stage", load_and_crash)
+    monkeypatch.setattr(stages, "load_stage", crashing_after(load_stage))
     with pytest.raises(StageFailed, match="lost the connection") as failure:
         run_all_stages(spark, data_dir, output_dir, "monday", first_wait_seconds=30)
     assert (failure.value.stage, waits) == ("load", [30, 60])
@@ -56,6 +60,39 @@ def test_a_failing_stage_is_retried_twice_then_named_and_later_resumed(
     assert rows_of(run_all_stages(spark, data_dir, output_dir, "monday")) == REPORT
 
 
+def test_a_run_without_an_id_is_resumed_on_a_later_day(
+    spark, data_dir, output_dir, waits, monkeypatch
+):
+    def run_on(day, failing=None):
+        with monkeypatch.context() as patch:
+            patch.setattr(daily_run, "datetime", Mock(now=lambda zone: moment(day)))
+            if failing:
+                patch.setattr(stages, failing, crashing_after(getattr(stages, failing)))
+            return rows_of(run_all_stages(spark, data_dir, output_dir))
+
+    for day, stage in enumerate(["load", "alert"]):
+        with pytest.raises(StageFailed, match=f"Stage {stage}"):
+            run_on(day, f"{stage}_stage")
+    assert run_on(2) == REPORT
+    assert [path.name for path in Path(output_dir, "runs").iterdir()] == [str(DAY_0)]
+
+
+def test_a_failed_export_is_retried_and_resumed_without_doubling_rows(
+    spark, data_dir, output_dir, waits, monkeypatch, tmp_path
+):
+    with trial_database(spark) as database:
+        settings = tmp_path / "database.json"
+        settings.write_text(json.dumps(vars(database)))
+        run = ["run", "--data-dir", data_dir, "--lake-dir", output_dir, "--database", str(settings)]
+        for step, loaded in (("_upload", 0), ("summary", 2)):
+            with monkeypatch.context() as patch:
+                patch.setattr(StageExport, step, crashing_after(getattr(StageExport, step)))
+                assert main(run) == 1
+            assert StageExport(spark, database).rows().count() == loaded
+        assert main(run) == 0 and waits == [5, 10] * 2
+        assert StageExport(spark, database).rows().count() == 2
+
+
 def test_each_new_run_appends_its_alerts_and_a_finished_one_is_not_repeated(
     spark, data_dir, output_dir
 ):
