@@ -81,7 +81,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         "distance", mahalanobis_distance(len(COORDINATES))
     )
     kept = F.coalesce(F.col("distance") <= rules.max_distance, F.lit(False))
-    return judged.select("row", "doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept"))
+    return judged.select(
+        "row", "doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept")
+    )
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

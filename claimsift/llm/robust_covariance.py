@@ -2,7 +2,8 @@
 
 The estimate of a group is the mean and covariance of that half of its vectors whose covariance has
 the least determinant. It is found by concentration steps: take the half nearest to the current
-estimate and estimate again (Rousseeuw and Van Driessen, 1999).
+estimate and estimate again (Rousseeuw and Van Driessen, 1999). Half of a group gives a noisy
+estimate, so as usual a last step takes in all vectors that it does not mark as outliers.
 
 A group is dealt into blocks, and each block is searched from several starts. The best block's
 estimate is then concentrated on the whole group. For that, each block sums its vectors' moments by
@@ -34,6 +35,9 @@ _BANDS_PER_DOUBLING = 32
 # The search ends with the first step that lowers the log-determinant by less than this.
 _LEAST_GAIN = 0.005
 
+# The last step takes the vectors within the ellipsoid for this share of a normal distribution.
+_INLIERS = 0.99
+
 
 class Estimate(NamedTuple):
     """A centre, and the matrix that turns deviations from it into uncorrelated unit deviations."""
@@ -54,7 +58,9 @@ def fit_groups(vectors: DataFrame, floor: Sequence[float], block_size: int = 163
     Without it, a coordinate on which half of a group agrees would make all the rest outliers.
     """
     ridge = np.diag(np.square(floor))
-    sizes = vectors.groupBy("group").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    sizes = vectors.groupBy("group").agg(
+        F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
+    )
     dealt = lookup_join(vectors, sizes, ["group"]).withColumn(
         "block", F.pmod(F.hash("vector"), "blocks")
     )
@@ -62,7 +68,9 @@ def fit_groups(vectors: DataFrame, floor: Sequence[float], block_size: int = 163
     def search(block: pa.Table) -> Columns:
         rows = _matrix(block["vector"].combine_chunks(), len(ridge))
         estimate = fit_block(rows[np.lexsort(rows.T)], ridge)
-        return _as_row(block, block["blocks"][0].as_py() == 1, estimate)
+        if block["blocks"][0].as_py() > 1:
+            return _as_row(block, False, estimate)
+        return _as_row(block, True, reweighted(rows, estimate, ridge))
 
     starts = map_groups(dealt, ["group", "block"], search, _ESTIMATE)
     best = starts.groupBy("group").agg(F.min_by(F.struct("*"), "log_determinant").alias("best"))
@@ -111,6 +119,13 @@ def fit_block(vectors: np.ndarray, ridge: np.ndarray) -> Estimate:
     return best
 
 
+def reweighted(vectors: np.ndarray, estimate: Estimate, ridge: np.ndarray) -> Estimate:
+    """The estimate from all vectors that are no outliers under ``estimate``."""
+    limit = chi_square_quantile(len(ridge), _INLIERS)
+    inliers = vectors[estimate.squared_distances(vectors) <= limit]
+    return _from_moments(_moments(inliers), _INLIERS, ridge)
+
+
 @cache
 def chi_square_quantile(degrees: int, share: float) -> float:
     """The value below which ``share`` of a chi-square distribution lies."""
@@ -132,24 +147,29 @@ def _concentrate_groups(blocks: DataFrame, estimates: DataFrame, ridge: np.ndarr
             vectors, centre, whitening = (
                 _matrix(block[name], dimensions) for name in ("vectors", "centre", "whitening")
             )
-            distances = Estimate(centre, whitening, 0).squared_distances(vectors)
-            bands = np.floor(_BANDS_PER_DOUBLING * np.log2(distances + 1e-9)).astype(np.int64)
+            bands = _band(Estimate(centre, whitening, 0).squared_distances(vectors))
             order = np.argsort(bands)
             firsts = np.flatnonzero(run_starts(bands[order]))
-            sums = np.array([_moments(band).ravel() for band in np.split(vectors[order], firsts[1:])])
+            sums = np.array(
+                [_moments(band).ravel() for band in np.split(vectors[order], firsts[1:])]
+            )
             names = block.select(described).take(np.zeros_like(firsts))
             yield *names.columns, bands[order][firsts], *sums.T
 
     def estimate_again(group: pa.Table) -> Columns:
-        sums = np.column_stack(group.sort_by("band").select(moments).columns)
+        group = group.sort_by("band")
+        sums = np.column_stack(group.select(moments).columns)
         counts, total = sums[:, 0], round(sums[:, 0].sum())
         support = _support(total, dimensions)
         # The band in which the nearest half ends counts in part.
         shares = ((support - np.cumsum(counts)) / counts + 1).clip(0, 1)
         nearest = (shares @ sums).reshape(dimensions + 1, -1)
         estimate = _from_moments(nearest, support / total, ridge)
-        gain = group["log_determinant"][0].as_py() - estimate.log_determinant
-        return _as_row(group, gain < _LEAST_GAIN, estimate)
+        if group["log_determinant"][0].as_py() - estimate.log_determinant >= _LEAST_GAIN:
+            return _as_row(group, False, estimate)
+        inside = group["band"].to_numpy() <= _band(chi_square_quantile(dimensions, _INLIERS))
+        inliers = (inside @ sums).reshape(dimensions + 1, -1)
+        return _as_row(group, True, _from_moments(inliers, _INLIERS, ridge))
 
     per_block = estimates.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     schema = "group long, blocks int, log_determinant double, band long, " + ", ".join(
@@ -160,6 +180,10 @@ def _concentrate_groups(blocks: DataFrame, estimates: DataFrame, ridge: np.ndarr
     return map_groups(bands, ["group"], estimate_again, _ESTIMATE)
 
 
+def _band(squared_distances: np.ndarray | float) -> np.ndarray:
+    return np.floor(_BANDS_PER_DOUBLING * np.log2(squared_distances + 1e-9)).astype(np.int64)
+
+
 def _support(count: int, dimensions: int) -> int:
     """How many vectors an estimate rests on: the number that resists the most outliers."""
     return min(count, (count + dimensions + 1) // 2)
