@@ -4,7 +4,7 @@ An item is contained in a document to the share of its word shingles that the do
 Jaccard similarity of a short item and a long document is near zero whatever that share is, so
 MinHash signatures of one fixed length cannot find it. Here their lengths follow the sizes:
 
-* Items are partitioned by size, in powers of two. Each partition has its own length ``k`` of bottom-k
+* Items are partitioned by size, in powers of two. Each partition has its own length of bottom-k
   MinHash sketch: so long that a document which holds enough of an item must match several values.
 * A document is searched only in the partitions that it is large enough for, and its sketch is all
   its hashes up to the largest in their sketches.
@@ -49,7 +49,9 @@ class Containment:
     def shingles(self) -> Column:
         """The distinct shingles of the column ``words``, as texts."""
         starts = F.sequence(F.lit(1), F.size("words") - self.shingle_words + 1)
-        spelled = F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at, self.shingle_words)))
+        spelled = F.transform(
+            starts, lambda at: F.concat_ws(" ", F.slice("words", at, self.shingle_words))
+        )
         return F.array_distinct(spelled)
 
     def with_words(self, rows: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def find_contamination(
     docs: DataFrame, items: DataFrame, containment: Containment = Containment()
 ) -> DataFrame:
     """The pairs of a document and an item of ``item_id`` and ``text`` that it holds: ``row``,
-    ``doc_id``, ``item_id``, ``n_shingles`` (the item's), ``n_shared`` and their ratio ``containment``.
+    ``doc_id``, ``item_id``, ``n_shingles`` (the item's), ``n_shared`` and ``containment``.
 
     Null and empty texts, and those shorter than a shingle, hold nothing and are held by nothing.
     Repeated rows of either table give one pair, and ids may be null. An empty table gives no pairs.
@@ -79,12 +81,16 @@ def find_contamination(
     texts = docs.select(row_key(), doc_id(), "text")
     named = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
     items = stored(containment.with_words(named).withColumn("shingles", containment.shingles()))
-    candidates = stored(_search(texts.drop("doc_id"), stored(_sketches(items, containment)), containment))
+    candidates = stored(
+        _search(texts.drop("doc_id"), stored(_sketches(items, containment)), containment)
+    )
 
     suspects = join_few(texts, stored(candidates.select("row").distinct()), "row", "semi")
     # Only the words are shuffled; a document is then shingled once for all its items.
     sought = lookup_join(candidates, items.select("item", "item_id", "shingles"), ["item"])
-    by_document = sought.groupBy("row").agg(F.collect_list(F.struct("item_id", "shingles")).alias("sought"))
+    by_document = sought.groupBy("row").agg(
+        F.collect_list(F.struct("item_id", "shingles")).alias("sought")
+    )
     compared = containment.with_words(suspects.join(by_document, "row")).withColumn(
         "present", F.array_intersect(containment.shingles(), F.flatten("sought.shingles"))
     )

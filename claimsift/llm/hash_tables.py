@@ -143,7 +143,7 @@ def _split(hashes: np.ndarray, bits: int, kind: np.dtype) -> tuple[np.ndarray, n
 
 
 def _packed(hashes: np.ndarray, sums: np.ndarray) -> bytes:
-    """Differences of sorted hashes, byte by byte, and then the rows: a form that compresses well."""
+    """Differences of sorted hashes, byte by byte, and then the rows, which compresses well."""
     steps = np.diff(hashes, prepend=np.uint64(0))
     return steps.view(np.uint8).reshape(-1, 8).T.tobytes() + sums.T.tobytes()
 

@@ -67,15 +67,14 @@ class JaccardJoin:
         self._texts = docs.select(row_key(), doc_id(), "text")
         self._profiles = stored(self._profile(RareFirst(self._texts, shingle_words, order_slots)))
         self._copies = stored(self._find_copies())
-        self._distinct = join_few(self._profiles.where("size > 0"), self._copies, "row", "anti")
         self._followers = stored(self._follow(stored(self._choose_leaders())))
-        self._candidates = stored(candidate_pairs(self._entries(), float(self._threshold)))
+        self.candidates = stored(candidate_pairs(self._entries(), float(self._threshold)))
 
     def groups(self) -> DataFrame:
         """For each row: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
         links lead to, its own included), ``component_size`` and ``is_first``, which holds for one
         row of each component and for its repeats."""
-        linked = self._compare(self._candidates, every_link=False)
+        linked = self._compare(self.candidates, every_link=False)
         roots = stored(connected_components(linked.select("a", "b")).toDF("family", "root"))
         families = self._followers.select(F.col("row").alias("set"), "family")
         rows = join_few(self._rows_with_sets(), families, "set", "left")
@@ -85,7 +84,9 @@ class JaccardJoin:
         named = _named_by_first(rows, "root").withColumnsRenamed(
             {"size": "n_shingles", "first_id": "component_id", "n_rows": "component_size"}
         )
-        return named.select("row", "doc_id", "n_shingles", "component_id", "component_size", "is_first")
+        return named.select(
+            "row", "doc_id", "n_shingles", "component_id", "component_size", "is_first"
+        )
 
     def members(self) -> DataFrame:
         """For each row: ``doc_id``, and as ``set_id`` the smallest id with the same shingles."""
@@ -98,7 +99,7 @@ class JaccardJoin:
         Near copies of one text have links in the square of their number; ``groups`` lists none.
         """
         within = self._followers.select(F.col("family").alias("a"), F.col("family").alias("b"))
-        links = stored(self._compare(self._candidates.union(within.distinct()), every_link=True))
+        links = stored(self._compare(self.candidates.union(within.distinct()), every_link=True))
         names = stored(self._rows_with_sets().groupBy("set").agg(F.min("doc_id").alias("id")))
         for end in "ab":
             links = lookup_join(links, names.toDF(end, f"id_{end}"), [end])
@@ -126,9 +127,11 @@ class JaccardJoin:
         return map_texts(self._texts, profile, _PROFILE)
 
     def _find_copies(self) -> DataFrame:
-        """Each ``row`` whose shingles equal those of another, and the row that stands for the ``set``."""
+        """Each ``row`` with the shingles of another, and the row that stands for the ``set``."""
         rows = self._profiles.where("size > 0").select("row", "fingerprint")
-        sets = rows.groupBy("fingerprint").agg(F.min("row").alias("set"), F.max("row").alias("last"))
+        sets = rows.groupBy("fingerprint").agg(
+            F.min("row").alias("set"), F.max("row").alias("last")
+        )
         copied = lookup_join(rows, sets.where("set != last").drop("last"), ["fingerprint"])
         return copied.where("row != set").select("row", "set").distinct()
 
@@ -143,7 +146,8 @@ class JaccardJoin:
         The sets of about one size that share a least hash vote for the one with the most common
         shingles, which among near copies is the least altered.
         """
-        hashed = self._distinct.select("row", "size", "commonness", F.explode("sketch").alias("hash"))
+        distinct = join_few(self._profiles, self._copies, "row", "anti")
+        hashed = distinct.select("row", "size", "commonness", F.explode("sketch").alias("hash"))
         bucket = F.xxhash64("hash", F.floor(F.log2("size"))).alias("bucket")
         ballots = hashed.select("row", "commonness", bucket)
         favourites = ballots.groupBy("bucket").agg(
@@ -164,7 +168,9 @@ class JaccardJoin:
         sets = self._sets_of(chosen.select(F.explode(F.array("row", "family"))))
         leaders = sets.toDF("family", "leader")
         paired = lookup_join(chosen.join(sets, "row"), leaders, ["family"], skewed_like=chosen)
-        changes = F.concat(F.array_except("shingles", "leader"), F.array_except("leader", "shingles"))
+        changes = F.concat(
+            F.array_except("shingles", "leader"), F.array_except("leader", "shingles")
+        )
         both, differing = (F.size("shingles") + F.size("leader")).cast("long"), F.size("changes")
         least, of = self._threshold.as_integer_ratio()
         is_linked = (both - differing) * of >= (both + differing) * least
@@ -172,16 +178,16 @@ class JaccardJoin:
         return changed.where(is_linked).select("row", "family", "changes")
 
     def _sets_of(self, rows: DataFrame) -> DataFrame:
-        """The sorted ``shingles`` of the few rows that are named, computed again from their texts."""
+        """The sorted ``shingles`` of a few named rows, computed again from their texts."""
         width = self._width
 
         def shingle(batch: pa.RecordBatch) -> Columns:
             sets = shingle_sets(batch["text"], width)
             return batch["row"], as_lists([np.sort(shingles.view(np.int64)) for shingles in sets])
 
-        wanted = stored(rows.toDF("row").distinct())
-        texts = join_few(self._texts.drop("doc_id"), wanted, "row", "semi")
-        return stored(map_texts(texts, shingle, "row long, shingles array<long>").dropDuplicates(["row"]))
+        texts = join_few(self._texts.drop("doc_id"), rows.toDF("row").distinct(), "row", "semi")
+        once = texts.dropDuplicates(["row"])
+        return stored(map_texts(once, shingle, "row long, shingles array<long>"))
 
     def _entries(self) -> DataFrame:
         """The index: an entry per prefix shingle, with those of a leader's followers merged."""
@@ -191,7 +197,8 @@ class JaccardJoin:
             return listed.selectExpr("rank", "family", "size", "size - position AS left")
 
         families = self._followers.select("row", "family")
-        alone = join_few(self._distinct, families, "row", "anti").withColumnRenamed("row", "family")
+        others = self._copies.select("row").union(families.select("row"))
+        alone = join_few(self._profiles, others, "row", "anti").withColumnRenamed("row", "family")
         following = entries(join_few(self._profiles, families, "row")).groupBy("rank", "family")
         return entries(alone).union(following.agg(F.min("size"), F.max("left")))
 
@@ -223,11 +230,15 @@ class JaccardJoin:
 
     def _blocks_of(self, families: DataFrame) -> DataFrame:
         """The members of some families in blocks of bounded size; a leader has no changes."""
-        leaders = families.selectExpr("family AS row", "family", "cast(array() AS array<long>) changes")
+        leaders = families.selectExpr(
+            "family AS row", "family", "cast(array() AS array<long>) changes"
+        )
         members = leaders.unionByName(lookup_join(self._followers, families, ["family"], "semi"))
         load = F.greatest(F.count("*") / _BLOCK_MEMBERS, F.sum(F.size("changes")) / _BLOCK_CHANGES)
         counts = members.groupBy("family").agg(F.ceil(load).alias("blocks"))
-        dealt = lookup_join(members, counts, ["family"]).withColumn("block", F.pmod("row", "blocks"))
+        dealt = lookup_join(members, counts, ["family"]).withColumn(
+            "block", F.pmod("row", "blocks")
+        )
         gathered = F.collect_list(F.struct("row", "changes")).alias("members")
         return dealt.groupBy("family", "block").agg(gathered).drop("block")
 
@@ -251,7 +262,7 @@ def drop_near_duplicates(
 
 
 def _named_by_first(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``first_id``, ``n_rows`` and ``is_first`` for the rows with shingles that share ``key``."""
+    """Add ``first_id``, ``n_rows`` and ``is_first`` by ``key``; an empty set stays alone."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
     groups = rows.where("size > 0").groupBy(key).agg(first, F.count("*").alias("n_rows"))
     return lookup_join(rows, groups.where("n_rows > 1"), [key], "left").withColumns(

@@ -129,7 +129,9 @@ class KneserNey:
             if length < len(self.orders):
                 total, discounted = np.roll(rows[:, _CONTEXT_TOTAL:], 1, axis=0).T
         base = (seen + 1) / (self.tokens + self.vocabulary + 1)
-        terms = np.ones(len(seen), int), (seen > 0).astype(int), np.log10(base), np.log10(probability)
+        terms = np.ones(len(seen), int), (seen > 0).astype(int), np.log10(base), np.log10(
+            probability
+        )
         for term in terms:
             term[starts] = 0
         return [np.add.reduceat(term, starts) for term in terms]
@@ -182,7 +184,10 @@ def _summary(columns: np.ndarray) -> list[float]:
     """The occurrences, the total count, the n-grams, and those with a count of 1, 2, 3 and 4."""
     counts = _counts(columns)
     rare = [np.count_nonzero(counts == count) for count in (1, 2, 3, 4)]
-    return [float(x) for x in (columns[_OCCURRENCES].sum(), counts.sum(), np.count_nonzero(counts), *rare)]
+    return [
+        float(x)
+        for x in (columns[_OCCURRENCES].sum(), counts.sum(), np.count_nonzero(counts), *rare)
+    ]
 
 
 def _estimate_discounts(rare: list[float]) -> list[float]:
@@ -190,7 +195,9 @@ def _estimate_discounts(rare: list[float]) -> list[float]:
     if not all(rare):
         return _PLAIN_DISCOUNTS
     scale = rare[0] / (rare[0] + 2 * rare[1])
-    found = [round(count - (count + 1) * scale * rare[count] / rare[count - 1], 4) for count in (1, 2, 3)]
+    found = [
+        round(count - (count + 1) * scale * rare[count] / rare[count - 1], 4) for count in (1, 2, 3)
+    ]
     return [0, *found] if min(found) > 0 else _PLAIN_DISCOUNTS
 
 

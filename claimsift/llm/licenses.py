@@ -32,9 +32,9 @@ _EXAMPLES_PER_FAMILY = 160
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """A paragraph is a finding if its likeliest class is a family with at least ``min_probability``.
-    It is confirmed if it has ``min_similarity`` of the word pairs of one of that family's templates.
-    """
+    """A paragraph is a finding if its likeliest class is a family, with ``min_probability`` at
+    least. It is confirmed if it has ``min_similarity`` of the word pairs of one of that family's
+    templates."""
 
     classifier: ParagraphClassifier
     templates: Mapping[str, Sequence[frozenset]]
@@ -54,8 +54,12 @@ class LicenseScanner:
         likeliest, highest = probabilities.argmax(axis=1), probabilities.max(axis=1)
         found = [[] for _ in texts]
         for number in np.flatnonzero((likeliest > 0) & (highest >= self.min_probability)):
-            family, pairs = self.classifier.classes[likeliest[number]], _word_pairs(paragraphs[number])
-            shares = (len(pairs & wording) / len(wording) for wording in self.templates.get(family, []))
+            family, pairs = self.classifier.classes[likeliest[number]], _word_pairs(
+                paragraphs[number]
+            )
+            shares = (
+                len(pairs & wording) / len(wording) for wording in self.templates.get(family, [])
+            )
             similarity = max(shares, default=0.0)
             row, *place = places[number]
             confirmed = similarity >= self.min_similarity
@@ -76,7 +80,9 @@ def train_scanner(
     (null for unknown) are added, if given.
     """
     templates = templates or license_notices.templates()
-    wordings = {family: list(filter(None, map(_word_pairs, texts))) for family, texts in templates.items()}
+    wordings = {
+        family: list(filter(None, map(_word_pairs, texts))) for family, texts in templates.items()
+    }
     beginning = F.left(whole_text(), F.lit(_EXAMPLE_CHARACTERS)).alias("text")
     sample = training_sample(docs.select(beginning), max_examples).collect()
     random = Random(0)
@@ -111,9 +117,13 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner) -> DataFrame:
     def scan(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], scanner.findings(batch["text"].to_pylist())
 
-    scanned = map_texts(docs.select(doc_id(), whole_text()), scan, f"doc_id long, findings {_FINDINGS}")
+    scanned = map_texts(
+        docs.select(doc_id(), whole_text()), scan, f"doc_id long, findings {_FINDINGS}"
+    )
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    ranked = F.transform(confirmed, lambda one: F.struct(one.probability, one.family.alias("family")))
+    ranked = F.transform(
+        confirmed, lambda one: F.struct(one.probability, one.family.alias("family"))
+    )
     return scanned.select(
         "doc_id",
         F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)).alias("license"),

@@ -90,9 +90,14 @@ class LineIndex:
         is_owned = F.expr("high = run_high AND low = run_low AND doc_id <=> owner")
         repeats = f"repeats/{uuid.uuid4().hex}"
         # The document is part of this join's key, so a line that is everywhere is spread out.
-        lines.join(owners.hint("merge"), is_owned, "anti").write.parquet(f"{self._folder}/{repeats}")
+        lines.join(owners.hint("merge"), is_owned, "anti").write.parquet(
+            f"{self._folder}/{repeats}"
+        )
         levels[0].append(run)
-        state = self._state | {"levels": levels, "repeats": self._state["repeats"] | {batch: repeats}}
+        state = self._state | {
+            "levels": levels,
+            "repeats": self._state["repeats"] | {batch: repeats},
+        }
         record = f"{self._folder}/batch-{len(state['repeats']):09d}.json"
         files.write_text(self._spark, record, json.dumps(state))
         self._state = state
@@ -141,7 +146,8 @@ class LineIndex:
         with self._table_name() as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({_RUN}) USING parquet CLUSTERED BY (high, low)"
-                f" SORTED BY (high, low) INTO {self._state['buckets']} BUCKETS LOCATION '{location}'"
+                f" SORTED BY (high, low) INTO {self._state['buckets']} BUCKETS"
+                f" LOCATION '{location}'"
             )
             return self._spark.table(name)
 

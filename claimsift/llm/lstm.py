@@ -66,7 +66,9 @@ class BiLstm:
             cells += entry * candidate
             squashed = np.tanh(cells)
             if traces is not None:
-                traces.append(Trace(inputs.copy(), gates.copy(), earlier_cells, squashed, release * squashed))
+                traces.append(
+                    Trace(inputs.copy(), gates.copy(), earlier_cells, squashed, release * squashed)
+                )
             onward, backward = self.output @ np.multiply(release, squashed, out=hidden)
             scores[step] += onward
             scores[~step] += backward
@@ -75,7 +77,7 @@ class BiLstm:
     def gradients(
         self, symbols: np.ndarray, traces: list[Trace], of_scores: np.ndarray
     ) -> dict[str, np.ndarray]:
-        """Propagate the gradient of a loss by the scores back through time, to each weight array."""
+        """Propagate the gradient of a loss by the scores back through time, to the weights."""
         units = self.output.shape[2]
         of_gates, of_output = np.zeros_like(self.gates), np.zeros_like(self.output)
         of_embedded = np.zeros((len(self.embedding), *symbols.shape), np.float32)
@@ -87,7 +89,9 @@ class BiLstm:
             of_hidden = of_hidden + self.output.swapaxes(1, 2) @ of_step
             of_cells = of_cells + of_hidden * release * (1 - np.square(trace.squashed_cells))
             of_opening = of_cells * candidate, of_cells * trace.earlier_cells
-            of_sums = np.concatenate([*of_opening, of_hidden * trace.squashed_cells, of_cells * entry], 1)
+            of_sums = np.concatenate(
+                [*of_opening, of_hidden * trace.squashed_cells, of_cells * entry], 1
+            )
             sigmoids = trace.gates[:, : 3 * units]
             of_sums[:, : 3 * units] *= 2 * sigmoids * (1 - sigmoids)
             of_sums[:, 3 * units :] *= 1 - np.square(candidate)

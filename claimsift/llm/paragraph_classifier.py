@@ -54,11 +54,17 @@ class ParagraphClassifier:
         counts for nothing, however long it is.
         """
         classes = [UNKNOWN, *sorted(set(labels) - {UNKNOWN})]
-        texts, targets = pa.array(texts, pa.string()), np.array(list(map(classes.index, labels)), int)
+        texts, targets = pa.array(texts, pa.string()), np.array(
+            list(map(classes.index, labels)), int
+        )
         held_out = np.random.default_rng(0).permutation(len(texts)) % _HELD_OUT_EVERY == 1
-        grams, uses = np.unique(word_ngrams(texts.filter(~held_out & (targets > 0)))[1], return_counts=True)
+        grams, uses = np.unique(
+            word_ngrams(texts.filter(~held_out & (targets > 0)))[1], return_counts=True
+        )
         vocabulary = grams[uses > 1]
-        model = cls(classes, vocabulary, np.zeros((len(vocabulary), len(classes))), np.zeros(len(classes)))
+        model = cls(
+            classes, vocabulary, np.zeros((len(vocabulary), len(classes))), np.zeros(len(classes))
+        )
         model._fit(texts.filter(~held_out), targets[~held_out])
         return model._calibrated(texts.filter(held_out), targets[held_out])
 
@@ -86,7 +92,9 @@ class ParagraphClassifier:
         transposed = columns[by_column], rows[by_column]
         optimizer = Adam({"weights": self.weights, "bias": self.bias})
         for _ in range(_STEPS):
-            errors = softmax(self._scores(rows, columns, len(texts))) - np.eye(len(self.bias))[targets]
+            errors = softmax(
+                self._scores(rows, columns, len(texts))
+            ) - np.eye(len(self.bias))[targets]
             errors /= max(len(texts), 1)
             of_weights = _sparse_product(*transposed, errors, len(self.weights))
             of_weights += _WEIGHT_DECAY * self.weights
@@ -106,7 +114,9 @@ class ParagraphClassifier:
         return replace(self, weights=scale * self.weights, bias=scale * self.bias + shift * unknown)
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, count: int) -> np.ndarray:
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, count: int
+) -> np.ndarray:
     """A matrix of ``count`` rows with ones in the given cells, sorted by row, times ``dense``."""
     firsts = np.flatnonzero(run_starts(rows))
     result = np.zeros((count, dense.shape[1]))

@@ -24,13 +24,16 @@ _MARKS = {
 }
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 20_000) -> SpanTagger:
+def train_tagger(labelled: DataFrame, max_examples: int = 20_000, **training: int) -> SpanTagger:
     """Fit a tagger on at most ``max_examples`` passages with ``text`` and ``spans``, an array of
-    ``kind``, ``start`` and ``end``. Kinds are free; null is an empty text, or no spans."""
+    ``kind``, ``start`` and ``end``. Kinds are free; null is an empty text, or no spans.
+    ``training`` are the settings of ``SpanTagger.train``."""
     sample = training_sample(labelled.select(whole_text(), "spans"), max_examples).collect()
-    return SpanTagger.train(
-        [(text, [Span(one.kind, one.start, one.end) for one in spans or []]) for text, spans in sample]
-    )
+    examples = [
+        (text, [Span(span.kind, span.start, span.end) for span in spans or []])
+        for text, spans in sample
+    ]
+    return SpanTagger.train(examples, **training)
 
 
 def bootstrap_tagger(docs: DataFrame, max_passages: int = 2000) -> SpanTagger:

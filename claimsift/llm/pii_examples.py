@@ -27,7 +27,12 @@ _FORMS = {
         "{w}.{w} (at) {w} (dot) com",
     ],
     "ip": ["{b}.{b}.{b}.{b}", "<{b}.{b}.{b}.{b}>:9999", "{b}[.]{b}[.]{b}[.]{b}"],
-    "card": ["9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999"],
+    "card": [
+        "9999999999999999",
+        "9999 9999 9999 9999",
+        "9999-9999-9999-9999",
+        "9999.9999.9999.9999",
+    ],
     "phone": [
         "+1 (999) 999-9999",
         "+99 99 9999 9999",
@@ -94,7 +99,9 @@ def _example(words: list[str], random: Random) -> Example:
     middle = random.randrange(len(words) + 1)
     before = " ".join([*words[max(middle - random.randrange(8), 0) : middle], lead])
     after = " ".join(words[middle : middle + random.randrange(8)])
-    text = before + value + trail + random.choice([" ", " ", ". ", ", ", "\n"]) * bool(after) + after
+    text = before + value + trail + random.choice(
+        [" ", " ", ". ", ", ", "\n"]
+    ) * bool(after) + after
     return text, [Span(kind, len(before), len(before) + len(value))] if kind else []
 
 

@@ -30,7 +30,9 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     for kind, pattern in PATTERNS.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)):
             matches = _matches(pattern, texts[row].as_py())
-            found[row] += [Span(kind, *match.span()) for match in matches if is_valid(kind, match[0])]
+            found[row] += [
+                Span(kind, *match.span()) for match in matches if is_valid(kind, match[0])
+            ]
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 

@@ -74,10 +74,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that links of at least 75% shared five-word shingles connect."""
     groups = JaccardJoin(read_corpus_table(spark, data_dir)).groups()
-    return groups.select("doc_id", F.col("n_shingles").cast("long"), "component_id", "component_size")
+    return groups.select(
+        "doc_id", F.col("n_shingles").cast("long"), "component_id", "component_size"
+    )
 
 
-def kneser_ney_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kneser_ney_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score every document by a trigram model of the six in seven that are not held out."""
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
@@ -128,3 +132,20 @@ def store_token_ids(
     write_token_store(docs, folder, tokenizer_path or tokenizer_file(), end_id=2)
     stored = read_token_store(spark, folder)
     return stored.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_outliers,
+        archive_pages,
+        pack_sequences,
+        personal_data,
+        jaccard_groups,
+        kneser_ney_scores,
+        dedup_lines,
+        benchmark_leaks,
+        license_families,
+        store_token_ids,
+    )
+}

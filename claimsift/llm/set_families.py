@@ -1,7 +1,7 @@
 """Sets that are held as small changes to a leader, and overlaps derived from the leaders' overlap.
 
-With ``a = p + da`` and ``b = q + db`` as 0/1 vectors, ``a.b = p.q + da.q + p.db + da.db``. The large
-term ``p.q`` is computed once for two families, and the others involve only the changed shingles.
+With ``a = p + da`` and ``b = q + db`` as 0/1 vectors, ``a.b = p.q + da.q + p.db + da.db``. The
+large term ``p.q`` is computed once for two families; the others involve only the changed shingles.
 """
 
 from fractions import Fraction
@@ -48,7 +48,9 @@ class Family(NamedTuple):
         in_both = ours[positions_in(sorted_distinct(other.changed), ours) >= 0]
         for start in range(0, len(in_both), _SHINGLES_PER_PRODUCT):
             shingles = in_both[start : start + _SHINGLES_PER_PRODUCT]
-            overlaps += (self._changes_to(shingles) @ other._changes_to(shingles).T).astype(np.int64)
+            overlaps += (
+                self._changes_to(shingles) @ other._changes_to(shingles).T
+            ).astype(np.int64)
         return overlaps
 
     def _gain_with(self, other: Self) -> np.ndarray:

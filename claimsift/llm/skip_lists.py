@@ -37,7 +37,9 @@ def prefix_length(size: int, threshold: float) -> int:
     return size - math.ceil(least_left - _SLACK) + 1
 
 
-def candidate_pairs(entries: DataFrame, threshold: float, piece_entries: int = 1 << 16) -> DataFrame:
+def candidate_pairs(
+    entries: DataFrame, threshold: float, piece_entries: int = 1 << 16
+) -> DataFrame:
     """The pairs ``a`` < ``b`` of families that may hold similar sets.
 
     An entry is a ``rank``, a ``family`` with that shingle in a prefix, a lower bound on that set's
@@ -122,6 +124,8 @@ def _probe(
         n_read = np.searchsorted(positions, (block << 32) - sizes[probe], "right") - starts
         for part in slices(n_read, _PAIRS_PER_BATCH):
             x, y = np.repeat(probe[part], n_read[part]), index[ranges(starts[part], n_read[part])]
-            once = np.where(sizes[x] == sizes[y], families[x] > families[y], families[x] != families[y])
+            once = np.where(
+                sizes[x] == sizes[y], families[x] > families[y], families[x] != families[y]
+            )
             x, y = x[once], y[once]
             yield *np.sort([families[x], families[y]], axis=0), sizes[x] + sizes[y]

@@ -40,7 +40,7 @@ Example = tuple[str, Sequence[Span]]
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """Tag 0 is outside; tags ``2k + 1`` and ``2k + 2`` begin and continue a span of ``kinds[k]``."""
+    """Tag 0 is outside; ``2k + 1`` and ``2k + 2`` begin and continue a span of ``kinds[k]``."""
 
     kinds: list[str]
     network: BiLstm
@@ -50,14 +50,16 @@ class SpanTagger:
     def train(cls, examples: Sequence[Example], units: int = 12, steps: int = 500) -> Self:
         """Fit a tagger to texts with labelled spans, by the likelihood of paths and of single tags.
 
-        Each step takes stretches of the examples, most of them around a span. Training is repeatable.
+        Each step takes stretches of the examples, many of them around a span. It is repeatable.
         """
         random = np.random.default_rng(0)
         kinds = sorted({span.kind for _, spans in examples for span in spans})
         n_tags = 2 * len(kinds) + 1
         network = BiLstm.untrained(_SYMBOLS, 8, units, n_tags, random)
         for row, test in enumerate((str.isdigit, str.islower, str.isupper, str.isspace)):
-            network.embedding[row, :-1] = [2 * test(chr(code)) - 0.5 for code in range(_SYMBOLS - 1)]
+            network.embedding[row, :-1] = [
+                2 * test(chr(code)) - 0.5 for code in range(_SYMBOLS - 1)
+            ]
         transitions = np.zeros((n_tags, n_tags), np.float32)
         optimizer = Adam(vars(network) | {"transitions": transitions})
         for step, (symbols, tags) in zip(range(steps), _training_batches(examples, kinds, random)):
@@ -65,7 +67,9 @@ class SpanTagger:
             scores = network.scores(symbols, traces)
             of_scores, of_transitions = crf.likelihood_gradients(scores, transitions, tags)
             of_scores += softmax(scores, axis=1) - (tags[:, None] == np.arange(n_tags)[:, None])
-            gradients = network.gradients(symbols, traces, of_scores) | {"transitions": of_transitions}
+            gradients = network.gradients(symbols, traces, of_scores) | {
+                "transitions": of_transitions
+            }
             size = 1 + np.sqrt(sum(np.square(gradient).sum() for gradient in gradients.values()))
             rate = 0.03 * min(1, 2 * (1 - step / steps))
             optimizer.step({name: gradient / size for name, gradient in gradients.items()}, rate)

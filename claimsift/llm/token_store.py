@@ -183,7 +183,9 @@ def _read_file(folder: str, name: str, start: int, wanted: list[int] | None) ->
             raise DamagedStore(f"{name} does not end as a token file does.")
         digest, width, index_offset, count, _ = _FOOTER.unpack(footer)
         decompressor = _decompressor(folder, digest)
-        index = np.frombuffer(file.read_at(count * _INDEX_ENTRY.itemsize, index_offset), _INDEX_ENTRY)
+        index = np.frombuffer(
+            file.read_at(count * _INDEX_ENTRY.itemsize, index_offset), _INDEX_ENTRY
+        )
         starts = start + bounds_of(index["n_tokens"])[:-1]
         if wanted is not None:
             chosen = index["has_id"] & np.isin(index["doc_id"], wanted)
@@ -204,5 +206,7 @@ def _decompressor(folder: str, digest: bytes) -> zstandard.ZstdDecompressor:
     with storage.open_for_reading(_dictionary_path(folder, digest)) as file:
         dictionary = file.read()
     if hashlib.sha256(dictionary).digest() != digest:
-        raise DamagedStore(f"The dictionary in {folder} is not the one that the ids were packed with.")
+        raise DamagedStore(
+            f"The dictionary in {folder} is not the one that the ids were packed with."
+        )
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))

@@ -129,7 +129,9 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield list(zip(*_fetch(path, list(entries))))
 
     ranges = index.select("package", "offset", "length")
-    shared_out = ranges.repartition(_tasks(index), "package", F.expr(f"offset div {_STRETCH_BYTES}"))
+    shared_out = ranges.repartition(
+        _tasks(index), "package", F.expr(f"offset div {_STRETCH_BYTES}")
+    )
     return map_partitions(shared_out.sortWithinPartitions("package", "offset"), read, warc.RECORD)
 
 
@@ -188,9 +190,18 @@ def _write_package(path: str, records: Iterator[tuple[warc.Record, str]], limit:
                     break
         index = "".join(sorted(lines)).encode()
         package.writestr(_INDEX_MEMBER, index, zipfile.ZIP_DEFLATED, 1)
-        contents = (_WARC_MEMBER, size, checksum), (_INDEX_MEMBER, len(index), hashlib.sha256(index))
+        contents = (_WARC_MEMBER, size, checksum), (
+            _INDEX_MEMBER,
+            len(index),
+            hashlib.sha256(index),
+        )
         resources = [
-            {"name": basename(name), "path": name, "bytes": count, "hash": f"sha256:{sha.hexdigest()}"}
+            {
+                "name": basename(name),
+                "path": name,
+                "bytes": count,
+                "hash": f"sha256:{sha.hexdigest()}",
+            }
             for name, count, sha in contents
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
@@ -210,7 +221,9 @@ def _index_entries(path: str) -> Iterator[tuple]:
             raise BadArchive(f"{path} has no index.")
         for index in indexes:
             text = zip_directory.read_member(file, index)
-            for entry in warc.parse_index(warc.gunzip(text) if index.name.endswith(".gz") else text):
+            for entry in warc.parse_index(
+                warc.gunzip(text) if index.name.endswith(".gz") else text
+            ):
                 name, offset, length = entry["filename"], int(entry["offset"]), int(entry["length"])
                 archive, start = archives.get(basename(name), (None, 0))
                 if archive is None or not 0 <= offset <= archive.size - length:

@@ -43,8 +43,8 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
     directory = read_exactly(file, offset, size)
     members, position = [], 0
     for _ in range(count):
-        fields = _unpack(_CENTRAL_HEADER, directory, position)
-        flags, method, crc32, stored_size, size, name_size, extra_size, comment_size, header = fields
+        flags, method, crc32, *fields = _unpack(_CENTRAL_HEADER, directory, position)
+        stored_size, size, name_size, extra_size, comment_size, header = fields
         name_at = position + _CENTRAL_HEADER[1].size
         extra_at = name_at + name_size
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
