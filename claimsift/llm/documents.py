@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.workspace import is_small
-
-# A key filter has at most this many rows of 64 bits, however many keys it stands for.
-_FILTER_WORDS = 1 << 19
+from claimsift.operators.joins import with_possible_match
 
 
 def doc_id() -> Column:
@@ -30,28 +27,21 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, but for the rows that the stored table ``unwanted`` names."""
+    """``docs`` with all their columns, less the rows that the stored ``unwanted`` names."""
     return join_few(wrapped(docs), unwanted, "row", "anti").select("document.*")
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join of many or wide rows to a stored table that few of them match.
 
-    Beyond the broadcast limit, a bitmap of the keys is broadcast in place of the table, and only
-    the rows that it lets through are shuffled. A full bitmap costs time and changes no result.
+    The table grows with the corpus, so it is never broadcast. A bitmap of its keys is, and only the
+    rows that this lets through are shuffled; none are sorted. A full bitmap changes no result.
     """
-    if is_small(few):
-        return rows.join(F.broadcast(few), key, how)
-    word = F.expr(f"pmod(xxhash64({key}) >> 6, {_FILTER_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    possible = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
-    joined = probed.where(possible).drop("_word", "_bits").join(few, key, how)
-    if how in ("inner", "semi"):
-        return joined
-    unmatched = probed.where(~possible).drop("_word", "_bits")
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+    probed = with_possible_match(rows, few.select(key), "_possible")
+    joined = probed.where("_possible").join(few.hint("shuffle_hash"), key, how)
+    if how in ("left", "anti"):
+        joined = joined.unionByName(probed.where("NOT _possible"), allowMissingColumns=True)
+    return joined.drop("_possible")
 
 
 def training_sample(rows: DataFrame, size: int) -> DataFrame:
