@@ -81,7 +81,8 @@ class HotKeys:
         counts = sample.groupBy(F.xxhash64(*self._keys).alias("key")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces")
-        return dict(counts.select("key", pieces).where("pieces > 1").collect())
+        # In a small sample, a key that was drawn just once would pass for hot.
+        return dict(counts.where("count > 1").select("key", pieces).where("pieces > 1").collect())
 
     def _salted(self, rows: DataFrame, salt: str, in_fixed_order: bool = False) -> DataFrame:
         if not self._pieces:
@@ -89,7 +90,7 @@ class HotKeys:
         pieces = literal_table(rows.sparkSession, self._pieces.items(), "_key long, _pieces int")
         hashed = rows.withColumn("_key", F.xxhash64(*self._keys))
         counted = hashed.join(F.broadcast(pieces), "_key", "left")
-        if in_fixed_order and not _keeps_order(rows):
+        if in_fixed_order and not _steps_of(rows) <= _ORDER_KEEPING:
             counted = counted.sortWithinPartitions(F.xxhash64(*rows.columns))
         return counted.withColumn(self._salt, F.expr(salt)).drop("_key", "_pieces")
 
@@ -103,15 +104,16 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a table with few rows per key.
 
-    A lookup is broadcast only if it is within the session's broadcast limit; one that looks larger
-    is stored to learn its true size. Beyond the limit both sides are shuffled, with the hot keys
-    of ``rows`` salted. ``skewed_like`` is a table with the same keys that is cheaper to sample.
+    A lookup is broadcast only if it is within the session's broadcast limit; a derived one that
+    looks larger is stored to learn its true size. Beyond the limit both sides are shuffled, with
+    the hot keys of ``rows`` salted. ``skewed_like`` has the same keys and is cheaper to sample.
     """
     keys = list(keys)
     if not is_small(lookup):
         if is_small(rows):
             return rows.join(lookup, keys, how)
-        lookup = materialize(lookup.dropna(subset=keys))
+        if not _steps_of(lookup) <= {"Relation", "Project"}:
+            lookup = materialize(lookup.dropna(subset=keys))
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
@@ -204,6 +206,7 @@ class RepeatedJoin(AbstractContextManager):
         rows.count()
 
 
-def _keeps_order(rows: DataFrame) -> bool:
+def _steps_of(rows: DataFrame) -> set[str]:
+    """The kinds of step in the optimised plan of ``rows``."""
     plan = rows._jdf.queryExecution().optimizedPlan().treeString()
-    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
