@@ -103,11 +103,10 @@ def cross_validate(
         held_out = F.col("fold") == fold
         others = replace(data, cells=data.cells.where(~held_out))
         models = _train_each_length(others, "candidate", settings, tree_counts)
-        wrong_way = [
-            (1 - 2 * F.col("label")) * model.log_odds(data.cells.sparkSession) for model in models
-        ]
-        summed = [F.sum(F.col("weight") * F.log1p(F.exp(margin))) for margin in wrong_way]
-        return data.cells.where(held_out).agg(*summed).first()
+        spark, against = data.cells.sparkSession, 1 - 2 * F.col("label")
+        costs = [F.log1p(F.exp(against * model.log_odds(spark))) for model in models]
+        weighted = [(F.col("weight") * cost).alias(f"loss_{n}") for n, cost in enumerate(costs)]
+        return data.cells.where(held_out).select(*weighted).groupBy().sum().first()
 
     with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
         fits = {fit: pool.submit(losses, *fit) for fit in product(longest, sizes)}

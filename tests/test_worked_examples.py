@@ -22,7 +22,7 @@ STAYS = [stay(0, 1, amount=0.0, provider="calm") for _ in range(15)]
 DEAR_STAY = stay(0, 1, amount=1600.0, provider="dear", claimid="dear")
 
 FLAGGED = {
-    "raw_inpatient": [*STAYS, DEAR_STAY],
+    "raw_inpatient": [*(line | {"beneid": None} for line in STAYS), DEAR_STAY],
     "raw_outpatient": [
         *(claim(120.0, provider="twice", beneid="B", claimid=name) for name in ("T1", "T2", None)),
         *(
@@ -34,6 +34,7 @@ FLAGGED = {
     "model_trees": [stump(0, 100, 0, 2), stump(0, 100, 2, 0, model_name="b")],
 }
 # In curation the second label doubles the 15 stays of 0, and the dear one lies 30 / sqrt(31) away.
+# Having no patient, the doubled stays are no duplicates.
 DEAR_RISK = 0.54
 
 STAGE = {
@@ -159,7 +160,7 @@ EXAMPLES = {
     "provider_risk_profile": (
         FLAGGED,
         [
-            ("calm", 30, 15, 0.0, 0, 0, 0, 0, 0, None),
+            ("calm", 30, 0, 0.0, 0, 0, 0, 0, 0, None),
             ("dear", 1, 1, 1600.0, None, 0, 1, 0, 1, HIGH),
             ("twice", 3, 1, 360.0, 1, 3, 0, 0, 2, HIGH),
             ("busy", 51, 51, 4920.0, 0, 0, 0, 51, 21, HIGH),
