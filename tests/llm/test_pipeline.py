@@ -53,7 +53,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output_
 def test_a_stage_takes_a_table_of_nulls(spark, tmp_path, side_by_side, name):
     def check(name):
         data_dir = data_folder(spark, tmp_path / name, [])
-        nulls = literal_table(spark, [[None] * 5] * 2, documents(spark, []).schema[:5])
+        schema = "doc_id long, text string, lang string, source string, n_chars long"
+        nulls = literal_table(spark, [[None] * 5] * 2, schema)
         result = dict(corpus_pipeline.STAGES)[name](spark, nulls, data_dir)
         assert len(result.collect()) == (0 if name == "quality_rules" else 2)
 
