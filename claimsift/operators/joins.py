@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.literals import literal_table
@@ -182,10 +182,20 @@ class RepeatedJoin(AbstractContextManager):
             # On a copy that is placed by another key, grouping by that key needs no shuffle.
             copies = (rows.drop(*hot.salts) for rows, hot in self._placed.values())
             return next(copies, self._rows).join(F.broadcast(lookup), key)
-        return self.in_place(lookup, key)
+        return self._in_place(lookup, key)
 
-    def in_place(self, lookup: DataFrame, key: str) -> DataFrame:
-        """Join where the rows lie. A lookup that was just grouped by ``key`` lies there already."""
+    def to_groups(self, part: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+        """Join to ``aggregates`` by ``key`` of a table that is about as large as the rows at most.
+
+        Grouping brings the groups to where the rows lie, so there is one shuffle and no broadcast.
+        Rows within the broadcast limit lie in one partition, and take no shuffle at all.
+        """
+        if is_small(self._rows):
+            groups = part.coalesce(1).groupBy(key).agg(*aggregates)
+            return self._rows.coalesce(1).join(groups.hint("shuffle_hash"), key)
+        return self._in_place(part.groupBy(key).agg(*aggregates), key)
+
+    def _in_place(self, lookup: DataFrame, key: str) -> DataFrame:
         if key not in self._placed:
             self._place(key)
         rows, hot = self._placed[key]

@@ -45,7 +45,7 @@ def distances_to_fraud(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """How few shared physicians separate each provider from a fraudulent one, and from which.
 
     A breadth-first search from all fraudulent providers at once, run until it finds no one new.
-    The links stay in place, so a hop shuffles only the frontier, twice, and writes it once.
+    The links stay in place, so a hop shuffles at most the frontier, twice, and writes it once.
     """
     providers, links = _physician_network(claims)
     spark = claims.sparkSession
@@ -108,12 +108,12 @@ def _add_level(levels: AppendTable, hops: int, links: DataFrame) -> int:
 
 def _next_level(levels: AppendTable, hops: int, linked: RepeatedJoin) -> DataFrame:
     nearest = F.min("nearest_fraudulent").alias("nearest_fraudulent")
-    physicians = levels.read_batches([hops - 1]).groupBy("physician").agg(nearest)
+    neighbours = linked.to_groups(levels.read_batches([hops - 1]), "physician", nearest)
     # Links run both ways, so a neighbour that is not new lies in the last two levels.
     recent = levels.read_batches(range(max(hops - 2, 0), hops))
-    met = recent.unionByName(linked.in_place(physicians, "physician"), allowMissingColumns=True)
-    neighbours = met.groupBy("provider").agg(nearest, F.count("batch").alias("known"))
-    return linked.in_place(neighbours.where("known = 0"), "provider")
+    met = recent.unionByName(neighbours, allowMissingColumns=True)
+    known = F.count("batch").alias("known")
+    return linked.to_groups(met, "provider", nearest, known).where("known = 0")
 
 
 def _physician_network(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
