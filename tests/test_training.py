@@ -74,7 +74,8 @@ def test_tuning_stores_the_candidate_with_the_least_validation_loss(spark, table
         spark,
         with_slow_fraudsters(tables).dir,
         output_dir,
-        depths=[2],
+        # One split cannot tell short, doubtful and long services apart, so it takes several.
+        depths=[1],
         tree_counts=[1, 4],
         learning_rates=[0.001, 0.5],
     ).toPandas()
