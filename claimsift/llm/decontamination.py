@@ -81,12 +81,11 @@ def find_contamination(
     texts = docs.select(row_key(), doc_id(), "text")
     named = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
     items = stored(containment.with_words(named).withColumn("shingles", containment.shingles()))
-    candidates = stored(
-        _search(texts.drop("doc_id"), stored(_sketches(items, containment)), containment)
-    )
+    sketches = stored(_sketches(items, containment))
+    candidates = stored(_search(texts.drop("doc_id"), sketches, containment))
 
     suspects = join_few(texts, stored(candidates.select("row").distinct()), "row", "semi")
-    # Only the words are shuffled; a document is then shingled once for all its items.
+    # A suspect is shingled once for all its items, whose number its own length bounds.
     sought = lookup_join(candidates, items.select("item", "item_id", "shingles"), ["item"])
     by_document = sought.groupBy("row").agg(
         F.collect_list(F.struct("item_id", "shingles")).alias("sought")
