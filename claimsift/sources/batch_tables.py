@@ -60,12 +60,10 @@ class AppendTable:
         rows = rows.select(*self.schema.names)
         if self.folders:
             rows = rows.hint("rebalance", *self.folders)
-        options = MARKED
+        options = dict(MARKED)
         if looked_up_by:
             rows = rows.sortWithinPartitions(*self.folders, looked_up_by)
-            options = options | _SKIPPABLE | {
-                f"parquet.bloom.filter.enabled#{looked_up_by}": "true"
-            }
+            options |= _SKIPPABLE | {f"parquet.bloom.filter.enabled#{looked_up_by}": "true"}
         rows.write.options(**options).partitionBy(*self.folders).parquet(folder, mode="overwrite")
         return True
 
@@ -102,14 +100,11 @@ class History:
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as this batch, unless it is stored already, and return them as stored."""
-        absorbed = [
-            older for older in self._live(batch_id - 1) if older not in self._live(batch_id)
-        ]
+        absorbed = sorted(set(self._live(batch_id - 1)) - set(self._live(batch_id)))
         rows = rows.withColumn("added_in", F.lit(batch_id)).select(*self._table.schema.names)
         self._table.append(batch_id, rows.union(self._table.read_batches(absorbed).drop(_BATCH)))
-        return self._table.read_batches([batch_id]).drop(_BATCH).where(
-            F.col("added_in") == batch_id
-        )
+        stored = self._table.read_batches([batch_id]).drop(_BATCH)
+        return stored.where(F.col("added_in") == batch_id)
 
     def through(self, batch_id: int) -> DataFrame:
         """The rows of this batch and all earlier ones."""
@@ -149,10 +144,8 @@ class KeyedTable:
             return False
         if stored and batch_id < stored[-1]:
             raise ValueError(f"Batch numbers must rise, but {batch_id} follows {stored[-1]}.")
-        live, staying = (
-            merged_spans(ids, self._merge_every) for ids in (stored, [*stored, batch_id])
-        )
-        if absorbed := [older for older in live if older not in staying]:
+        staying = merged_spans([*stored, batch_id], self._merge_every)
+        if absorbed := sorted(set(merged_spans(stored, self._merge_every)) - set(staying)):
             new = rows.select(*self._changes.schema.names, F.lit(batch_id))
             rows = self._latest(self._changes.read_batches(absorbed).union(new))
         return self._changes.append(batch_id, rows, looked_up_by=self.keys[0])
@@ -200,7 +193,9 @@ def merged_spans(batch_ids: Sequence[int], merge_every: int) -> list[int]:
 def _scan_filter(wanted: DataFrame, key: str) -> Column:
     """A test that all values of ``key`` in ``wanted`` pass and that Parquet can apply."""
     values = wanted.select(key).dropna()
-    listed = values.distinct().limit(_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    spelled = values.distinct().limit(_LISTED_KEYS + 1).select(F.hex(F.col(key).cast("string")))
+    listed = [f"cast(X'{digits}' AS string)" for (digits,) in spelled.collect()]
     if len(listed) > _LISTED_KEYS:
         return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
-    return F.col(key).isin(listed)
+    # One expression, since ``isin`` would make a call into the JVM for every value.
+    return F.expr(f"{key} IN ({', '.join(listed) or 'NULL'})")

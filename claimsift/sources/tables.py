@@ -30,6 +30,7 @@ _OPTIONAL_COLUMNS = {"clm_pass_bhnd_code_1", "feature_order", "gender", "receive
 # By default a stream skips a file that is a week older than the newest, such as a held-up load.
 _FOLLOWING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _HEADERS_AT_ONCE = 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 class SchemaMismatch(ValueError):
@@ -81,7 +82,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = _raw_path(spark, data_dir, name)
     if path.endswith(".csv"):
         return read_files(spark, data_dir, name, paths_of(spark.read.text(path)))
-    merged = _parquet_in_utc(spark, [path], mergeSchema=True)
+    merged = _in_utc(spark, [path], mergeSchema=True)
     try:
         return conform(merged, schema)
     except SchemaMismatch:
@@ -97,21 +98,15 @@ def read_files(
     With ``stamped``, a row without ``received_at`` gets the time at which its file landed.
     """
     is_csv, schema = _raw_path(spark, data_dir, name).endswith(".csv"), TABLES[name]
+    header_of = files.first_line if is_csv else files.parquet_schema
+    read = partial(spark.read.csv, header=True, escape='"') if is_csv else partial(_in_utc, spark)
+    alike, parts = defaultdict(list), []
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        headers = pool.map(
-            partial(files.first_line if is_csv else files.parquet_schema, spark), paths
-        )
-        alike = defaultdict(list)
-        for header, path in zip(headers, paths):
-            alike[header].append(path)
-    parts = []
-    for header, group in alike.items():
-        if header is None:
-            continue
-        rows = spark.read.csv(
-            group, header=True, escape='"'
-        ) if is_csv else _parquet_in_utc(spark, group)
-        rows = conform(rows, schema)
+        for path, header in zip(paths, pool.map(partial(header_of, spark), paths)):
+            if header is not None:
+                alike[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+    for group in alike.values():
+        rows = conform(read(group), schema)
         if stamped:
             landed = F.col("_metadata.file_modification_time")
             rows = rows.withColumn("received_at", F.coalesce("received_at", landed))
@@ -154,7 +149,7 @@ def _raw_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
-def _parquet_in_utc(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
+def _in_utc(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
     """Read Parquet under its own column names, taking timestamps without a zone as UTC."""
     columns = [
         StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field

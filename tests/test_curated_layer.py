@@ -81,7 +81,7 @@ def test_a_stream_reads_landed_files_as_a_batch_job_does(
     job = NewClaims(spark, source, output_dir, tables.dir)
     land(source, "raw_inpatient", f"1{suffix}", stay(0, 2, claimid="stay"), {"beneid": "BeneID"})
     land(source, "raw_outpatient", f"2{suffix}", claim(900.0, 5, claimid="older"), OLDER_SPELLING)
-    land(source, "raw_outpatient", f"3{suffix}", claim(claimid="current"), {})
+    land(source, "raw_outpatient", f"3 [copy]{suffix}", claim(claimid="current"), {})
     job.run_once()
     land(
         source,
@@ -123,9 +123,8 @@ def test_csv_files_of_any_form_join_the_layer_once(spark, tables, tmp_path, outp
     deliver(inpatient_5=text, outpatient_6="claimid,ClaimID")
     stored = files_in(output_dir)
     assert deliver() == [] and files_in(output_dir) == stored
-    assert sorted(
-        rows_of(job.result(), "claimid", "claim_type", AMOUNT, "chronic_condition_count")
-    ) == [
+    layer = rows_of(job.result(), "claimid", "claim_type", AMOUNT, "chronic_condition_count")
+    assert sorted(layer) == [
         *[("C,1", "INPATIENT", 0.0, 2)] * 2,
         ("C,1", "OUTPATIENT", 0.0, 2),
         ("earlier", "OUTPATIENT", 100.0, None),

@@ -78,9 +78,8 @@ def test_a_salted_join_spreads_identical_rows(skewed, lookup):
 @pytest.mark.parametrize("join", [lookup_join, pair_join])
 def test_a_hot_key_in_a_single_file_is_spread_too(skewed, lookup, join):
     in_one_file = materialize(skewed.coalesce(1))
-    assert largest_task_share(
-        join(in_one_file, lookup.where("found < 1000"), ["key"], "left")
-    ) < 0.2
+    joined = join(in_one_file, lookup.where("found < 1000"), ["key"], "left")
+    assert largest_task_share(joined) < 0.2
 
 
 def test_a_shuffled_row_gets_the_same_piece_in_whatever_order_it_comes(skewed):

@@ -75,9 +75,8 @@ def alert_sweep_row(score, risk):
     busy = 51 if score < 50 else 21 if score < 90 else 0
     twice, dear = (2, 1) if busy and risk < 70 else (0, 0)
     providers = sum(map(bool, (busy, twice, dear)))
-    return score, risk, busy + twice + dear, providers, busy + twice, twice, twice / (
-        busy + twice
-    ) if busy else None
+    hit_rate = twice / (busy + twice) if busy else None
+    return score, risk, busy + twice + dear, providers, busy + twice, twice, hit_rate
 
 
 # For each job, its input tables and its whole result.
