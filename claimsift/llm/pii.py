@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from claimsift.llm.tasks import Columns, map_texts
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _PASSAGE_CHARACTERS = 500
+_INSIDE_A_RUN = re.compile(r"(?<=[A-Za-z0-9])[A-Za-z0-9]")
 
 # What a tagged span must hold at least, for the kinds that have no digits to check.
 _MARKS = {
@@ -49,7 +51,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, redact: bool = False
     points, and ``by_pattern``. With ``redact``, also the ``text`` with ``[KIND]`` for each span.
 
     Every character passes the tagger. The spans of the patterns always stay, also where they
-    overlap. A tagged span is added if it touches none of them and passes the check of its kind.
+    overlap. A tagged span is widened to whole words and numbers, and is added if it then touches
+    none of them and passes the check of its kind.
 
     A null text is empty and has no spans. Rows are independent, so ids may be null or repeat.
     """
@@ -68,12 +71,25 @@ def _reconcile(text: str, matched: list[Span], tagged: list[Span]) -> list[tuple
     covered_to = [0, *accumulate((span.end for span in matched), max)]
     added = [
         (kind, start, end, False)
-        for kind, start, end in tagged
+        for kind, start, end in _widened(text, tagged)
         if covered_to[bisect_left(starts, end)] <= start and _is_plausible(kind, text[start:end])
     ]
     return sorted([(*span, True) for span in matched] + added, key=lambda span: span[1])
 
 
+def _widened(text: str, spans: list[Span]) -> Iterator[Span]:
+    """The spans, none of them starting or ending inside a run of letters and digits."""
+    done = 0
+    for kind, start, end in spans:
+        if start >= done:
+            while _INSIDE_A_RUN.match(text, start):
+                start -= 1
+            while _INSIDE_A_RUN.match(text, end):
+                end += 1
+            done = end
+            yield Span(kind, start, end)
+
+
 def _is_plausible(kind: str, value: str) -> bool:
     return bool(_MARKS[kind].search(value)) if kind in _MARKS else is_valid(kind, value)
 

@@ -178,3 +178,15 @@ def test_a_tagger_learns_a_kind_of_its_own_from_labelled_spans(spark):
     )
     text, [span] = passage(1234)
     assert learnt.spans([text]) == [[Span(**span)]]
+
+
+def test_part_of_a_number_is_not_taken_for_a_shorter_one(spark):
+    class Hasty:
+        def spans(self, texts):
+            return [[Span("phone", 4, 15)] for _ in texts]
+
+    rows = [(1, "No 1234567890123456."), (2, "No 123456789012345.")]
+    found = dict(
+        rows_of(find_personal_data(documents(spark, rows), Hasty(), True), "doc_id", "text")
+    )
+    assert found == {1: "No 1234567890123456.", 2: "No [PHONE]."}
