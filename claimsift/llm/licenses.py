@@ -54,13 +54,9 @@ class LicenseScanner:
         likeliest, highest = probabilities.argmax(axis=1), probabilities.max(axis=1)
         found = [[] for _ in texts]
         for number in np.flatnonzero((likeliest > 0) & (highest >= self.min_probability)):
-            family, pairs = self.classifier.classes[likeliest[number]], _word_pairs(
-                paragraphs[number]
-            )
-            shares = (
-                len(pairs & wording) / len(wording) for wording in self.templates.get(family, [])
-            )
-            similarity = max(shares, default=0.0)
+            family = self.classifier.classes[likeliest[number]]
+            pairs, wordings = _word_pairs(paragraphs[number]), self.templates.get(family, [])
+            similarity = max((len(pairs & one) / len(one) for one in wordings), default=0.0)
             row, *place = places[number]
             confirmed = similarity >= self.min_similarity
             found[row].append((family, *place, highest[number], similarity, confirmed))

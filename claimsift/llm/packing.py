@@ -141,14 +141,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and
     ``lengths``, from which a trainer builds the attention mask."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

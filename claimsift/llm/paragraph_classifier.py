@@ -92,9 +92,8 @@ class ParagraphClassifier:
         transposed = columns[by_column], rows[by_column]
         optimizer = Adam({"weights": self.weights, "bias": self.bias})
         for _ in range(_STEPS):
-            errors = softmax(
-                self._scores(rows, columns, len(texts))
-            ) - np.eye(len(self.bias))[targets]
+            errors = softmax(self._scores(rows, columns, len(texts)))
+            errors[np.arange(len(texts)), targets] -= 1
             errors /= max(len(texts), 1)
             of_weights = _sparse_product(*transposed, errors, len(self.weights))
             of_weights += _WEIGHT_DECAY * self.weights

@@ -99,9 +99,8 @@ def _example(words: list[str], random: Random) -> Example:
     middle = random.randrange(len(words) + 1)
     before = " ".join([*words[max(middle - random.randrange(8), 0) : middle], lead])
     after = " ".join(words[middle : middle + random.randrange(8)])
-    text = before + value + trail + random.choice(
-        [" ", " ", ". ", ", ", "\n"]
-    ) * bool(after) + after
+    gap = random.choice([" ", " ", ". ", ", ", "\n"])
+    text = before + value + trail + (after and gap + after)
     return text, [Span(kind, len(before), len(before) + len(value))] if kind else []
 
 

@@ -221,9 +221,9 @@ def _index_entries(path: str) -> Iterator[tuple]:
             raise BadArchive(f"{path} has no index.")
         for index in indexes:
             text = zip_directory.read_member(file, index)
-            for entry in warc.parse_index(
-                warc.gunzip(text) if index.name.endswith(".gz") else text
-            ):
+            if index.name.endswith(".gz"):
+                text = warc.gunzip(text)
+            for entry in warc.parse_index(text):
                 name, offset, length = entry["filename"], int(entry["offset"]), int(entry["length"])
                 archive, start = archives.get(basename(name), (None, 0))
                 if archive is None or not 0 <= offset <= archive.size - length:
