@@ -3,12 +3,15 @@
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimsift.functions.literals import literal_table
+from claimsift.llm.tokens import tokenizer_file
 
 SYLLABLES = "ka lo mi tu ren sha vo pé dis um or ñe".split()
 
@@ -19,6 +22,8 @@ LONG_TEXT_WORDS = 60_000
 
 Row = tuple[int | None, str | None]
 
+_tokenizer = cache(Tokenizer.from_file)
+
 
 def words(count: int, seed: object) -> list[str]:
     draw = random.Random(str(seed))
@@ -37,6 +42,12 @@ def plain_words(text: str | None, fold_case: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text)
 
 
+def ids_of(text: str | None, end_id: int, path: str | None = None) -> tuple[int, ...]:
+    """The ids that a tokenizer gives for a whole text, and then ``end_id``."""
+    encoding = _tokenizer(path or tokenizer_file()).encode(text or "", add_special_tokens=False)
+    return (*encoding.ids, end_id)
+
+
 def odd_rows() -> list[Row]:
     """Nulls, empty and very long texts, unusual characters, repeated rows and shared ids."""
     return [

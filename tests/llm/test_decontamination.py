@@ -54,9 +54,8 @@ def test_every_pair_with_enough_containment_is_found(spark, request, containment
     found = find_contamination(
         documents(spark, rows), literal_table(spark, items, ITEM), containment
     )
-    assert Counter(
-        rows_of(found, "doc_id", "item_id", "n_shingles", "n_shared")
-    ) == Counter(expected)
+    pairs = rows_of(found, "doc_id", "item_id", "n_shingles", "n_shared")
+    assert Counter(pairs) == Counter(expected)
     assert 100 < len(expected) < 330
     assert not any(step in plan_of(found) for step in ("EvalPython", "InArrow", "InPandas"))
 

@@ -72,9 +72,8 @@ def test_scores_equal_those_of_the_textbook_model(spark, output_dir, order):
         rows_of(model.score(documents(spark, scored))), [expected(*row) for row in scored]
     )
     context = textbook.grams(phrased(1))[5][:-1]
-    assert sum(
-        textbook.probability((*context, word)) for word in [*seen, "unknown"]
-    ) == pytest.approx(1)
+    following = [textbook.probability((*context, word)) for word in [*seen, "unknown"]]
+    assert sum(following) == pytest.approx(1)
 
 
 def test_held_out_text_is_likelier_than_its_words_shuffled_also_after_lost_tasks(spark, output_dir):

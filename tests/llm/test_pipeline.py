@@ -20,6 +20,10 @@ def data_folder(spark, folder, rows):
     return str(folder)
 
 
+def ids_in(table):
+    return sorted((name for (name,) in rows_of(table, "doc_id")), key=str)
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output_dir):
     rows = [(name, prose(150, name) + f"\n{FOOTER}" * (name < 6)) for name in range(40)]
     rows += [(50, prose(150, "junk").replace(" ", "%%% ") + f"\n{FOOTER}"), (51, prose(160, 20))]
@@ -29,17 +33,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output_
 
     tables = [spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert {tuple(table.dtypes) for table in tables} == {tuple(documents(spark, []).dtypes)}
-    judged, without_lines, distinct, clean = (
-        sorted((name for (name,) in rows_of(table, "doc_id")), key=str) for table in tables
-    )
+    judged, without_lines, distinct, clean = map(ids_in, tables)
     survivors = [*range(40), 9005, 9007, 9008, 9008, None, -(2**63), 2**63 - 1]
     assert judged == without_lines == sorted([*survivors, 51, 52, 9007, 9007], key=str)
     assert (distinct, clean) == (sorted([*survivors, 52], key=str), sorted(survivors, key=str))
     assert rows_of(tables[-1].where(f"contains(text, '{FOOTER}')"), "doc_id") == [(5,)]
     assert tables[-1].where("n_chars != length(text)").isEmpty()
-    assert sorted(
-        (name for (name,) in rows_of(packed.where("piece = 0"), "doc_id")), key=str
-    ) == clean
+    assert ids_in(packed.where("piece = 0")) == clean
 
     finished = files_in(f"{output_dir}/decontamination")
     pieces = sorted(rows_of(packed, "sequence_id", "offset", "ids_crc32"))

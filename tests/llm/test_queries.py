@@ -1,13 +1,17 @@
-"""Each query against DuckDB, in the columns that SQL can state, and on empty tables."""
+"""Each query against DuckDB or a direct calculation, and on empty tables."""
 
+import hashlib
+import zlib
 from functools import partial
 
 import duckdb
+import numpy as np
 import pytest
 
 from claimsift.equivalent_sql import equivalent_sql, has_equivalent_sql
 from claimsift.llm.queries import QUERIES, read_corpus_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import documents, ids_of, prose
 
 TABLES = ("documents", "pages", "benchmark")
 
@@ -44,3 +48,49 @@ def test_on_the_sample_tables(spark, sample_dir, side_by_side, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, name):
     side_by_side(partial(check_empty, spark, empty_dir), name)
+
+
+def test_checksums_are_those_of_the_tokenizers_own_ids(spark, sample_dir):
+    def checksum(ids):
+        return zlib.crc32(np.array(ids, "<u4"))
+
+    pieces, stored, start = [], [], 0
+    for name, text in sorted(rows_of(read_corpus_table(spark, sample_dir), "doc_id", "text")):
+        ids = ids_of(text, 0)
+        parts = {at: ids[at : at + 2048] for at in range(0, len(ids), 2048)}
+        pieces += [(name, at // 2048, at, len(part), checksum(part)) for at, part in parts.items()]
+        stored.append((name, start, len(ids), checksum((*ids[:-1], 2))))
+        start += len(ids)
+    packed = rows_of(QUERIES["pack_sequences"](spark, sample_dir))
+    assert sorted(row[:5] for row in packed) == pieces
+    assert len({row[5] for row in packed}) <= 1.01 * start / 2048
+    found = rows_of(QUERIES["store_token_ids"](spark, sample_dir))
+    assert sorted(row[:4] for row in found) == stored
+
+
+def test_the_sample_documents_with_a_licence_line_and_no_others_get_a_family(spark, sample_dir):
+    marks = {
+        "Apache": "Apache License",
+        "CC-BY-NC": "CC BY-NC",
+        "GPL": "GNU General Public License",
+        "MIT": "MIT License",
+        "proprietary": "All rights reserved",
+    }
+    texts = rows_of(read_corpus_table(spark, sample_dir), "doc_id", "text")
+    expected = {name: [family for family in marks if marks[family] in text] for name, text in texts}
+    found = rows_of(QUERIES["license_families"](spark, sample_dir), "doc_id", "families")
+    assert dict(found) == expected and any(expected.values())
+
+
+def test_counts_and_digest_cover_the_patterns_and_the_list_all_spans(spark, tmp_path):
+    # The address and the numbers are made up for the test.
+    text = "😀 1.2.3.4@mail.example lo (555) 010-4477 mi +1 555 010 4477 tu 4111111111111111."
+    rows = [(1, text), (2, None), *((name, prose(80, name)) for name in range(3, 100))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(QUERIES["personal_data"](spark, str(tmp_path)).where("doc_id < 3"))
+    first, last = "email:2:22,ip:2:9", "phone:44:59,card:63:79"
+    digest = hashlib.sha256(f"{first},{last}".encode()).hexdigest()
+    assert sorted(found) == [
+        (1, 1, 1, 1, 1, digest, f"{first},phone:26:40,{last}"),
+        (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -10,24 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from tokenizers import Tokenizer
 
 from claimsift.llm import tokens
 from claimsift.llm.packing import BestFit, assemble_sequences, pack_documents
 from claimsift.llm.token_store import Compression, read_token_store, write_token_store
 from claimsift.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, losing_tasks, odd_rows, prose
-
-
-@cache
-def tokenizer(path):
-    return Tokenizer.from_file(path)
-
-
-def ids_of(text, end_id, path=None):
-    encoding = tokenizer(path or tokenizer_file()).encode(text or "", add_special_tokens=False)
-    return (*encoding.ids, end_id)
+from tests.llm.corpora import documents, ids_of, losing_tasks, odd_rows, prose
 
 
 def unpacked(ids):
@@ -98,10 +86,8 @@ def test_pieces_add_up_to_the_documents_and_fill_sequences_without_gaps(spark):
     for sequence, offset, length, ids in sorted(
         rows_of(packed, "sequence_id", "offset", "length", "ids")
     ):
-        assert (4 * offset, 4 * length) == (
-            len(sequences[sequence]),
-            len(ids),
-        ) and offset + length <= 256
+        assert (4 * offset, 4 * length) == (len(sequences[sequence]), len(ids))
+        assert offset + length <= 256
         sequences[sequence] += ids
     assert dict(rows_of(assemble_sequences(packed), "sequence_id", "ids")) == sequences
     packed.unpersist()

@@ -115,9 +115,8 @@ def test_a_foreign_package_with_zip64_directories_is_read(spark, tmp_path, monke
     content[end + 8 : end + 20] = b"\xff" * 12
     Path(tmp_path, "one.wacz").write_bytes(content)
     assert b"PK\x06\x06" in content
-    assert sorted(
-        rows_of(records_in(spark, str(tmp_path)), "payload")
-    ) == [(b"first",), (b"second",)]
+    payloads = rows_of(records_in(spark, str(tmp_path)), "payload")
+    assert sorted(payloads) == [(b"first",), (b"second",)]
 
 
 def test_a_deflated_warc_file_is_refused(spark, tmp_path):
