@@ -14,10 +14,14 @@ MAX_MODEL_NODES = 1_000_000
 
 
 class ModelStore:
-    """The models that a ``model_trees`` table holds at the time it is opened."""
+    """The models that a ``model_trees`` table holds at the time it is opened.
 
-    def __init__(self, table: DataFrame):
+    A model is broadcast, so one of over ``max_nodes`` nodes is refused. None is ever cut short.
+    """
+
+    def __init__(self, table: DataFrame, max_nodes: int = MAX_MODEL_NODES):
         self._table = table
+        self._max_nodes = max_nodes
         self._nodes = dict(table.groupBy("model_name").agg(F.sum(F.size("node_value"))).collect())
         self.names = sorted(self._nodes)
 
@@ -31,8 +35,8 @@ class ModelStore:
         """Fetch one model, after checking that it is small enough to broadcast."""
         if name not in self._nodes:
             raise ModelUnavailable(f"No model {name} is stored." if name else "No model is stored.")
-        if self._nodes[name] > MAX_MODEL_NODES:
-            raise ModelUnavailable(f"Model {name} has more than {MAX_MODEL_NODES} nodes.")
+        if self._nodes[name] > self._max_nodes:
+            raise ModelUnavailable(f"Model {name} has more than {self._max_nodes} nodes.")
         rows = self._table.where(F.col("model_name") == name).collect()
         rows.sort(key=lambda row: row.tree_id)
         trees = [Tree(*(row[part] for part in Tree._fields)) for row in rows]

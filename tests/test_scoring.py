@@ -95,10 +95,10 @@ def test_a_new_model_joins_the_stored_ones_and_cannot_replace_them(spark, tables
     assert list(dict(rows_of(stored, "tree_id", "model_name")).values()) == ["a", "b", "b"]
 
 
-def test_a_model_too_large_to_broadcast_is_not_fetched(tables, monkeypatch):
-    monkeypatch.setattr(store, "MAX_MODEL_NODES", 2)
+def test_a_model_too_large_to_broadcast_is_not_fetched(tables):
+    stored = tables.add(model_trees=[stump(0, 1, 0, 1)]).inputs.table("model_trees")
     with pytest.raises(ModelUnavailable, match="more than 2 nodes"):
-        tables.add(model_trees=[stump(0, 1, 0, 1)]).inputs.models.in_use()
+        store.ModelStore(stored, max_nodes=2).in_use()
 
 
 def test_a_model_is_listed_even_without_labelled_claims(spark, tables):
