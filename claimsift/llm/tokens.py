@@ -6,6 +6,7 @@ the ids. Most words of a text have been seen before, so this is several times fa
 
 import os
 import uuid
+from dataclasses import replace
 from itertools import chain
 from pathlib import Path
 
@@ -16,14 +17,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from claimsift.llm.arrays import bounds_of, positions_in, ranges
-from claimsift.llm.words import split_words
+from claimsift.llm.words import Words, split_words
 
 # Token ids in binary columns are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_IDS = 8_000_000
-_TEXTS_PER_CALL = 1000
-_PROBE = " It's  3.14,\tNo.\r\n7 \u0301e 'll\x0b(ΟΔΟΣ) -- \x0c日本 語\n\nend "
+_WORDS_PER_CALL = 32
+_PROBE = " It's  3.14,\tNo. so, on.\r\n7 \u0301e 'll\x0b(ΟΔΟΣ) -- \x0c日本 語\n\nend "
 
 # The vocabulary of the job that this worker served last.
 _in_this_worker: dict[str, "_Vocabulary"] = {}
@@ -72,16 +73,25 @@ class _Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, by_word = self._tokenize([_PROBE]), self._tokenize(_PROBE.split())
-        self._words_are_independent = np.array_equal(whole[0], by_word[0])
         self._forget()
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE + " ".join(added)])
+        self._words_are_independent = np.array_equal(self._whole(probe)[0], self._by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._words_are_independent:
-            return self._tokenize(texts.fill_null("").to_pylist())
+        return self._by_word(texts) if self._words_are_independent else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        listed = texts.fill_null("").to_pylist()
+        encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in listed]
+        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(
+            list(map(len, encoded))
+        )
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) + len(self._hashes) > _REMEMBERED_IDS:
             self._forget()
-        words = split_words(texts)
+        words = _with_stops_apart(split_words(texts))
         codes, hashes = pd.factorize(words.hashes(), sort=True)
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
@@ -92,7 +102,7 @@ class _Vocabulary:
         return self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        ids, bounds = self._tokenize([word.decode(errors="replace") for word in words])
+        ids, bounds = self._each([word.decode(errors="replace") for word in words])
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._starts = np.insert(self._starts, places, len(self._ids) + bounds[:-1])
@@ -104,13 +114,28 @@ class _Vocabulary:
         self._starts = self._lengths = np.empty(0, np.int32)
         self._ids = np.empty(0, ID_TYPE)
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            encoding.ids
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        bounds = bounds_of([len(ids) for ids in encoded])
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE, bounds[-1]), bounds
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of single words. A call costs more than a word, so they go in short texts."""
+        starts = bounds_of([len(word) + 1 for word in words])
+        ids, places, sizes = [], [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(words[first : first + _WORDS_PER_CALL])
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            places += [start for start, _ in encoding.offsets]
+            sizes.append(len(encoding))
+        places = np.array(places, np.int64) + np.repeat(starts[:-1:_WORDS_PER_CALL], sizes)
+        owners = np.searchsorted(starts, places, "right") - 1
+        return np.array(ids, ID_TYPE), bounds_of(np.bincount(owners, minlength=len(words)))
+
+
+def _with_stops_apart(words: Words) -> Words:
+    """Make a full stop or comma after a word's last letter a word, which leaves fewer to learn."""
+    last = words.starts + words.lengths - 1
+    mark, before = words.data[last], words.data[last - 1]
+    apart = ((mark == ord(".")) | (mark == ord(","))) & (before - np.uint8(ord("a")) < 26)
+    places = np.flatnonzero(apart) + 1
+    starts = np.insert(words.starts, places, last[apart])
+    lengths = np.insert(words.lengths - apart, places, 1)
+    bounds = np.searchsorted(starts, words.offsets)
+    return replace(words, starts=starts, lengths=lengths, bounds=bounds)
