@@ -15,6 +15,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,8 +127,10 @@ def pack_documents(
 
     def pack(pool: pa.Table) -> Columns:
         rising = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
-        pool = pool.sort_by([("length", "descending"), *rising])
-        sequences, offsets = fit.place(pool["length"].to_numpy())
+        order = pc.sort_indices(pool, [("length", "descending"), *rising]).to_numpy()
+        places = np.array(fit.place(pool["length"].to_numpy()[order]))
+        # The places are put back in the order of the pool, which spares a copy of all its ids.
+        sequences, offsets = places[:, order.argsort()]
         return *pool.columns[:5], sequences * pools + pool["pool"][0].as_py(), offsets
 
     # Dealing by content sends a piece to the same pool when its task is run again.

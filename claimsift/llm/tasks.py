@@ -1,8 +1,10 @@
 """Run NumPy code of this package in Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_BYTES = 2 << 20
 
+# What a worker may keep from one task to the next. It is emptied when other work comes.
+worker_cache: dict[str, object] = {}
+
 _applications_with_library: set[str] = set()
 
 
@@ -27,11 +32,12 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
-    struct, layout = _prepare(rows.sparkSession, schema)
+    step, struct, layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
+        with _working_on(step):
+            for columns in work(batches):
+                yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
 
     return rows.mapInArrow(run, struct)
 
@@ -50,10 +56,11 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group. The caller sees to it that groups are of bounded size."""
-    struct, layout = _prepare(rows.sparkSession, schema)
+    step, struct, layout = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_arrays(list(work(group)), schema=layout)
+        with _working_on(step):
+            return pa.Table.from_arrays(list(work(group)), schema=layout)
 
     return rows.groupBy(*keys).applyInArrow(run, struct)
 
@@ -78,10 +85,28 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+@contextmanager
+def _working_on(step: str) -> Iterator[None]:
+    """Workers outlive their tasks, so each step hands back the memory that it no longer needs."""
+    if step not in worker_cache:
+        worker_cache.clear()
+        worker_cache[step] = None
+        _return_free_memory()
+    yield
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    # NumPy and the tokenizer allocate from the system's pool.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(spark: SparkSession, schema: str) -> tuple[str, StructType, pa.Schema]:
+    """A name for one step of work, and the schema of its output for Spark and for Arrow."""
     _send_library(spark)
     struct = StructType.fromDDL(schema)
-    return struct, to_arrow_schema(struct)
+    return uuid.uuid4().hex, struct, to_arrow_schema(struct)
 
 
 def _send_library(spark: SparkSession) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from claimsift.llm.arrays import bounds_of, positions_in, ranges
+from claimsift.llm.tasks import worker_cache
 from claimsift.llm.words import Words, split_words
 
 # Token ids in binary columns are little-endian unsigned 32-bit integers.
@@ -26,9 +27,6 @@ _REMEMBERED_IDS = 8_000_000
 _WORDS_PER_CALL = 32
 _PROBE = " It's  3.14,\tNo. so, on.\r\n7 \u0301e 'll\x0b(ΟΔΟΣ) -- \x0c日本 語\n\nend "
 
-# The vocabulary of the job that this worker served last.
-_in_this_worker: dict[str, "_Vocabulary"] = {}
-
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """The path of a tokenizer in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -58,10 +56,9 @@ class Encoder:
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _vocabulary(self) -> "_Vocabulary":
-        if self._job not in _in_this_worker:
-            _in_this_worker.clear()
-            _in_this_worker[self._job] = _Vocabulary(self._definition.value)
-        return _in_this_worker[self._job]
+        if worker_cache.get("encoder") != self._job:
+            worker_cache.update(encoder=self._job, vocabulary=_Vocabulary(self._definition.value))
+        return worker_cache["vocabulary"]
 
 
 class _Vocabulary:
