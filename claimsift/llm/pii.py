@@ -78,10 +78,11 @@ def _reconcile(text: str, matched: list[Span], tagged: list[Span]) -> list[tuple
 
 
 def _widened(text: str, spans: list[Span]) -> Iterator[Span]:
-    """The spans, none of them starting or ending inside a run of letters and digits."""
+    """The spans without trailing space, and with whole runs of letters and digits."""
     done = 0
     for kind, start, end in spans:
-        if start >= done:
+        end = start + len(text[start:end].rstrip())
+        if done <= start < end:
             while _INSIDE_A_RUN.match(text, start):
                 start -= 1
             while _INSIDE_A_RUN.match(text, end):
