@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.arrays import as_lists
 from claimsift.llm.documents import doc_id, join_few, row_key, without_rows, wrapped
-from claimsift.llm.set_families import Family, linked_members
+from claimsift.llm.set_families import Family, linked_members, reaches
 from claimsift.llm.shingles import RANK_HASH_BITS, RareFirst, shingle_sets
 from claimsift.llm.skip_lists import candidate_pairs, prefix_length
 from claimsift.llm.storage import stored
 from claimsift.llm.tasks import Columns, map_partitions, map_texts
 from claimsift.operators.components import connected_components
-from claimsift.operators.joins import lookup_join, pair_join
+from claimsift.operators.joins import HotKeys, lookup_join, pair_join
 
 _PROFILE = (
     "row long, doc_id long, size int, fingerprint binary, commonness float,"
@@ -164,30 +164,41 @@ class JaccardJoin:
         return chosen.join(chosen.select(F.col("family").alias("row")).distinct(), "row", "anti")
 
     def _follow(self, chosen: DataFrame) -> DataFrame:
-        """The sets that are linked to their chosen leader, with their ``changes`` from it."""
-        sets = self._sets_of(chosen.select(F.explode(F.array("row", "family"))))
-        leaders = sets.toDF("family", "leader")
-        paired = lookup_join(chosen.join(sets, "row"), leaders, ["family"], skewed_like=chosen)
-        changes = F.concat(
-            F.array_except("shingles", "leader"), F.array_except("leader", "shingles")
+        """The sets that are linked to their chosen leader, with their ``changes`` from it.
+
+        Texts are shuffled rather than sets, since they take half the bytes.
+        """
+        width, threshold = self._width, self._threshold
+
+        def differ(batch: pa.RecordBatch) -> Columns:
+            pairs = list(zip(*(shingle_sets(batch[name], width) for name in ("text", "leader"))))
+            changes = [np.setxor1d(*pair, assume_unique=True) for pair in pairs]
+            both = np.array([len(own) + len(leader) for own, leader in pairs])
+            differing = np.array([len(changed) for changed in changes])
+            linked = reaches(both - differing, both + differing, threshold)
+            columns = batch["row"], batch["family"], as_lists(changes)
+            return [column.filter(linked) for column in columns]
+
+        leaders = self._texts_of(chosen.select(F.col("family").alias("row")).distinct())
+        hot = HotKeys(chosen, ["family"])
+        paired = hot.scatter(self._texts_of(chosen)).join(
+            hot.replicate(leaders.toDF("family", "leader")).hint("merge"), ["family", *hot.salts]
         )
-        both, differing = (F.size("shingles") + F.size("leader")).cast("long"), F.size("changes")
-        least, of = self._threshold.as_integer_ratio()
-        is_linked = (both - differing) * of >= (both + differing) * least
-        changed = paired.withColumn("changes", changes)
-        return changed.where(is_linked).select("row", "family", "changes")
+        return map_texts(paired, differ, "row long, family long, changes array<long>")
+
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        """A few distinct ``rows`` with their ``text``."""
+        return join_few(self._texts.drop("doc_id"), rows, "row").dropDuplicates(["row"])
 
     def _sets_of(self, rows: DataFrame) -> DataFrame:
-        """The sorted ``shingles`` of a few named rows, computed again from their texts."""
+        """A few distinct ``rows`` with their sorted ``shingles``, computed again from the texts."""
         width = self._width
 
         def shingle(batch: pa.RecordBatch) -> Columns:
             sets = shingle_sets(batch["text"], width)
             return batch["row"], as_lists([np.sort(shingles.view(np.int64)) for shingles in sets])
 
-        texts = join_few(self._texts.drop("doc_id"), rows.toDF("row").distinct(), "row", "semi")
-        once = texts.dropDuplicates(["row"])
-        return stored(map_texts(once, shingle, "row long, shingles array<long>"))
+        return map_texts(self._texts_of(rows), shingle, "row long, shingles array<long>")
 
     def _entries(self) -> DataFrame:
         """The index: an entry per prefix shingle, with those of a leader's followers merged."""
@@ -218,12 +229,14 @@ class JaccardJoin:
                     elif len(similarity):
                         yield [a], [b], [similarity.max()]
 
-        sets = self._sets_of(pairs.select(F.explode(F.array("a", "b"))))
-        blocks = stored(self._blocks_of(sets.select(F.col("row").alias("family"))))
+        families = pairs.select(F.explode(F.array("a", "b")).alias("family")).distinct()
+        leaders = stored(self._sets_of(families.toDF("row"))).toDF("family", "leader")
+        blocks = stored(
+            lookup_join(self._blocks_of(families), leaders, ["family"], skewed_like=self._followers)
+        )
         tiles = pairs
         for end in "ab":
-            side = blocks.toDF(end, f"members_{end}")
-            side = lookup_join(side, sets.toDF(end, f"leader_{end}"), [end])
+            side = blocks.toDF(end, f"members_{end}", f"leader_{end}")
             tiles = pair_join(tiles, side, [end], skewed_like=pairs)
         tiles = tiles.select("a", "b", "leader_a", "members_a", "leader_b", "members_b")
         return map_partitions(tiles, compare, "a long, b long, similarity double")

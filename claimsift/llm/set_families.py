@@ -73,5 +73,10 @@ def linked_members(
     """The members of two families whose Jaccard similarity reaches ``threshold``, with that."""
     overlaps = one.overlaps(other)
     unions = one.sizes[:, None] + other.sizes - overlaps
-    linked = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
+    linked = np.nonzero(reaches(overlaps, unions, threshold))
     return one.members[linked[0]], other.members[linked[1]], overlaps[linked] / unions[linked]
+
+
+def reaches(overlaps: np.ndarray, unions: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether each ratio is at least ``threshold``, decided in whole numbers."""
+    return overlaps * threshold.denominator >= unions * threshold.numerator
