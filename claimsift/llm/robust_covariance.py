@@ -51,7 +51,7 @@ class Estimate(NamedTuple):
         return np.square((vectors - self.centre) @ self.whitening.T).sum(axis=1)
 
 
-def fit_groups(vectors: DataFrame, floor: Sequence[float], block_size: int = 16384) -> DataFrame:
+def fit_groups(vectors: DataFrame, floor: Sequence[float], block_size: int = 512) -> DataFrame:
     """``group``, ``centre`` and ``whitening`` for stored rows of ``group`` and distinct ``vector``.
 
     ``floor`` is a standard deviation for each coordinate whose square is added to its variance.
@@ -74,7 +74,8 @@ def fit_groups(vectors: DataFrame, floor: Sequence[float], block_size: int = 163
 
     starts = map_groups(dealt, ["group", "block"], search, _ESTIMATE)
     best = starts.groupBy("group").agg(F.min_by(F.struct("*"), "log_determinant").alias("best"))
-    current = stored(best.select("best.*"))
+    # A block's determinant says nothing of the whole group's, so the first step always gains.
+    current = stored(best.select("best.*").withColumn("log_determinant", F.lit(math.inf)))
     estimates, blocks = current.where("settled"), None
     while not (unsettled := current.where("NOT settled")).isEmpty():
         blocks = blocks or stored(
