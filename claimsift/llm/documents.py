@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.joins import with_possible_match
+from claimsift.llm.storage import stored
+from claimsift.operators.joins import HotKeys, possible_matches, with_possible_match
 
 
 def doc_id() -> Column:
@@ -44,6 +45,17 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> D
     return joined.drop("_possible")
 
 
+def join_few_salted(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner ``join_few`` of narrow rows, of which any share may have the same key.
+
+    The rows that pass the bitmap are stored, so finding their hot keys does not compute them again.
+    """
+    probed = stored(possible_matches(rows, few.select(key)))
+    hot = HotKeys(probed, [key])
+    partners = hot.replicate(few).hint("shuffle_hash")
+    return hot.scatter(probed).join(partners, [key, *hot.salts]).drop(*hot.salts)
+
+
 def training_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows from all over a table, for fitting a model."""
     share = min(1.0, 1.5 * size / max(rows.count(), 1))

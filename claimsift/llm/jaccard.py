@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.arrays import as_lists
-from claimsift.llm.documents import doc_id, join_few, row_key, without_rows, wrapped
+from claimsift.llm.documents import (
+    doc_id,
+    join_few,
+    join_few_salted,
+    row_key,
+    without_rows,
+    wrapped,
+)
 from claimsift.llm.set_families import Family, linked_members, reaches
 from claimsift.llm.shingles import RANK_HASH_BITS, RareFirst, shingle_sets
 from claimsift.llm.skip_lists import candidate_pairs, prefix_length
@@ -155,7 +162,7 @@ class JaccardJoin:
             F.count("*").alias("voters"),
         )
         shared = stored(favourites.where("voters > 1").drop("voters"))
-        votes = join_few(ballots, shared, "bucket").groupBy("row", "family").count()
+        votes = join_few_salted(ballots, shared, "bucket").groupBy("row", "family").count()
         chosen = stored(
             votes.where(f"count >= {_VOTES} AND row != family")
             .groupBy("row")
