@@ -6,6 +6,8 @@ operator's docstring says how it treats nulls, repeated rows and empty tables; t
 or empty go in the first stage.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from claimsift.llm.queries import read_corpus_table
 from claimsift.llm.storage import scratch_folder
 from claimsift.llm.tokens import tokenizer_file
 from claimsift.sources import files
+from claimsift.sources.batch_tables import MARKED
 from claimsift.workspace import intermediates
 
 
@@ -62,13 +65,25 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
     The tables are kept under ``output_dir`` if it is given. A second run with that folder goes on
-    after the last stage that finished.
+    after the last stage that finished. Nothing there is overwritten: a stage that finds its folder
+    unfinished writes to ``<name>-2``, and so on.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+        table = _finished_or_unused(spark, f"{folder}/{name}")
+        if not files.exists(spark, table):
             with intermediates():
-                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", mode="overwrite")
-        docs = spark.read.parquet(f"{folder}/{name}")
+                stage(spark, docs, sf_dir).write.options(**MARKED).parquet(table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+def _finished_or_unused(spark: SparkSession, table: str) -> str:
+    """The folder of the attempt at ``table`` that finished, or else one for the next attempt."""
+    attempts = chain([table], (f"{table}-{number}" for number in count(2)))
+    return next(
+        folder
+        for folder in attempts
+        if files.exists(spark, f"{folder}/_SUCCESS") or not files.exists(spark, folder)
+    )

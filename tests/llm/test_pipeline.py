@@ -44,9 +44,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output_
     finished = files_in(f"{output_dir}/decontamination")
     pieces = sorted(rows_of(packed, "sequence_id", "offset", "ids_crc32"))
     Path(output_dir, "best_fit_packing/_SUCCESS").unlink()
+    unfinished = files_in(f"{output_dir}/best_fit_packing")
     resumed = corpus_pipeline.run(spark, data_dir, output_dir)
     assert sorted(rows_of(resumed, "sequence_id", "offset", "ids_crc32")) == pieces
     assert files_in(f"{output_dir}/decontamination") == finished
+    assert files_in(f"{output_dir}/best_fit_packing") == unfinished
+    repeated = corpus_pipeline.run(spark, data_dir, output_dir)
+    assert set(repeated.inputFiles()) == set(resumed.inputFiles())
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
