@@ -128,10 +128,8 @@ class KneserNey:
                 seen = rows[:, _OCCURRENCES]
             if length < len(self.orders):
                 total, discounted = np.roll(rows[:, _CONTEXT_TOTAL:], 1, axis=0).T
-        base = (seen + 1) / (self.tokens + self.vocabulary + 1)
-        terms = np.ones(len(seen), int), (seen > 0).astype(int), np.log10(base), np.log10(
-            probability
-        )
+        base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
+        terms = np.ones(len(seen), int), (seen > 0).astype(int), base, np.log10(probability)
         for term in terms:
             term[starts] = 0
         return [np.add.reduceat(term, starts) for term in terms]
