@@ -67,6 +67,22 @@ class AppendTable:
         rows.write.options(**options).partitionBy(*self.folders).parquet(folder, mode="overwrite")
         return True
 
+    def adopt(self, batch_id: int, staged: str) -> None:
+        """Make the Parquet files that were written aside in ``staged`` this batch.
+
+        If that breaks off, the same call moves those that are left.
+        """
+        folder = f"{self.path}/{_BATCH}={batch_id}"
+        if files.exists(self.spark, f"{folder}/_SUCCESS"):
+            return
+        for path in files.matching(self.spark, f"{staged}/part-*"):
+            files.move(self.spark, path, folder)
+        if files.exists(self.spark, folder):
+            files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        else:
+            # A file without rows still tells other readers the table's columns.
+            self.append(batch_id, literal_table(self.spark, [], self.schema))
+
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
         return self.read_batches(self.batches()).drop(_BATCH)

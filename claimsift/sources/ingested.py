@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.schemas import INGESTED_LINE
-from claimsift.sources.batch_tables import AppendTable
+from claimsift.sources import files
+from claimsift.sources.batch_tables import MARKED, AppendTable
 from claimsift.sources.tables import table_path
 
-# Each table of accepted lines, and the feeds that go there.
-_ROUTES = {
-    "raw_inpatient": "feed = 'inpatient'",
-    "raw_outpatient": "feed = 'outpatient'",
-    "raw_other_feeds": "feed NOT IN ('inpatient', 'outpatient')",
-}
+# The feeds with a raw table of their own, and the table that takes all others.
+_FEEDS = ("inpatient", "outpatient")
+_OTHERS = "other_feeds"
 
 
 class IngestedClaims:
     """The accepted lines as raw tables that curation can read, and the rejected ones."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark = spark
+        self._staging = f"{output_dir}/staging/accepted_lines"
         self._raw_tables = {
-            name: AppendTable(spark, table_path(output_dir, name), INGESTED_LINE)
-            for name in _ROUTES
+            route: AppendTable(spark, table_path(output_dir, f"raw_{route}"), INGESTED_LINE)
+            for route in (*_FEEDS, _OTHERS)
         }
         self._rejected = AppendTable(
             spark,
@@ -32,9 +32,17 @@ class IngestedClaims:
         )
 
     def store(self, batch_id: int, accepted: DataFrame, rejected: DataFrame) -> None:
-        """Store the lines of a batch of files, unless they are stored already."""
-        for name, table in self._raw_tables.items():
-            table.append(batch_id, accepted.where(F.expr(_ROUTES[name])))
+        """Store the lines of a batch of files, unless they are stored already.
+
+        One pass writes the accepted lines of all feeds aside, and each table then takes its files.
+        """
+        staged = f"{self._staging}/{batch_id}"
+        if not files.exists(self._spark, f"{staged}/_SUCCESS"):
+            own = F.when(F.col("feed").isin(*_FEEDS), F.col("feed"))
+            routed = accepted.select(*INGESTED_LINE.names, own.otherwise(_OTHERS).alias("route"))
+            routed.write.options(**MARKED).partitionBy("route").parquet(staged, mode="overwrite")
+        for route, table in self._raw_tables.items():
+            table.adopt(batch_id, f"{staged}/route={route}")
         self._rejected.append(batch_id, rejected)
 
     def accepted(self) -> DataFrame:
