@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import storage, warc, zip_directory
-from claimsift.llm.documents import join_few
+from claimsift.llm.documents import join_few, join_few_salted
 from claimsift.llm.tasks import Columns, map_partitions, slices
 from claimsift.llm.zip_directory import BadArchive
 from claimsift.operators.joins import lookup_join
@@ -69,13 +69,6 @@ def write_packages(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    originals = (
-        captures.where(F.length("payload") >= revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records = (_record_of(page, date) for batch in batches for page in batch.to_pylist())
@@ -84,7 +77,7 @@ def write_packages(
             _write_package(f"{folder}/{name}", chain([first], records), package_bytes)
             yield ([name],)
 
-    marked = join_few(captures, storage.stored(originals), "digest", "left")
+    marked = _with_originals(captures, revisit_bytes)
     map_partitions(marked, write, "name string").write.parquet(f"{folder}/manifest")
 
 
@@ -153,6 +146,24 @@ def resolve_revisits(records: DataFrame, content: Sequence[str] = ("payload",))
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
+def _with_originals(captures: DataFrame, revisit_bytes: int) -> DataFrame:
+    """Add as ``original`` the page that a capture revisits; null for a response.
+
+    That is decided on ids and digests alone, and brought back page by page, so the copies of a
+    payload are spread over the tasks however many they are.
+    """
+    large = captures.where(F.length("payload") >= revisit_bytes)
+    digests = storage.stored(large.select("page_id", "digest"))
+    groups = digests.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("copies")
+    )
+    copies = join_few_salted(digests, storage.stored(groups.where("copies > 1")), "digest")
+    capture = F.concat_ws(":", "digest", "page_id").alias("capture")
+    revisits = copies.where("NOT page_id <=> original").select(capture, "original").distinct()
+    marked = join_few(captures.select("*", capture), storage.stored(revisits), "capture", "left")
+    return marked.drop("capture")
+
+
 def _tasks(rows: DataFrame) -> int:
     """A fixed number of partitions: these rows are tiny, but each stands for much reading."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -162,7 +173,7 @@ def _record_of(page: dict, date: str) -> tuple[warc.Record, str]:
     def record_id(page_id: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, page['digest'] + str(page_id)).urn}>"
 
-    is_revisit = page["original"] not in (None, page["page_id"])
+    is_revisit = page["original"] is not None
     record = warc.Record(
         record_id(page["page_id"]),
         "revisit" if is_revisit else "response",
@@ -190,11 +201,10 @@ def _write_package(path: str, records: Iterator[tuple[warc.Record, str]], limit:
                     break
         index = "".join(sorted(lines)).encode()
         package.writestr(_INDEX_MEMBER, index, zipfile.ZIP_DEFLATED, 1)
-        contents = (_WARC_MEMBER, size, checksum), (
-            _INDEX_MEMBER,
-            len(index),
-            hashlib.sha256(index),
-        )
+        contents = [
+            (_WARC_MEMBER, size, checksum),
+            (_INDEX_MEMBER, len(index), hashlib.sha256(index)),
+        ]
         resources = [
             {
                 "name": basename(name),

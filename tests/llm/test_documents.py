@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.documents import join_few, join_few_salted
 from claimsift.llm.storage import stored
-from claimsift.session import default_settings
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def sixteen_tasks(spark):
-    """Keeps Spark from merging or splitting the partitions of a shuffle."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        yield
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-
-
 @pytest.mark.usefixtures("sixteen_tasks")
 def test_a_key_of_a_third_of_the_rows_is_spread_and_loses_no_match(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS key")

@@ -137,3 +137,18 @@ def test_damage_is_reported(tmp_path):
     for record in (b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", gzip.compress(b"WARC/1.1")[:-3]):
         with pytest.raises(BadArchive):
             warc.parse_record(record)
+
+
+@pytest.mark.usefixtures("sixteen_tasks")
+def test_a_payload_of_a_third_of_the_pages_is_written_by_many_tasks(spark, output_dir):
+    pages = spark.range(1500).selectExpr(
+        "id AS page_id",
+        "concat('https://example.org/', id) AS url",
+        "concat(repeat('<p>', 40), greatest(id, 499)) AS html",
+    )
+    write_packages(pages, output_dir)
+    index = read_index(list_packages(spark, output_dir))
+    revisits = resolve_revisits(read_records(index)).where("record_type = 'revisit'")
+    found = rows_of(revisits.join(index, "url"), "page_id", "refers_to", "package")
+    assert sorted(row[:2] for row in found) == [(name, 0) for name in range(1, 500)]
+    assert max(Counter(package for *_, package in found).values()) < 0.2 * len(found)
