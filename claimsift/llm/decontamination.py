@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.documents import doc_id, join_few, join_few_salted, row_key, without_rows
+from claimsift.llm.documents import doc_id, join_few, row_key, without_rows
 from claimsift.llm.storage import stored
 from claimsift.operators.joins import lookup_join
 
@@ -141,6 +141,6 @@ def _search(texts: DataFrame, sketches: DataFrame, containment: Containment) ->
     )
     sketched = containment.with_hashes(sized).where("hash <= ceiling").drop("ceiling")
     # A stock phrase of the benchmark may stand in a large share of all documents.
-    matched = join_few_salted(sketched, sketches, "hash").where("size >= needed")
+    matched = join_few(sketched, sketches, "hash", salted=True).where("size >= needed")
     counted = matched.groupBy("row", "item", "matches").agg(F.count_distinct("hash").alias("found"))
     return counted.where("found >= matches").select("row", "item")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.storage import stored
-from claimsift.operators.joins import HotKeys, possible_matches, with_possible_match
+from claimsift.operators.joins import HotKeys, with_possible_match
 
 
 def doc_id() -> Column:
@@ -32,28 +32,27 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_few(wrapped(docs), unwanted, "row", "anti").select("document.*")
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_few(
+    rows: DataFrame, few: DataFrame, key: str, how: str = "inner", salted: bool = False
+) -> DataFrame:
     """Inner, left, semi or anti join of many or wide rows to a stored table that few of them match.
 
     The table grows with the corpus, so it is never broadcast. A bitmap of its keys is, and only the
     rows that this lets through are shuffled; none are sorted. A full bitmap changes no result.
+
+    Ask for a ``salted`` join where many rows may have the same key. Those that pass the bitmap are
+    then stored, so finding their hot keys does not compute them again.
     """
     probed = with_possible_match(rows, few.select(key), "_possible")
-    joined = probed.where("_possible").join(few.hint("shuffle_hash"), key, how)
+    passing, salts = probed.where("_possible"), []
+    if salted:
+        passing = stored(passing)
+        hot = HotKeys(passing, [key])
+        passing, few, salts = hot.scatter(passing), hot.replicate(few), hot.salts
+    joined = passing.join(few.hint("shuffle_hash"), [key, *salts], how)
     if how in ("left", "anti"):
         joined = joined.unionByName(probed.where("NOT _possible"), allowMissingColumns=True)
-    return joined.drop("_possible")
-
-
-def join_few_salted(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner ``join_few`` of narrow rows, of which any share may have the same key.
-
-    The rows that pass the bitmap are stored, so finding their hot keys does not compute them again.
-    """
-    probed = stored(possible_matches(rows, few.select(key)))
-    hot = HotKeys(probed, [key])
-    partners = hot.replicate(few).hint("shuffle_hash")
-    return hot.scatter(probed).join(partners, [key, *hot.salts]).drop(*hot.salts)
+    return joined.drop("_possible", *salts)
 
 
 def training_sample(rows: DataFrame, size: int) -> DataFrame:

@@ -20,14 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.arrays import as_lists
-from claimsift.llm.documents import (
-    doc_id,
-    join_few,
-    join_few_salted,
-    row_key,
-    without_rows,
-    wrapped,
-)
+from claimsift.llm.documents import doc_id, join_few, row_key, without_rows, wrapped
 from claimsift.llm.set_families import Family, linked_members, reaches
 from claimsift.llm.shingles import RANK_HASH_BITS, RareFirst, shingle_sets
 from claimsift.llm.skip_lists import candidate_pairs, prefix_length
@@ -84,7 +77,7 @@ class JaccardJoin:
         linked = self._compare(self.candidates, every_link=False)
         roots = stored(connected_components(linked.select("a", "b")).toDF("family", "root"))
         families = self._followers.select(F.col("row").alias("set"), "family")
-        rows = join_few(self._rows_with_sets(), families, "set", "left")
+        rows = join_few(self._rows_with_sets(), families, "set", "left", salted=True)
         rows = stored(rows.withColumn("family", F.coalesce("family", "set")))
         rows = lookup_join(rows, roots, ["family"], "left")
         rows = rows.withColumn("root", F.coalesce("root", "family"))
@@ -162,7 +155,7 @@ class JaccardJoin:
             F.count("*").alias("voters"),
         )
         shared = stored(favourites.where("voters > 1").drop("voters"))
-        votes = join_few_salted(ballots, shared, "bucket").groupBy("row", "family").count()
+        votes = join_few(ballots, shared, "bucket", salted=True).groupBy("row", "family").count()
         chosen = stored(
             votes.where(f"count >= {_VOTES} AND row != family")
             .groupBy("row")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import storage, warc, zip_directory
-from claimsift.llm.documents import join_few, join_few_salted
+from claimsift.llm.documents import join_few
 from claimsift.llm.tasks import Columns, map_partitions, slices
 from claimsift.llm.zip_directory import BadArchive
 from claimsift.operators.joins import lookup_join
@@ -157,7 +157,7 @@ def _with_originals(captures: DataFrame, revisit_bytes: int) -> DataFrame:
     groups = digests.groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("copies")
     )
-    copies = join_few_salted(digests, storage.stored(groups.where("copies > 1")), "digest")
+    copies = join_few(digests, storage.stored(groups.where("copies > 1")), "digest", salted=True)
     capture = F.concat_ws(":", "digest", "page_id").alias("capture")
     revisits = copies.where("NOT page_id <=> original").select(capture, "original").distinct()
     marked = join_few(captures.select("*", capture), storage.stored(revisits), "capture", "left")

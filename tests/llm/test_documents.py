@@ -5,22 +5,25 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.llm.documents import join_few, join_few_salted
+from claimsift.llm.documents import join_few
 from claimsift.llm.storage import stored
 from tests.comparing import rows_of
 
 
 @pytest.mark.usefixtures("sixteen_tasks")
-def test_a_key_of_a_third_of_the_rows_is_spread_and_loses_no_match(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_of_a_third_of_the_rows_is_spread_and_loses_no_row(spark, how):
     rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS key")
-    few = stored(spark.range(25_000).selectExpr("id AS key", "id % 7 AS value"))
+    few = stored(spark.range(27_000).selectExpr("id AS key", "id % 7 AS value"))
+    expected = [(name, name % 7 * (name >= 10_000)) for name in range(27_000)]
+    if how == "left":
+        expected += [(name, None) for name in range(27_000, 30_000)]
 
-    def joined_by(join):
-        found = rows_of(join(rows, few, "key").select("id", "value", F.spark_partition_id()))
-        largest = max(Counter(task for *_, task in found).values())
-        return sorted(match[:2] for match in found), largest / len(found)
+    def largest_task_share(salted):
+        joined = join_few(rows, few, "key", how, salted)
+        found = rows_of(joined.select("id", "value", F.spark_partition_id()))
+        assert sorted(row[:2] for row in found) == expected
+        return max(Counter(task for *_, task in found).values()) / len(found)
 
-    plain, plain_share = joined_by(join_few)
-    salted, salted_share = joined_by(join_few_salted)
-    assert salted == plain == [(name, name % 7 * (name >= 10_000)) for name in range(25_000)]
-    assert plain_share > 0.4 and salted_share < 0.2
+    assert largest_task_share(salted=False) > 1 / 3
+    assert largest_task_share(salted=True) < 0.2
